@@ -399,11 +399,13 @@ MAX_DELAY_S = 60
 def lockout_audit(audit: DataFrame) -> DataFrame:
     """Replay login successes and failures per username: attempts, lock state and retry delay.
 
-    The replay is order-dependent, so it runs per group in pandas. Groups
-    are segments of one username's events separated by a quiet gap longer
-    than both the lock and the counting window: after such a gap the state
-    is the same as a fresh one, so segments replay independently and no
-    task holds a user's whole history.
+    The replay is order-dependent. A username's events are cut into
+    segments at quiet gaps longer than both the lock and the counting
+    window (after such a gap the state equals a fresh one), the segments
+    are hash-partitioned and sorted, and each task streams its sorted rows
+    through the state machine in Arrow batches, carrying state across
+    batches. No group is ever held in memory whole, and a busy user's
+    segments spread over many tasks.
     """
     action = F.lower("action")
     events = (audit.where(F.col("username").isNotNull() & (F.col("username") != ""))
@@ -416,41 +418,51 @@ def lockout_audit(audit: DataFrame) -> DataFrame:
     quiet = max(LOCK_FOR_S, LOCK_WINDOW_S) * 1_000_000
     events = events.withColumn("seg_start", F.when(gap.isNull() | (gap > quiet), 1).otherwise(0))
     events = events.withColumn("segment", F.sum("seg_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    n_parts = int(audit.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (events.drop("seg_start").repartition(n_parts, "username", "segment")
+               .sortWithinPartitions("username", "segment", "t_us", "id"))
     schema = ("id long, username string, created_at timestamp_ntz, attempts int, locked boolean, "
               "lock_remaining_s long, delay_s long")
-    window_s, lock_after, lock_for_s, max_delay_s = LOCK_WINDOW_S, LOCK_AFTER, LOCK_FOR_S, MAX_DELAY_S
+    window_us, lock_after, lock_for_us, max_delay_s = (LOCK_WINDOW_S * 1_000_000, LOCK_AFTER,
+                                                       LOCK_FOR_S * 1_000_000, MAX_DELAY_S)
 
     # Defined here so that it travels to the Python workers by value.
-    def _replay_logins(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Replay one username's login events in time order (one independent segment)."""
-        pdf = pdf.sort_values(["t_us", "id"])
-        n, w, lock_end = 0, None, None
-        out = []
-        for row in pdf.itertuples(index=False):
-            t = row.t_us / 1e6
-            if lock_end is not None and t < lock_end:
-                out.append((row.id, row.username, row.created_at, n, True, int(lock_end - t), 0))
-                continue
-            if row.failure:
-                if n == 0 or t >= w + window_s:
-                    n, w = 1, t
+    def replay(batches):
+        key, n, w0, lock_end = None, 0, 0, None
+        for pdf in batches:
+            ids, users, segs = pdf["id"].to_numpy(), pdf["username"].to_numpy(), pdf["segment"].to_numpy()
+            ts, fails = pdf["t_us"].to_numpy(), pdf["failure"].to_numpy()
+            size = len(pdf)
+            attempts = [0] * size
+            locked = [False] * size
+            remaining = [0] * size
+            delay = [0] * size
+            for i in range(size):
+                k = (users[i], segs[i])
+                if k != key:
+                    key, n, w0, lock_end = k, 0, 0, None
+                t = int(ts[i])
+                if lock_end is not None and t < lock_end:
+                    attempts[i], locked[i], remaining[i] = n, True, (lock_end - t) // 1_000_000
+                    continue
+                if fails[i]:
+                    if n == 0 or t >= w0 + window_us:
+                        n, w0 = 1, t
+                    else:
+                        n += 1
+                    delay[i] = min(2 ** n, max_delay_s)
+                    attempts[i] = n
+                    if n >= lock_after:
+                        lock_end = t + lock_for_us
+                        locked[i], remaining[i] = True, lock_for_us // 1_000_000
+                        n = 0
                 else:
-                    n += 1
-                if n >= lock_after:
-                    lock_end = t + lock_for_s
-                    out.append((row.id, row.username, row.created_at, n, True, int(lock_end - t),
-                                min(2 ** n, max_delay_s)))
                     n = 0
-                    continue
-                out.append((row.id, row.username, row.created_at, n, False, 0, min(2 ** n, max_delay_s)))
-            else:
-                n = 0
-                out.append((row.id, row.username, row.created_at, 0, False, 0, 0))
-        return pd.DataFrame(out, columns=["id", "username", "created_at", "attempts", "locked", "lock_remaining_s",
-                                          "delay_s"])
-
-    return (events.drop("seg_start").groupBy("username", "segment")
-            .applyInPandas(_replay_logins, schema))
+            yield pd.DataFrame({"id": ids, "username": users, "created_at": pdf["created_at"],
+                                "attempts": pd.array(attempts, dtype="int32"), "locked": locked,
+                                "lock_remaining_s": remaining, "delay_s": delay})
+
+    return ordered.mapInPandas(replay, schema)
 
 
 # ------------------------------------------------------------ client details

@@ -4,14 +4,16 @@ A snapshot D is one ``dt`` of ``doctors``. Its facts are the consultations
 loaded on or before D (one per ``consultation_id``) of doctors present in
 snapshot D. All snapshots are built together:
 
-1. The consultations are de-duplicated on ``consultation_id`` (a shuffle on a
-   unique key, so no task gets a hot doctor), and each row is tagged with the
-   first snapshot that includes it.
+1. The consultations are de-duplicated (copies share ``consultation_id`` and
+   every other value, so the shuffle is on a near-unique key and no task gets
+   a hot doctor), and each row is tagged with the first snapshot that
+   includes it.
 2. They are aggregated per (tag, doctor, day, method, disease). Partial
    aggregation happens before the shuffle, so a doctor holding a large share
    of the rows sends at most one row per group and map task.
-3. The grain is expanded to every snapshot at or after its tag and joined
-   to the snapshot's doctors. From here on only aggregated rows move.
+3. The grain is joined to snapshot membership (doctor in snapshot D, tag
+   at or before D), which expands it to every snapshot that counts it.
+   From here on only aggregated rows move.
 
 The six summaries (doctor, hospital, date and method, disease, city,
 department) feed every mart, and ``plans.etl`` writes them once per run.
@@ -147,7 +149,10 @@ def fact_grain(consultations: DataFrame, dts: list[str]) -> DataFrame:
         .where(F.col("doctor_id").isNotNull())
         .select("consultation_id", "doctor_id", "consultation_date", "consultation_method",
                 "disease_name", "disease_category", "patient_gender", "interactions", "dt")
-        .dropDuplicates(["consultation_id"])
+        # Rows sharing a consultation_id are whole copies, so a distinct over the
+        # projected columns keeps one of each; it is a hash aggregate with
+        # map-side de-duplication, where a subset de-duplication would sort.
+        .distinct()
         .withColumn("tag", F.try_element_at(F.filter(tags, lambda d: d >= F.col("dt")), F.lit(1)))
     )
     return (
@@ -171,11 +176,11 @@ def prepare(base: BaseTables, dts: list[str]) -> Snapshots:
     doctors = base.doctors.where(F.col("dt").isin(dts)).dropDuplicates(["dt", "doctor_id"])
     hospitals = base.hospitals.where(F.col("dt").isin(dts))
     grain = fact_grain(base.consultations, dts)
-    # One row per snapshot: bounded by the number of snapshot dates.
-    snaps = F.broadcast(_dts_frame(spark, dts))
-    expanded = grain.join(snaps, grain["tag"] <= snaps["dt"]).drop("tag")
-    keys = doctors.select("dt", "doctor_id")
-    facts = expanded.join(keys, ["dt", "doctor_id"], "left_semi")
+    # Snapshot membership, one row per (snapshot, doctor): a dimension-sized
+    # side that AQE broadcasts when it is small and sort-merge joins otherwise.
+    members = doctors.select(F.col("dt"), F.col("doctor_id").alias("_member"))
+    facts = (grain.join(members, (grain["doctor_id"] == members["_member"]) & (grain["tag"] <= members["dt"]))
+             .drop("tag", "_member"))
     if len(dts) > 1:
         # Several tags map into one snapshot; merge them back to one row per grain key.
         facts = (
@@ -185,6 +190,21 @@ def prepare(base: BaseTables, dts: list[str]) -> Snapshots:
     return Snapshots(tuple(dts), doctors, hospitals, facts)
 
 
+def materialize(s: Snapshots, folder: str | None = None) -> Snapshots:
+    """The same snapshots with the fact grain written once as Parquet and read back.
+
+    The grain is the only input built from the consultations; every mart
+    reads it several times (joins, scalar subqueries, range sampling), so
+    it is computed once and its lineage cut. It goes to a fresh folder under
+    the shared folder, so a lost executor only costs a re-read of files.
+    """
+    from caremart.session import run_dir
+    spark = s.facts.sparkSession
+    path = f"{folder or run_dir(spark)}/fact_grain"
+    s.facts.write.mode("overwrite").parquet(path)
+    return Snapshots(s.dts, s.doctors, s.hospitals, spark.read.schema(s.facts.schema).parquet(path))
+
+
 # ---------------------------------------------------------------- summaries
 
 def doctor_summary(s: Snapshots) -> DataFrame:
@@ -281,9 +301,15 @@ def department_summary(doctors: DataFrame) -> DataFrame:
     return doctors.groupBy("dt", "department", "hospital_name").agg(*_doctor_measures())
 
 
-def build_summaries(base: BaseTables, dts: list[str]) -> dict[str, DataFrame]:
-    """The six summary tables for the snapshots ``dts``, keyed by name."""
+def build_summaries(base: BaseTables, dts: list[str], checkpoint: bool = True) -> dict[str, DataFrame]:
+    """The six summary tables for the snapshots ``dts``, keyed by name.
+
+    With ``checkpoint`` the fact grain is materialised first (one pass over
+    the consultations for all six).
+    """
     s = prepare(base, dts)
+    if checkpoint:
+        s = materialize(s)
     doctors = doctor_summary(s)
     hospitals = hospital_summary(s, doctors)
     return {

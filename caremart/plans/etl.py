@@ -11,7 +11,7 @@ other partitions keep their files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators import marts
@@ -24,20 +24,21 @@ SUMMARY_TABLES = ("dws_doctor_service", "dws_hospital_service", "dws_consultatio
 def write_partitions(df: DataFrame, table: str, dts: list[str]) -> None:
     """Replace partitions ``dts`` of ``table`` with the rows of ``df`` (which holds only those dts).
 
-    One write covers all partitions (dynamic overwrite); a partition with no
-    rows is then replaced by an empty one, so stale rows never survive.
+    One write covers all partitions (dynamic overwrite). The set of ``dt``
+    values written is observed during the write; a snapshot with no rows
+    then gets an empty partition written over it, so stale rows never
+    survive.
     """
-    spark = df.sparkSession
     if len(dts) == 1:
         write_partition(df, table, dts[0])
         return
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    obs = Observation(f"dts-{table.rsplit('/', 1)[-1]}")
+    observed = df.observe(obs, F.collect_set("dt").alias("dts"))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(table))
-    present = {r.dt for r in spark.read.option("basePath", table).parquet(table)
-               .where(F.col("dt").cast("string").isin(dts)).select(F.col("dt").cast("string").alias("dt"))
-               .distinct().collect()}
+    written = set(obs.get["dts"] or [])
     for d in dts:
-        if d not in present:
+        if d not in written:
             write_partition(df.limit(0), table, d)
 
 
@@ -49,18 +50,10 @@ def persist_summaries(spark: SparkSession, base: BaseTables, warehouse: str, dts
         df = built[name]
         path = f"{warehouse}/{name}"
         write_partitions(df, path, dts)
-        stored[name] = _read_dts(spark, path, df.schema, dts)
+        stored[name] = read_partitioned(spark, path, df.schema).where(F.col("dt").isin(dts))
     return stored
 
 
-def _read_dts(spark: SparkSession, path: str, schema, dts: list[str]) -> DataFrame:
-    parts = [read_partitioned(spark, path, schema, d) for d in dts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def run_etl(spark: SparkSession, base: BaseTables, warehouse: str, dt: str | None = None,
             mode: str = "full", as_of=None) -> DataFrame:
     """Build and write all twelve marts; one row per (table, dt) with the rows written.
@@ -79,7 +72,6 @@ def run_etl(spark: SparkSession, base: BaseTables, warehouse: str, dt: str | Non
         dts = marts.snapshot_dates(base.doctors)
     warehouse = warehouse.rstrip("/")
     summaries = persist_summaries(spark, base, warehouse, dts)
-    # The overview needs the snapshot facts; the stored date-and-method summary has them.
     for table in marts.MART_SCHEMAS:
         df = marts.build_mart(base, table, dts, as_of=as_of, summaries=summaries)
         write_partitions(df, f"{warehouse}/{table}", dts)
@@ -87,15 +79,17 @@ def run_etl(spark: SparkSession, base: BaseTables, warehouse: str, dt: str | Non
 
 
 def written_counts(spark: SparkSession, warehouse: str, dts: list[str]) -> DataFrame:
-    """Rows per (mart, dt) as stored; Parquet answers the counts from file footers."""
-    out = None
+    """Rows per (mart, dt) as stored, in one job; Parquet answers the counts from file footers."""
+    spark_dts = spark.createDataFrame([(t, d) for t in marts.MART_SCHEMAS for d in dts],
+                                      "table_name string, dt string")
+    counts = None
     for table in marts.MART_SCHEMAS:
-        for d in dts:
-            part = (read_partitioned(spark, f"{warehouse}/{table}", marts.mart_schema(table), d)
-                    .agg(F.count(F.lit(1)).alias("row_count"))
-                    .select(F.lit(table).alias("table_name"), F.lit(d).alias("dt"), "row_count"))
-            out = part if out is None else out.unionByName(part)
-    return out
+        part = (read_partitioned(spark, f"{warehouse}/{table}", marts.mart_schema(table))
+                .where(F.col("dt").isin(dts)).groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
+                .withColumn("table_name", F.lit(table)))
+        counts = part if counts is None else counts.unionByName(part)
+    return (spark_dts.join(counts, ["table_name", "dt"], "left")
+            .select("table_name", "dt", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
 
 
 def read_mart(spark: SparkSession, warehouse: str, table: str, dt: str | None = None) -> DataFrame:

@@ -72,3 +72,15 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
         return "/".join([tempfile.mkdtemp(prefix="run-", dir=local), *parts]) if parts else tempfile.mkdtemp(prefix="run-", dir=local)
     import uuid
     return "/".join([base, "run-" + uuid.uuid4().hex, *parts])
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder (the shared one)."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_dir(spark)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
