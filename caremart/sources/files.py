@@ -12,6 +12,8 @@ from caremart.operators.prepare import split_rejects
 from caremart.functions.exprs import valid_date
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# CSV marks NULL with \N so that an empty string stays an empty string.
+CSV_NULL = "\\N"
 
 
 def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
@@ -19,6 +21,7 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -
     reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
     if fmt == "csv":
         reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+                  .option("nullValue", CSV_NULL).option("emptyValue", "")
                   .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT))
     elif fmt == "json":
         reader = reader.option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
@@ -31,7 +34,8 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") ->
     """Write ``df`` as CSV, JSON or Parquet in the layout ``read_files`` reads back exactly."""
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer = (writer.option("header", "true").option("escape", '"')
+        writer = (writer.option("header", "true").option("escape", '"').option("nullValue", CSV_NULL)
+                  .option("emptyValue", '""')
                   .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT))
     elif fmt == "json":
         writer = writer.option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
