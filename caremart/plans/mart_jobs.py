@@ -120,6 +120,11 @@ def recent_volume(spark: SparkSession, root: str) -> DataFrame:
     return reports.recent_volume(_mart(spark, root, "ads_consultation_trend"))
 
 
+def realtime_volume(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's realtime strip: the 24 latest dates of volume, oldest first."""
+    return reports.realtime_volume(_mart(spark, root, "ads_consultation_trend"))
+
+
 def disease_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return reports.disease_breakdown(_mart(spark, root, "ads_disease_analysis"))
 
