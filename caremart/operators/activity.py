@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import (
-    SYSTEM_USER, UNKNOWN_IP, as_of_lit, blank_to, first_match, half_up_change, interval, is_login, mask,
+    DEFAULT_AS_OF, SYSTEM_USER, UNKNOWN_IP, as_of_lit, blank_to, first_match, half_up_change, interval, is_login, mask,
     period_label, relative_age,
 )
 
@@ -27,6 +27,20 @@ def _today(as_of) -> F.Column:
     return F.to_date(as_of_lit(as_of))
 
 
+def _day_start(as_of, days_back: int, column: str = "created_at") -> F.Column:
+    """``column`` on or after midnight ``days_back`` days before the day of ``as_of``.
+
+    The bound is worked out here, so the filter reaches the Parquet reader as
+    a literal comparison and row groups outside the window are skipped.
+    """
+    import datetime as _dt
+    if as_of is None:
+        as_of = DEFAULT_AS_OF
+    t = as_of if isinstance(as_of, _dt.datetime) else _dt.datetime.fromisoformat(str(as_of))
+    start = _dt.datetime.combine(t.date() - _dt.timedelta(days=days_back), _dt.time())
+    return F.col(column) >= as_of_lit(start)
+
+
 def login_rows(audit: DataFrame, as_of) -> DataFrame:
     return _until(audit, as_of).where(is_login("action"))
 
@@ -37,7 +51,7 @@ def user_activity(audit: DataFrame, as_of=None, period: str = "week", limit: int
     """Login rows and distinct login users per day over a trailing span (no zero fill)."""
     span = min(31 * limit, 365) if period == "month" else min(limit, 90)
     day = F.to_date("created_at")
-    rows = login_rows(audit, as_of).where(
+    rows = login_rows(audit, as_of).where(_day_start(as_of, span - 1)).where(
         (day >= F.date_sub(_today(as_of), span - 1)) & (day <= _today(as_of)))
     return (rows.groupBy(day.alias("activity_date"))
             .agg(F.count(F.lit(1)).alias("login_count"), F.count_distinct("user_id").alias("active_users"))
@@ -58,7 +72,8 @@ def active_users_change(audit: DataFrame, as_of=None) -> DataFrame:
     """Distinct users whose action is exactly ``login`` (any case) today and yesterday, and the change."""
     day = F.to_date("created_at")
     today = _today(as_of)
-    rows = _until(audit, as_of).where(F.lower("action") == "login").where(day >= F.date_sub(today, 1))
+    rows = (_until(audit, as_of).where(_day_start(as_of, 1)).where(F.lower("action") == "login")
+            .where(day >= F.date_sub(today, 1)))
     counts = rows.agg(
         F.count_distinct(F.when(day == today, F.col("user_id"))).alias("today_users"),
         F.count_distinct(F.when(day == F.date_sub(today, 1), F.col("user_id"))).alias("yesterday_users"))
@@ -70,7 +85,7 @@ def active_users_change(audit: DataFrame, as_of=None) -> DataFrame:
 def active_today(audit: DataFrame, users: DataFrame, as_of=None) -> DataFrame:
     """Distinct login users today; if none, undeleted users whose last login is today."""
     today = _today(as_of)
-    n = (login_rows(audit, as_of).where(F.to_date("created_at") == today)
+    n = (login_rows(audit, as_of).where(_day_start(as_of, 0)).where(F.to_date("created_at") == today)
          .agg(F.count_distinct("user_id").alias("n")))
     fallback = (users.where(~F.col("is_deleted"))
                 .where((F.to_date("last_login") == today) & (F.col("last_login") <= as_of_lit(as_of)))
@@ -95,7 +110,7 @@ def login_trend(audit: DataFrame, as_of=None, days: int = 14) -> DataFrame:
     """Distinct login users per day over the last ``days`` calendar days, today included."""
     day = F.to_date("created_at")
     rows = (login_rows(audit, as_of).where(F.col("user_id").isNotNull())
-            .where(day >= F.date_sub(_today(as_of), days - 1)))
+            .where(_day_start(as_of, days - 1)).where(day >= F.date_sub(_today(as_of), days - 1)))
     return (rows.groupBy(day.alias("login_date")).agg(F.count_distinct("user_id").alias("users"))
             .orderBy("login_date"))
 
