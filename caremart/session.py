@@ -27,29 +27,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+SHARED_KEY = "spark.caremart.shared.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, as named by ``spark.checkpoint.dir``.
 
     On a local master with no setting, a fresh folder is made and registered
     as the checkpoint folder, so that tests and single-machine runs work. On a
-    cluster the setting is required.
+    cluster the setting is required. The choice is remembered in the session
+    so that every later call answers the same folder.
     """
+    remembered = spark.conf.get(SHARED_KEY, None)
+    if remembered:
+        return remembered
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
+        configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = sc.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="caremart-")
-    sc.setCheckpointDir(folder)
-    return folder
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
+        configured = tempfile.mkdtemp(prefix="caremart-")
+        sc.setCheckpointDir(configured)
+    configured = configured.rstrip("/")
+    spark.conf.set(SHARED_KEY, configured)
+    return configured
 
 
 def job_dir(spark: SparkSession, root: str, *parts: str) -> str:
