@@ -101,3 +101,17 @@ def test_csv_round_trip_keeps_nulls_and_empty_strings(spark, scratch):
     back = files.ingest_files(spark, f"{scratch}/csv", "csv", df.schema, f"{scratch}/out")
     assert sorted(back.collect()) == sorted(df.collect())
     assert os.path.isdir(f"{scratch}/out")
+
+
+def test_jdbc_round_trip_keeps_values_and_types(spark, scratch, sf0001):
+    from caremart.sources.jdbc import jdbc_scan, jdbc_write
+    users = spark.read.parquet(f"{sf0001}/users.parquet")
+    db = JdbcTarget(f"jdbc:derby:{scratch}/src;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    jdbc_write(users, db, "USERS", mode="overwrite")
+    back = jdbc_scan(spark, db, "USERS", partition_column="id", lower_bound=0, upper_bound=1000, num_partitions=3)
+    assert back.rdd.getNumPartitions() == 3
+    target = f"{scratch}/wh"
+    assert sync.sync_to_warehouse(back, target).first().rows_written == users.count()
+    stored = spark.read.parquet(target)
+    assert stored.schema.simpleString() == users.schema.simpleString(), (stored.schema.simpleString(), users.schema.simpleString())
+    assert sorted(stored.collect()) == sorted(users.collect())
