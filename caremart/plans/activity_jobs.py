@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import DEFAULT_AS_OF
-from caremart.operators import activity, marts, reports
-from caremart.sources.warehouse import BASE_TABLES, LOG_TABLES, load_base, row_count_audit, table_scan
+from caremart.operators import activity, reports
+from caremart.plans.mart_jobs import mart_frames
+from caremart.sources.warehouse import BASE_TABLES, LOG_TABLES, row_count_audit, table_scan
 
 AS_OF = DEFAULT_AS_OF
 
@@ -125,12 +126,10 @@ def home_summary(spark: SparkSession, root: str) -> DataFrame:
     """One home-page row: user, session, alert, overview and row-count figures with four short lists."""
     audit, users = _t(spark, root, "audit_logs"), _t(spark, root, "users")
     sessions = _t(spark, root, "device_sessions")
-    base = load_base(spark, root)
-    summaries = marts.build_summaries(base, marts.snapshot_dates(base.doctors))
-    overview = marts.build_mart(base, "ads_overview", as_of=AS_OF, summaries=summaries)
-    departments = marts.build_mart(base, "ads_department_service_analysis", summaries=summaries)
-    diseases = marts.build_mart(base, "ads_disease_analysis", summaries=summaries)
-    trend = marts.build_mart(base, "ads_consultation_trend", summaries=summaries)
+    built = mart_frames(spark, root, ["ads_overview", "ads_department_service_analysis", "ads_disease_analysis",
+                                      "ads_consultation_trend"])
+    overview, departments = built["ads_overview"], built["ads_department_service_analysis"]
+    diseases, trend = built["ads_disease_analysis"], built["ads_consultation_trend"]
     tables = {n: _t(spark, root, n) for n in (*BASE_TABLES, *LOG_TABLES)}
     total_rows = row_count_audit(tables).where(F.col("table_name").isNull()).select(
         F.col("row_count").alias("total_rows"))

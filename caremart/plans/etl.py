@@ -11,11 +11,15 @@ other partitions keep their files.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators import marts
-from caremart.sources.warehouse import BaseTables, partition_path, read_partitioned, write_partition
+from caremart.sources.warehouse import BaseTables, read_partitioned, write_partition
+
+MARKER = "_etl_complete"
 
 SUMMARY_TABLES = ("dws_doctor_service", "dws_hospital_service", "dws_consultation_service",
                   "dws_disease_service", "dws_region_service", "dws_department_service")
@@ -75,9 +79,38 @@ def run_etl(spark: SparkSession, base: BaseTables, warehouse: str, dt: str | Non
     for table in marts.MART_SCHEMAS:
         df = marts.build_mart(base, table, dts, as_of=as_of, summaries=summaries)
         write_partitions(df, f"{warehouse}/{table}", dts)
+    if mode == "full":
+        record_complete(spark, warehouse, base, dts)
     return written_counts(spark, warehouse, dts)
 
 
+def input_signature(base: BaseTables) -> list[str]:
+    """The files behind the base tables, from the scans' file index (no Spark job).
+
+    Writers give every new file a new name, so a changed input changes the list.
+    """
+    return sorted(base.hospitals.inputFiles() + base.doctors.inputFiles() + base.consultations.inputFiles())
+
+
+def record_complete(spark: SparkSession, warehouse: str, base: BaseTables, dts: list[str]) -> None:
+    """Note that every mart now holds all ``dts`` built from exactly these input files."""
+    record = json.dumps({"dts": sorted(dts), "inputs": input_signature(base)})
+    spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{warehouse}/{MARKER}")
+
+
+def stored_snapshots(spark: SparkSession, warehouse: str, base: BaseTables) -> list[str] | None:
+    """The snapshots of the last complete full run over these same inputs, or None."""
+    try:
+        rows = spark.read.text(f"{warehouse.rstrip('/')}/{MARKER}").collect()
+    except Exception:
+        return None
+    if not rows:
+        return None
+    record = json.loads(rows[0].value)
+    return record["dts"] if record.get("inputs") == input_signature(base) else None
+
+
 def written_counts(spark: SparkSession, warehouse: str, dts: list[str]) -> DataFrame:
     """Rows per (mart, dt) as stored, in one job; Parquet answers the counts from file footers."""
     spark_dts = spark.createDataFrame([(t, d) for t in marts.MART_SCHEMAS for d in dts],
@@ -107,4 +140,4 @@ def write_mart_partition(spark: SparkSession, base: BaseTables, warehouse: str,
 
 
 __all__ = ["run_etl", "persist_summaries", "write_partitions", "write_mart_partition", "read_mart",
-           "written_counts", "partition_path"]
+           "written_counts", "record_complete", "stored_snapshots"]

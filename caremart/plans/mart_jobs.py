@@ -21,16 +21,30 @@ def warehouse_dir(spark: SparkSession, root: str) -> str:
     return job_dir(spark, root, "warehouse")
 
 
-def _mart(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return marts.build_mart(load_base(spark, root), table, as_of=DEFAULT_AS_OF)
-
+def mart_frames(spark: SparkSession, root: str, tables: list[str]) -> dict[str, DataFrame]:
+    """The marts for every snapshot: stored ones when a full run covers these inputs, else built here.
 
-def _marts(spark: SparkSession, root: str, tables: list[str]) -> dict[str, DataFrame]:
+    A dashboard reads the marts the warehouse run wrote (a partition-pruned
+    Parquet scan); only when no complete run over the same input files is
+    recorded are they built from the base tables, sharing one fact grain.
+    """
     base = load_base(spark, root)
+    warehouse = warehouse_dir(spark, root)
+    stored = etl.stored_snapshots(spark, warehouse, base)
+    if stored is not None:
+        return {t: etl.read_mart(spark, warehouse, t).where(F.col("dt").isin(stored)) for t in tables}
     summaries = marts.build_summaries(base, marts.snapshot_dates(base.doctors))
     return {t: marts.build_mart(base, t, as_of=DEFAULT_AS_OF, summaries=summaries) for t in tables}
 
 
+def _mart(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return mart_frames(spark, root, [table])[table]
+
+
+def _marts(spark: SparkSession, root: str, tables: list[str]) -> dict[str, DataFrame]:
+    return mart_frames(spark, root, tables)
+
+
 def _build(table: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return etl.write_mart_partition(spark, load_base(spark, root), warehouse_dir(spark, root), table,

@@ -10,15 +10,15 @@ setting an embedded Derby database in the job folder stands in for it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caremart.operators import marts, prepare
 from caremart.plans import sync
+from caremart.plans.mart_jobs import mart_frames
 from caremart.session import job_dir, run_dir
 from caremart.sources import files, warehouse
 from caremart.sources.jdbc import JdbcTarget
-from caremart.sources.warehouse import load_base, table_path, table_scan
+from caremart.sources.warehouse import table_path, table_scan
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -80,8 +80,8 @@ def sync_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_query_result(spark: SparkSession, root: str) -> DataFrame:
-    base = load_base(spark, root)
-    marts.build_mart(base, "ads_hospital_ranking").createOrReplaceTempView("ads_hospital_ranking")
+    mart_frames(spark, root, ["ads_hospital_ranking"])["ads_hospital_ranking"].createOrReplaceTempView(
+        "ads_hospital_ranking")
     return sync.publish_query(spark, RANKING_SUMMARY_SQL, serving_db(spark, root), "hospital ranking summary",
                               if_exists="replace")
 
