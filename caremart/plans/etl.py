@@ -129,11 +129,29 @@ def read_mart(spark: SparkSession, warehouse: str, table: str, dt: str | None =
     return read_partitioned(spark, f"{warehouse.rstrip('/')}/{table}", marts.mart_schema(table), dt)
 
 
+def stored_summaries(spark: SparkSession, warehouse: str, base: BaseTables, dt: str) -> dict | None:
+    """The stored summary layer for snapshot ``dt`` when a complete run over these inputs wrote it."""
+    covered = stored_snapshots(spark, warehouse, base)
+    if covered is None or dt not in covered:
+        return None
+    out = {"_snapshots": marts.Snapshots((dt,), base.doctors.where(F.col("dt") == dt),
+                                         base.hospitals.where(F.col("dt") == dt), None)}
+    for name in SUMMARY_TABLES:
+        # One partition folder, read directly: its files hold every column but dt.
+        out[name] = spark.read.parquet(f"{warehouse.rstrip('/')}/{name}/dt={dt}").withColumn("dt", F.lit(dt))
+    return out
+
+
 def write_mart_partition(spark: SparkSession, base: BaseTables, warehouse: str, table: str,
                          dt: str | None = None, as_of=None) -> DataFrame:
-    """Build one mart for snapshot ``dt`` (default the newest), replace its partition, read it back."""
+    """Build one mart for snapshot ``dt`` (default the newest), replace its partition, read it back.
+
+    The mart starts from the stored summaries when a complete run over the
+    same inputs wrote them, else from the base tables.
+    """
     d = marts.snapshot_dates(base.doctors, dt)[-1] if dt is None else dt
-    df = marts.build_mart(base, table, [d], as_of=as_of)
+    summaries = stored_summaries(spark, warehouse, base, d)
+    df = marts.build_mart(base, table, [d], as_of=as_of, summaries=summaries)
     path = f"{warehouse.rstrip('/')}/{table}"
     write_partition(df, path, d)
     return read_mart(spark, warehouse, table, d)

@@ -28,3 +28,14 @@ def test_stored_and_built_marts_agree(spark, sf001):
     stored = mart_jobs.mart_frames(spark, sf001, TABLES)
     for name, f in REPORTS.items():
         assert_same(f(stored).collect(), expected[name])
+
+
+def test_single_snapshot_build_from_stored_summaries_matches_reference(spark, sf001):
+    from caremart.operators.sql import reference_sql
+    from tests.compare import duck
+    mart_jobs.mart_etl_run(spark, sf001).collect()
+    for job, sql in [(mart_jobs.build_hospital_ranking, "hospital_ranking_mart"),
+                     (mart_jobs.build_disease_analysis, "disease_analysis_mart"),
+                     (mart_jobs.build_overview_kpis, "overview_kpis_mart"),
+                     (mart_jobs.build_department_service, "department_service_mart")]:
+        assert_same(job(spark, sf001).collect(), duck(sf001, reference_sql(sql)))
