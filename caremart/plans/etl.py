@@ -12,6 +12,7 @@ other partitions keep their files.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from caremart.sources.warehouse import BaseTables, read_partitioned, write_parti
 
 MARKER = "_etl_complete"
 
+# Independent table writes submitted at once; Spark runs their jobs side by side.
+WRITE_THREADS = 4
+
 SUMMARY_TABLES = ("dws_doctor_service", "dws_hospital_service", "dws_consultation_service",
                   "dws_disease_service", "dws_region_service", "dws_department_service")
 
@@ -46,15 +50,21 @@ def write_partitions(df: DataFrame, table: str, dts: list[str]) -> None:
             write_partition(df.limit(0), table, d)
 
 
+def _in_parallel(tasks: list, threads: int = WRITE_THREADS) -> list:
+    """Run independent write actions from a few threads and return their results in order."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def persist_summaries(spark: SparkSession, base: BaseTables, warehouse: str, dts: list[str]) -> dict:
     """Write the six summaries for ``dts`` and return them read back from storage."""
     built = marts.build_summaries(base, dts)
     stored = {"_snapshots": built["_snapshots"]}
+    paths = {name: f"{warehouse}/{name}" for name in SUMMARY_TABLES}
+    _in_parallel([lambda n=name: write_partitions(built[n], paths[n], dts) for name in SUMMARY_TABLES])
     for name in SUMMARY_TABLES:
-        df = built[name]
-        path = f"{warehouse}/{name}"
-        write_partitions(df, path, dts)
-        stored[name] = read_partitioned(spark, path, df.schema).where(F.col("dt").isin(dts))
+        stored[name] = read_partitioned(spark, paths[name], built[name].schema).where(F.col("dt").isin(dts))
     return stored
 
 
@@ -76,9 +86,8 @@ def run_etl(spark: SparkSession, base: BaseTables, warehouse: str, dt: str | Non
         dts = marts.snapshot_dates(base.doctors)
     warehouse = warehouse.rstrip("/")
     summaries = persist_summaries(spark, base, warehouse, dts)
-    for table in marts.MART_SCHEMAS:
-        df = marts.build_mart(base, table, dts, as_of=as_of, summaries=summaries)
-        write_partitions(df, f"{warehouse}/{table}", dts)
+    frames = {t: marts.build_mart(base, t, dts, as_of=as_of, summaries=summaries) for t in marts.MART_SCHEMAS}
+    _in_parallel([lambda t=table: write_partitions(frames[t], f"{warehouse}/{t}", dts) for table in frames])
     if mode == "full":
         record_complete(spark, warehouse, base, dts)
     return written_counts(spark, warehouse, dts)
