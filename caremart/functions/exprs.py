@@ -34,6 +34,15 @@ def as_of_lit(as_of: str | _dt.datetime | None = None) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 of a zone-less timestamp.
+
+    Measured on the wall-clock values themselves, so a session time zone
+    with daylight saving never adds or removes an hour.
+    """
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(c))
+
+
 def interval(amount: int, unit: str) -> Column:
     return F.expr(f"INTERVAL {int(amount)} {unit}")
 
@@ -123,7 +132,7 @@ def relative_age(ts: str | Column, as_of: Column, legacy: bool = False) -> Colum
     Minutes are at least 1. NULL times read ``最近``; the legacy style says
     ``刚刚`` under an hour.
     """
-    secs = F.unix_micros(as_of.cast("timestamp")) - F.unix_micros(col(ts).cast("timestamp"))
+    secs = epoch_micros(as_of) - epoch_micros(ts)
     secs = F.floor(secs / F.lit(1_000_000))
     days = F.floor(secs / 86400)
     hours = F.floor(secs / 3600)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import (
-    DEFAULT_AS_OF, SYSTEM_USER, UNKNOWN_IP, as_of_lit, blank_to, first_match, half_up_change, interval, is_login, mask,
-    period_label, relative_age,
+    DEFAULT_AS_OF, SYSTEM_USER, UNKNOWN_IP, as_of_lit, blank_to, epoch_micros, first_match, half_up_change,
+    interval, is_login, mask, period_label, relative_age,
 )
 
 
@@ -205,8 +205,7 @@ def tasks_from_executions(executions: DataFrame) -> DataFrame:
     """Each collection task's current state: status and duration (seconds) of its newest run."""
     newest = executions.groupBy("task_id").agg(
         F.max_by(F.struct("status", "start_time", "end_time", "id"), F.struct("created_at", "id")).alias("r"))
-    secs = (F.unix_micros(F.col("r.end_time").cast("timestamp"))
-            - F.unix_micros(F.col("r.start_time").cast("timestamp"))) / F.lit(1_000_000)
+    secs = (epoch_micros("r.end_time") - epoch_micros("r.start_time")) / F.lit(1_000_000)
     return newest.select(F.col("task_id").alias("id"), F.col("r.status").alias("status"),
                          F.floor(secs).cast("int").alias("duration"))
 
@@ -392,7 +391,7 @@ def rate_violations(events: DataFrame, key: str = "ip_address", window_s: int =
     its own (key, bucket) partition. A busy key is therefore spread over
     many tasks, each holding at most two windows of its rows.
     """
-    us = F.unix_micros(F.col(time_col).cast("timestamp"))
+    us = epoch_micros(time_col)
     width = window_s * 1_000_000
     rows = events.where(F.col(key).isNotNull()).select("id", key, time_col, us.alias("_us"))
     rows = rows.withColumn("_bucket", F.floor(F.col("_us") / F.lit(width)))
@@ -426,7 +425,7 @@ def lockout_audit(audit: DataFrame) -> DataFrame:
     events = (audit.where(F.col("username").isNotNull() & (F.col("username") != ""))
               .where(action.isin("login", "login_failed"))
               .select("id", "username", "created_at",
-                      F.unix_micros(F.col("created_at").cast("timestamp")).alias("t_us"),
+                      epoch_micros("created_at").alias("t_us"),
                       (action == "login_failed").alias("failure")))
     w = Window.partitionBy("username").orderBy("t_us", "id")
     gap = F.col("t_us") - F.lag("t_us").over(w)

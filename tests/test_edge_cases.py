@@ -160,3 +160,18 @@ def test_price_bands_at_edges(spark):
     from caremart.operators.marts import price_band
     df = spark.createDataFrame([(49.99,), (50.0,), (500.0,), (0.0,)], "p double")
     assert [r[0] for r in df.select(price_band(F.col("p"))).collect()] == ["0-50元", "50-100元", "500元以上", "0-50元"]
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Two made-up requests on either side of a daylight-saving change, two hours apart.
+        rows = [(1, "9.9.9.9", dt.datetime(2024, 3, 10, 1, 30)), (2, "9.9.9.9", dt.datetime(2024, 3, 10, 3, 29))]
+        events = spark.createDataFrame(rows, "id long, ip_address string, created_at timestamp_ntz")
+        counts = {r.id: r.request_count for r in activity.rate_violations(events, window_s=3600).collect()}
+        assert counts == {1: 1, 2: 1}
+        age = events.select(relative_age("created_at", as_of_lit(dt.datetime(2024, 3, 10, 3, 30)))).collect()
+        assert [r[0] for r in age] == ["2小时前", "1分钟前"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
