@@ -1,4 +1,4 @@
-"""Sink behaviour on small tables built here."""
+"""Sink behaviour on small tables built here (all values are made up for the tests)."""
 
 import os
 
