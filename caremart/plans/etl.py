@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators import marts
+from caremart.session import path_exists
 from caremart.sources.warehouse import BaseTables, read_partitioned, write_partition
 
 MARKER = "_etl_complete"
@@ -110,10 +111,10 @@ def record_complete(spark: SparkSession, warehouse: str, base: BaseTables, dts:
 
 def stored_snapshots(spark: SparkSession, warehouse: str, base: BaseTables) -> list[str] | None:
     """The snapshots of the last complete full run over these same inputs, or None."""
-    try:
-        rows = spark.read.text(f"{warehouse.rstrip('/')}/{MARKER}").collect()
-    except Exception:
+    marker = f"{warehouse.rstrip('/')}/{MARKER}"
+    if not path_exists(spark, marker):
         return None
+    rows = spark.read.text(marker).collect()
     if not rows:
         return None
     record = json.loads(rows[0].value)

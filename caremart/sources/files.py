@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from caremart.operators.prepare import split_rejects
 from caremart.functions.exprs import valid_date
+from caremart.session import path_exists
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # CSV marks NULL with \N so that an empty string stays an empty string.
@@ -71,10 +72,9 @@ def ingest_since(df: DataFrame, field: str, last_value=None) -> DataFrame:
 
 def read_mark(spark: SparkSession, state_path: str, task: str) -> str | None:
     """The stored high-water mark of ``task``, or None before its first run."""
-    try:
-        rows = spark.read.json(state_path).where(F.col("task") == task).orderBy(F.col("run").desc()).limit(1).collect()
-    except Exception:
+    if not path_exists(spark, state_path):
         return None
+    rows = spark.read.json(state_path).where(F.col("task") == task).orderBy(F.col("run").desc()).limit(1).collect()
     return rows[0]["mark"] if rows else None
 
 
@@ -93,11 +93,7 @@ def run_incremental_ingest(spark: SparkSession, df: DataFrame, field: str, targe
     selected.observe(obs, F.max("new_mark").alias("mark"), F.count(F.lit(1)).alias("n")) \
         .drop("new_mark").write.mode("append").parquet(target)
     result = obs.get
-    runs = 0
-    try:
-        runs = spark.read.json(state_path).where(F.col("task") == task).count()
-    except Exception:
-        runs = 0
+    runs = spark.read.json(state_path).where(F.col("task") == task).count() if path_exists(spark, state_path) else 0
     new_mark = result["mark"] if result["mark"] is not None else last
     store_mark(spark, state_path, task, new_mark, runs + 1)
     return selected
