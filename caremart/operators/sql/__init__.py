@@ -1,7 +1,8 @@
 """DuckDB statements that state what some queries return, used to check the Spark jobs.
 
 Each ``.sql`` file is named for what it computes. Mart statements start
-from ``snapshot_facts.sql``, which defines the newest snapshot and its facts.
+from ``snapshot_facts.sql`` (the newest snapshot and its facts), report
+statements from ``all_snapshot_facts.sql`` (every snapshot and its facts).
 """
 
 from __future__ import annotations
@@ -10,14 +11,17 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 SNAPSHOT_PREFIX = "snapshot_facts"
+ALL_SNAPSHOTS_PREFIX = "all_snapshot_facts"
 
 
 def reference_sql(name: str) -> str:
     body = (HERE / f"{name}.sql").read_text()
     if name.endswith("_mart"):
         return (HERE / f"{SNAPSHOT_PREFIX}.sql").read_text() + body
+    if name.endswith("_report"):
+        return (HERE / f"{ALL_SNAPSHOTS_PREFIX}.sql").read_text() + body
     return body
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != SNAPSHOT_PREFIX)
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in (SNAPSHOT_PREFIX, ALL_SNAPSHOTS_PREFIX))

@@ -32,6 +32,12 @@ CASES = {
     "period_bucket": sync_jobs.period_bucket,
 }
 
+REPORTS = {
+    "consultation_trend_report": mart_jobs.consultation_trend,
+    "department_service_report": mart_jobs.department_service,
+    "recent_volume_report": mart_jobs.recent_volume,
+}
+
 MARTS = {
     "hospital_ranking_mart": "ads_hospital_ranking",
     "doctor_ranking_mart": "ads_doctor_ranking",
@@ -70,3 +76,9 @@ def test_sketch_counts_are_close_to_exact(spark, sf001):
             assert approx[day] == n
         else:
             assert abs(approx[day] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_report_matches_reference_sql(spark, sf001, name):
+    got = REPORTS[name](spark, sf001).collect()
+    assert_same(got, duck(sf001, reference_sql(name)), ordered=True)
