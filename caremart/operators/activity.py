@@ -413,13 +413,16 @@ MAX_DELAY_S = 60
 def lockout_audit(audit: DataFrame) -> DataFrame:
     """Replay login successes and failures per username: attempts, lock state and retry delay.
 
-    The replay is order-dependent. A username's events are cut into
-    segments at quiet gaps longer than both the lock and the counting
-    window (after such a gap the state equals a fresh one), the segments
-    are hash-partitioned and sorted, and each task streams its sorted rows
-    through the state machine in Arrow batches, carrying state across
-    batches. No group is ever held in memory whole, and a busy user's
-    segments spread over many tasks.
+    The replay is order-dependent, but its state resets completely at two
+    kinds of event: one that follows a quiet gap longer than both the lock
+    and the counting window, and a success that no failure of the last
+    lock period can have locked. Both tests look back at most one lock
+    period, so they run in (username, lock-period bucket) partitions holding
+    one bucket of context, the same way as the sliding request counts; each
+    event then takes the latest reset at or before it as its segment. The
+    segments are hash-partitioned and sorted, and each task streams its rows
+    through the state machine in Arrow batches. No step holds a user's whole
+    history in one task.
     """
     action = F.lower("action")
     events = (audit.where(F.col("username").isNotNull() & (F.col("username") != ""))
@@ -427,13 +430,30 @@ def lockout_audit(audit: DataFrame) -> DataFrame:
               .select("id", "username", "created_at",
                       epoch_micros("created_at").alias("t_us"),
                       (action == "login_failed").alias("failure")))
-    w = Window.partitionBy("username").orderBy("t_us", "id")
-    gap = F.col("t_us") - F.lag("t_us").over(w)
-    quiet = max(LOCK_FOR_S, LOCK_WINDOW_S) * 1_000_000
-    events = events.withColumn("seg_start", F.when(gap.isNull() | (gap > quiet), 1).otherwise(0))
-    events = events.withColumn("segment", F.sum("seg_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    look_us = max(LOCK_FOR_S, LOCK_WINDOW_S) * 1_000_000
+    lock_us = LOCK_FOR_S * 1_000_000
+    events = events.withColumn("bucket", F.floor(F.col("t_us") / F.lit(look_us)))
+    own = events.withColumn("own", F.lit(True))
+    context = events.withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
+    wb = Window.partitionBy("username", "bucket").orderBy("t_us", "id")
+    prev_t = F.lag("t_us").over(wb)
+    last_failure = F.max(F.when(F.col("failure"), F.col("t_us"))).over(
+        wb.rowsBetween(Window.unboundedPreceding, -1))
+    reset = (prev_t.isNull() | (F.col("t_us") - prev_t > look_us)
+             | (~F.col("failure") & (last_failure.isNull() | (last_failure <= F.col("t_us") - lock_us))))
+    flagged = own.unionByName(context).withColumn("reset", reset).where("own")
+    key = F.when(F.col("reset"), F.struct("t_us", "id"))
+    flagged = flagged.withColumn("in_bucket", F.max(key).over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+    # One row per (username, bucket): bounded by the calendar, not by the events.
+    carry = (flagged.groupBy("username", "bucket").agg(F.max(key).alias("last_reset"))
+             .withColumn("carried", F.max("last_reset").over(
+                 Window.partitionBy("username").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)))
+             .select("username", "bucket", "carried"))
+    events = (flagged.join(carry, ["username", "bucket"])
+              .select("id", "username", "created_at", "t_us", "failure",
+                      F.coalesce("in_bucket", "carried")["id"].alias("segment")))
     n_parts = int(audit.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (events.drop("seg_start").repartition(n_parts, "username", "segment")
+    ordered = (events.repartition(n_parts, "username", "segment")
                .sortWithinPartitions("username", "segment", "t_us", "id"))
     schema = ("id long, username string, created_at timestamp_ntz, attempts int, locked boolean, "
               "lock_remaining_s long, delay_s long")

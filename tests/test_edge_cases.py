@@ -175,3 +175,50 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
         assert [r[0] for r in age] == ["2小时前", "1分钟前"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def _replay_whole_history(events):
+    """The lockout rules applied to each username's whole history in order, one event at a time."""
+    out = {}
+    by_user = {}
+    for e in sorted(events, key=lambda e: (e[1], e[2], e[0])):
+        by_user.setdefault(e[1], []).append(e)
+    for rows in by_user.values():
+        n, w, lock_end = 0, None, None
+        for ident, _, t, failure in rows:
+            if lock_end is not None and t < lock_end:
+                out[ident] = (n, True, int(lock_end - t), 0)
+                continue
+            if failure:
+                if n == 0 or t >= w + 300:
+                    n, w = 1, t
+                else:
+                    n += 1
+                delay = min(2 ** n, 60)
+                if n >= 5:
+                    lock_end = t + 900
+                    out[ident] = (n, True, 900, delay)
+                    n = 0
+                else:
+                    out[ident] = (n, False, 0, delay)
+            else:
+                n = 0
+                out[ident] = (0, False, 0, 0)
+    return out
+
+
+def test_lockout_replay_matches_whole_history_replay(spark):
+    import random
+    rng = random.Random(7)
+    events, ident = [], 0
+    # Made-up login streams: bursts of failures, scattered successes, long and short gaps.
+    for user in ["hot", "a", "b", "c"]:
+        t = 0
+        for _ in range(600 if user == "hot" else 120):
+            t += rng.choice([0, 1, 5, 20, 60, 200, 400, 899, 900, 901, 1500, 4000])
+            ident += 1
+            events.append((ident, user, t, rng.random() < 0.7))
+    df = spark.createDataFrame([(i, u, at(t), "LOGIN_FAILED" if f else "Login") for i, u, t, f in events],
+                               "id long, username string, created_at timestamp_ntz, action string")
+    got = {r.id: (r.attempts, r.locked, r.lock_remaining_s, r.delay_s) for r in activity.lockout_audit(df).collect()}
+    assert got == _replay_whole_history(events)
