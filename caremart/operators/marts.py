@@ -133,15 +133,38 @@ class Snapshots:
     facts: DataFrame
 
 
+def snapshot_calendar(spark: SparkSession, dts: list[str]) -> DataFrame | None:
+    """(dt, tag) for every day after the first snapshot up to the last: the first snapshot on or after it.
+
+    One row per calendar day between the snapshots, so its size is bounded
+    by the calendar, not by the data. None when the snapshots are not
+    ``yyyyMMdd`` dates.
+    """
+    import datetime as _dt
+    ds = sorted(dts)
+    try:
+        dates = [_dt.datetime.strptime(d, "%Y%m%d").date() for d in ds]
+    except ValueError:
+        return None
+    rows, i, day = [], 0, dates[0] + _dt.timedelta(days=1)
+    while day <= dates[-1]:
+        while dates[i] < day:
+            i += 1
+        rows.append((day.strftime("%Y%m%d"), ds[i]))
+        day += _dt.timedelta(days=1)
+    return spark.createDataFrame(rows, "cal_dt string, cal_tag string")
+
+
 def fact_grain(consultations: DataFrame, dts: list[str]) -> DataFrame:
     """Consultations, once each, aggregated per first snapshot, doctor, day, method and disease.
 
     ``tag`` is the smallest snapshot D with ``dt <= D``; rows loaded after the
     last snapshot are dropped before the shuffle (the filter reaches the
-    Parquet scan).
+    Parquet scan). Rows up to the first snapshot take it directly; later
+    ones look their day up in a broadcast calendar, and only a ``dt`` that
+    is not a calendar day falls back to scanning the snapshot list.
     """
     ds = sorted(dts)
-    tags = F.array(*[F.lit(d) for d in ds])
     gender = F.upper(F.trim(F.col("patient_gender")))
     facts = (
         consultations
@@ -153,8 +176,18 @@ def fact_grain(consultations: DataFrame, dts: list[str]) -> DataFrame:
         # projected columns keeps one of each; it is a hash aggregate with
         # map-side de-duplication, where a subset de-duplication would sort.
         .distinct()
-        .withColumn("tag", F.try_element_at(F.filter(tags, lambda d: d >= F.col("dt")), F.lit(1)))
     )
+    first = F.when(F.col("dt") <= F.lit(ds[0]), F.lit(ds[0]))
+    if len(ds) == 1:
+        facts = facts.withColumn("tag", first)
+    else:
+        scan = F.try_element_at(F.filter(F.array(*[F.lit(d) for d in ds]), lambda d: d >= F.col("dt")), F.lit(1))
+        calendar = snapshot_calendar(consultations.sparkSession, ds)
+        if calendar is None:
+            facts = facts.withColumn("tag", scan)
+        else:
+            facts = (facts.join(F.broadcast(calendar), facts["dt"] == calendar["cal_dt"], "left")
+                     .withColumn("tag", F.coalesce(first, F.col("cal_tag"), scan)).drop("cal_dt", "cal_tag"))
     return (
         facts.groupBy(
             "tag", "doctor_id", valid_date("consultation_date").alias("day"), "consultation_method",

@@ -68,3 +68,24 @@ def test_distributed_rank_equals_window_rank(spark):
             assert sorted(got.collect()) == sorted(want.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_snapshot_calendar_tags_each_day_with_the_next_snapshot(spark):
+    cal = {r.cal_dt: r.cal_tag for r in marts.snapshot_calendar(spark, ["20240105", "20240101", "20240103"]).collect()}
+    assert cal == {"20240102": "20240103", "20240103": "20240103", "20240104": "20240105", "20240105": "20240105"}
+    assert marts.snapshot_calendar(spark, ["a", "b"]) is None
+
+
+def test_fact_tags_cover_odd_load_days(spark):
+    # Made-up loads: before, between and on snapshots, plus a dt that is not a calendar day.
+    rows = [(1, "d1", "2024-01-01", "20231231"), (2, "d1", "2024-01-02", "20240102"),
+            (3, "d1", "2024-01-03", "20240103"), (4, "d1", "2024-01-04", "20240102a"),
+            (5, "d1", "2024-01-05", "20240106")]
+    cons = spark.createDataFrame(rows, "consultation_id long, doctor_id string, consultation_date string, dt string")
+    for c in ("consultation_method", "disease_name", "disease_category", "patient_gender"):
+        cons = cons.withColumn(c, F.lit(None).cast("string"))
+    cons = cons.withColumn("interactions", F.lit(1))
+    grain = marts.fact_grain(cons, ["20240101", "20240103", "20240105"])
+    tags = {str(r.day): r.tag for r in grain.collect()}
+    assert tags == {"2024-01-01": "20240101", "2024-01-02": "20240103", "2024-01-03": "20240103",
+                    "2024-01-04": "20240103"}
