@@ -36,6 +36,11 @@ REPORTS = {
     "consultation_trend_report": mart_jobs.consultation_trend,
     "department_service_report": mart_jobs.department_service,
     "recent_volume_report": mart_jobs.recent_volume,
+    "hospital_ranking_report": mart_jobs.hospital_ranking,
+    "daily_trend_chart_report": mart_jobs.daily_trend_chart,
+    "region_resources_report": mart_jobs.region_resources,
+    "department_distribution_report": mart_jobs.department_distribution,
+    "overview_indicators_mart": mart_jobs.overview_indicators,
 }
 
 MARTS = {
