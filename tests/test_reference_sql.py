@@ -50,6 +50,12 @@ MARTS = {
     "department_service_mart": "ads_department_service_analysis",
     "disease_analysis_mart": "ads_disease_analysis",
     "overview_kpis_mart": "ads_overview",
+    "region_resource_mart": "ads_region_medical_resource",
+    "doctor_title_mart": "ads_doctor_title_analysis",
+    "hospital_level_mart": "ads_hospital_level_analysis",
+    "price_range_mart": "ads_price_range_analysis",
+    "satisfaction_mart": "ads_satisfaction_analysis",
+    "city_comparison_mart": "ads_city_medical_comparison",
 }
 
 
