@@ -30,6 +30,7 @@ CASES = {
     "hierarchy_descendants": access_jobs.hierarchy_descendants,
     "hierarchy_children": access_jobs.hierarchy_children,
     "period_bucket": sync_jobs.period_bucket,
+    "minmax_normalize_report": mart_jobs.department_scores,
     "user_activity_by_period": activity_jobs.user_activity_by_period,
     "active_today": activity_jobs.active_today,
     "online_users": activity_jobs.online_users,
@@ -56,6 +57,11 @@ REPORTS = {
     "region_resources_report": mart_jobs.region_resources,
     "department_distribution_report": mart_jobs.department_distribution,
     "overview_indicators_mart": mart_jobs.overview_indicators,
+    "doctor_ranking_report": mart_jobs.doctor_ranking,
+    "doctors_by_title_report": mart_jobs.doctors_by_title,
+    "department_satisfaction_report": mart_jobs.department_satisfaction,
+    "realtime_volume_report": mart_jobs.realtime_volume,
+    "consultation_trend_by_month_report": mart_jobs.consultation_trend_by_month,
 }
 
 MARTS = {
