@@ -2,7 +2,8 @@
 
 Each ``.sql`` file is named for what it computes. Mart statements start
 from ``snapshot_facts.sql`` (the newest snapshot and its facts), report
-statements from ``all_snapshot_facts.sql`` (every snapshot and its facts).
+statements from ``all_snapshot_facts.sql`` (every snapshot and its facts),
+page statements from ``all_snapshot_marts.sql`` (the marts of every snapshot).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pathlib import Path
 HERE = Path(__file__).parent
 SNAPSHOT_PREFIX = "snapshot_facts"
 ALL_SNAPSHOTS_PREFIX = "all_snapshot_facts"
+ALL_MARTS_PREFIX = "all_snapshot_marts"
 
 
 def reference_sql(name: str) -> str:
@@ -20,8 +22,11 @@ def reference_sql(name: str) -> str:
         return (HERE / f"{SNAPSHOT_PREFIX}.sql").read_text() + body
     if name.endswith("_report"):
         return (HERE / f"{ALL_SNAPSHOTS_PREFIX}.sql").read_text() + body
+    if name.endswith("_page"):
+        prefix = (HERE / f"{ALL_MARTS_PREFIX}.sql").read_text().rstrip()
+        return prefix + ("\n" if body.lstrip().startswith(",") else "\n") + body
     return body
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in (SNAPSHOT_PREFIX, ALL_SNAPSHOTS_PREFIX))
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in (SNAPSHOT_PREFIX, ALL_SNAPSHOTS_PREFIX, ALL_MARTS_PREFIX))

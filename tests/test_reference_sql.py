@@ -63,6 +63,14 @@ REPORTS = {
     "department_satisfaction_report": mart_jobs.department_satisfaction,
     "realtime_volume_report": mart_jobs.realtime_volume,
     "consultation_trend_by_month_report": mart_jobs.consultation_trend_by_month,
+    "disease_ranking_page": mart_jobs.disease_ranking,
+    "disease_breakdown_page": mart_jobs.disease_breakdown,
+    "hospital_level_page": mart_jobs.hospital_level_analysis,
+    "price_range_page": mart_jobs.price_range_analysis,
+    "satisfaction_page": mart_jobs.satisfaction_analysis,
+    "doctor_title_page": mart_jobs.doctor_title_analysis,
+    "city_comparison_page": mart_jobs.city_comparison,
+    "city_detail_page": mart_jobs.city_detail,
 }
 
 MARTS = {
