@@ -32,6 +32,10 @@ CASES = {
     "period_bucket": sync_jobs.period_bucket,
     "minmax_normalize_report": mart_jobs.department_scores,
     "hierarchy_visible": access_jobs.hierarchy_visible,
+    "task_status": activity_jobs.task_status,
+    "mart_etl_run_page": mart_jobs.mart_etl_run,
+    "mart_etl_incremental_page": mart_jobs.mart_etl_incremental,
+    "task_statistics": activity_jobs.task_statistics,
     "user_activity_by_period": activity_jobs.user_activity_by_period,
     "active_today": activity_jobs.active_today,
     "online_users": activity_jobs.online_users,
@@ -123,3 +127,8 @@ def test_sketch_counts_are_close_to_exact(spark, sf001):
 def test_report_matches_reference_sql(spark, sf001, name):
     got = REPORTS[name](spark, sf001).collect()
     assert_same(got, duck(sf001, reference_sql(name)), ordered=True)
+
+
+def test_caller_sql_matches_duckdb(spark, sf001):
+    got = sync_jobs.sql_query(spark, sf001).collect()
+    assert_same(got, duck(sf001, sync_jobs.DEPARTMENT_VOLUME_SQL + " LIMIT 100"), ordered=True)
