@@ -97,7 +97,8 @@ def department_satisfaction(mart: DataFrame, dt: str | None = None, limit: int =
         F.max("top_hospital").alias("top_hospital"),
     )
     # A department whose weights sum to 0 has no weighted star: it sorts last and shows 0.
-    sort_star = F.when(F.col("consultation_count") > 0, F.col("avg_recommendation_star"))
+    # Stars equal to 9 places are ties, so summation order cannot reorder equal means.
+    sort_star = F.when(F.col("consultation_count") > 0, F.round("avg_recommendation_star", 9))
     return (out.orderBy(sort_star.desc_nulls_last(), F.col("consultation_count").desc(),
                         F.col("department").asc())
             .limit(limit)
