@@ -204,7 +204,6 @@ def fact_grain(consultations: DataFrame, dts: list[str]) -> DataFrame:
 
 def prepare(base: BaseTables, dts: list[str]) -> Snapshots:
     """Snapshot doctors, snapshot hospitals and snapshot facts for ``dts``."""
-    spark = base.doctors.sparkSession
     dts = sorted(set(dts))
     doctors = base.doctors.where(F.col("dt").isin(dts)).dropDuplicates(["dt", "doctor_id"])
     hospitals = base.hospitals.where(F.col("dt").isin(dts))
