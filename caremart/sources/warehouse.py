@@ -49,6 +49,12 @@ def load_base(spark: SparkSession, root: str) -> BaseTables:
     return BaseTables(*(table_scan(spark, root, name) for name in BASE_TABLES))
 
 
+def load_catalog_base(spark: SparkSession, database: str | None = None) -> BaseTables:
+    """The three inputs from catalog tables, e.g. consultations bucketed by ``consultation_id``."""
+    prefix = f"{database}." if database else ""
+    return BaseTables(*(spark.table(prefix + name) for name in BASE_TABLES))
+
+
 def load_tables(spark: SparkSession, root: str, names: tuple[str, ...] | list[str]) -> dict[str, DataFrame]:
     return {name: table_scan(spark, root, name) for name in names}
 

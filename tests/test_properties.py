@@ -89,3 +89,12 @@ def test_fact_tags_cover_odd_load_days(spark):
     tags = {str(r.day): r.tag for r in grain.collect()}
     assert tags == {"2024-01-01": "20240101", "2024-01-02": "20240103", "2024-01-03": "20240103",
                     "2024-01-04": "20240103"}
+
+
+def test_catalog_inputs_build_the_same_marts(spark, sf0001):
+    from caremart.sources.warehouse import BASE_TABLES, load_catalog_base, table_scan
+    for name in BASE_TABLES:
+        table_scan(spark, sf0001, name).createOrReplaceTempView(name)
+    by_path = marts.build_mart(load_base(spark, sf0001), "ads_disease_analysis")
+    by_catalog = marts.build_mart(load_catalog_base(spark), "ads_disease_analysis")
+    assert sorted(by_path.collect(), key=repr) == sorted(by_catalog.collect(), key=repr)
