@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caremart.session import shared_dir
 
@@ -19,3 +20,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sized(df: DataFrame, rows: int) -> DataFrame:
+    """A stored table, marked for broadcast if it has at most ``rows`` rows; otherwise Spark joins it by shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
