@@ -152,7 +152,7 @@ def mask(c: str | Column, visible: int = 3) -> Column:
     n = F.char_length(c)
     return (
         F.when(c.isNull(), F.lit(""))
-        .when(n <= visible, F.repeat(F.lit("*"), visible))
+        .when(n <= visible, F.repeat(F.lit("*"), n))
         .otherwise(F.concat(F.substring(c, 1, visible), F.repeat(F.lit("*"), n - visible)))
     )
 
@@ -188,37 +188,20 @@ def page(df: DataFrame, order: list[Column], page_no: int = 1, page_size: int =
     return rows
 
 
-def rank_within(df: DataFrame, partition_cols: list[str], order: list[Column],
+def rank_within(df: DataFrame, partition_cols: list[str], measure: str, ties: list[Column],
                 name: str = "ranking") -> DataFrame:
-    """``row_number`` per ``partition_cols`` in ``order`` without one task per group.
+    """``row_number`` per ``partition_cols`` by falling ``measure``, without one task per group.
 
-    Rows are range-partitioned on the group and the order, numbered inside
-    each Spark partition, and shifted by the row counts of earlier partitions
-    of the same group. A group's rows therefore spread over many tasks, and
-    only a table of (partition, group) counts is broadcast. ``order`` must be
-    a total order (end it with the key).
+    A row's rank is the number of rows of its group with a greater measure, from exact counts per value, plus its
+    place in ``ties`` among the rows with the same measure. ``ties`` must tell these apart. NULL measures come last.
     """
-    keys = [F.col(c).asc_nulls_first() for c in partition_cols] + list(order)
-    spark = df.sparkSession
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = (
-        df.repartitionByRange(n_parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_rid", 33))
-    )
-    counts = (
-        ordered.groupBy("_pid", *partition_cols)
-        .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    )
-    before = Window.partitionBy(*partition_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (
-        counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .select(F.col("_pid").alias("_cpid"), *[F.col(c).alias(f"_c_{c}") for c in partition_cols],
-                "_first", "_offset")
-    )
-    cond = [F.col("_pid") == F.col("_cpid")] + [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in partition_cols]
-    # One row per (Spark partition, group): bounded by the partition count times the groups.
-    out = ordered.join(F.broadcast(counts), cond)
-    out = out.withColumn(name, (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast("long"))
-    return out.drop("_rid", "_pid", "_cpid", "_first", "_offset", *[f"_c_{c}" for c in partition_cols])
+    value = [*partition_cols, measure]
+    better = (Window.partitionBy(*partition_cols).orderBy(F.col(measure).desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    counts = df.groupBy(*value).agg(F.count(F.lit(1)).alias("_rows"))
+    before = counts.select(*[F.col(c).alias(f"_v_{c}") for c in value],
+                           F.coalesce(F.sum("_rows").over(better), F.lit(0)).alias("_before"))
+    placed = df.withColumn("_place", F.row_number().over(Window.partitionBy(*value).orderBy(*ties)))
+    out = placed.join(before, [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in value])
+    return (out.withColumn(name, (F.col("_before") + F.col("_place")).cast("long"))
+            .drop("_place", "_before", *[f"_v_{c}" for c in value]))

@@ -275,7 +275,7 @@ def city_detail(mart: DataFrame, city) -> DataFrame:
 CHART_SPECS = {
     "department": ("ads_department_service_analysis", "department", "doctor_count", 15),
     "hospital": ("ads_hospital_ranking", "hospital_name", "doctor_count", 15),
-    "region": ("ads_region_medical_resource", "city", "doctor_count", 15),
+    "region": ("ads_city_medical_comparison", "city", "doctor_count", 15),
     "disease": ("ads_disease_analysis", "disease_name", "consultation_count", 15),
     "level": ("ads_hospital_level_analysis", "hospital_level", "hospital_count", None),
     "doctor_title": ("ads_doctor_title_analysis", "doctor_title", "doctor_count", None),

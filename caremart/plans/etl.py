@@ -11,14 +11,16 @@ other partitions keep their files.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators import marts
-from caremart.session import path_exists
+from caremart.session import list_folder, path_exists
 from caremart.sources.warehouse import BaseTables, read_partitioned, write_partition
 
 MARKER = "_etl_complete"
@@ -94,12 +96,19 @@ def run_etl(spark: SparkSession, base: BaseTables, warehouse: str, dt: str | Non
     return written_counts(spark, warehouse, dts)
 
 
-def input_signature(base: BaseTables) -> list[str]:
-    """The files behind the base tables, from the scans' file index (no Spark job).
+def input_signature(base: BaseTables) -> list[list]:
+    """A checksum of the names, sizes and change times of the base tables' files, folder by folder.
 
-    Writers give every new file a new name, so a changed input changes the list.
+    A file that is replaced under its old name changes it, so marts built from the old one are not served.
     """
-    return sorted(base.hospitals.inputFiles() + base.doctors.inputFiles() + base.consultations.inputFiles())
+    spark = base.doctors.sparkSession
+    files = [f for table in (base.hospitals, base.doctors, base.consultations) for f in table.inputFiles()]
+    named = {(f.rpartition("/")[0], unquote(f.rpartition("/")[2])) for f in files}
+    out = []
+    for folder in sorted({folder for folder, _ in named}):
+        entries = [e for e in list_folder(spark, unquote(folder)) if (folder, e[0]) in named]
+        out.append([folder, hashlib.sha1(repr(entries).encode()).hexdigest()])
+    return out
 
 
 def record_complete(spark: SparkSession, warehouse: str, base: BaseTables, dts: list[str]) -> None:

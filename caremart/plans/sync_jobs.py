@@ -40,7 +40,7 @@ GROUP BY dt
 
 # An example of caller SQL: consultations per department of the newest doctor snapshot.
 DEPARTMENT_VOLUME_SQL = """
-SELECT d.department, COUNT(*) AS consultations
+SELECT d.department, COUNT(DISTINCT c.consultation_id) AS consultations
 FROM consultations c
 JOIN doctors d ON c.doctor_id = d.doctor_id AND d.dt = (SELECT MAX(dt) FROM doctors)
 GROUP BY d.department

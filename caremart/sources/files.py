@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from caremart.operators.prepare import split_rejects
 from caremart.functions.exprs import valid_date
-from caremart.session import path_exists
+from caremart.session import list_folder, path_exists
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # CSV marks NULL with \N so that an empty string stays an empty string.
@@ -18,8 +18,13 @@ CSV_NULL = "\\N"
 
 
 def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
-    """Every record of every file under ``path``, read with the declared schema (nothing inferred)."""
-    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    """Every record of every file under ``path``, read with the declared schema (nothing inferred).
+
+    Folders named ``column=value`` fill that column; other folders are searched at any depth.
+    """
+    reader = spark.read.schema(schema)
+    if not any("=" in name for name, _, _ in list_folder(spark, path)):
+        reader = reader.option("recursiveFileLookup", "true")
     if fmt == "csv":
         reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
                   .option("nullValue", CSV_NULL).option("emptyValue", "")

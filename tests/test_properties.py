@@ -64,12 +64,23 @@ def test_distributed_rank_equals_window_rank(spark):
     try:
         for parts in ("3", "11"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            got = rank_within(df, ["g"], order, "r")
+            got = rank_within(df, ["g"], "m", order[1:], "r")
             assert sorted(got.collect()) == sorted(want.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
+def test_ranks_of_a_large_table_with_more_columns_survive_a_write(spark, scratch):
+    # Made-up measures: two groups, heavy ties, and a column that plays no part in the order.
+    df = spark.range(200_000).select(
+        (F.col("id") % 2).cast("string").alias("g"), (F.xxhash64("id") % 500).alias("m"), F.col("id").alias("k"),
+        F.concat(F.lit("name "), "id").alias("label"))
+    rank_within(df, ["g"], "m", [F.col("k").asc()], "r").write.parquet(f"{scratch}/ranked")
+    got = spark.read.parquet(f"{scratch}/ranked")
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(F.col("m").desc(), "k")).cast("long"))
+    assert got.count() == 200_000 and want.exceptAll(got.select(want.columns)).isEmpty()
+
+
 def test_snapshot_calendar_tags_each_day_with_the_next_snapshot(spark):
     cal = {r.cal_dt: r.cal_tag for r in marts.snapshot_calendar(spark, ["20240105", "20240101", "20240103"]).collect()}
     assert cal == {"20240102": "20240103", "20240103": "20240103", "20240104": "20240105", "20240105": "20240105"}
