@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.session import run_dir
+
 # Role codes by priority, best first; any other code ranks after them.
 ROLE_PRIORITY = ["superadmin", "admin", "user", "guest"]
 GUEST_CODE, GUEST_NAME = "guest", "访客"
@@ -101,46 +103,85 @@ def default_role_backfill(users: DataFrame, user_role: DataFrame, roles: DataFra
             .join(by_code, "code").select("user_id", "role_id"))
 
 
+def append_default_roles(users: DataFrame, roles: DataFrame, table: str) -> DataFrame:
+    """Appends the missing default links to the ``user_role`` table at the path ``table`` and returns all its links.
+
+    A user who has a link gets none, so a second call appends nothing.
+    """
+    spark = users.sparkSession
+    links = spark.read.parquet(table)
+    missing = default_role_backfill(users, links, roles)
+    if not missing.isEmpty():
+        missing.select(*[F.col(f.name).cast(f.dataType) if f.name in missing.columns else
+                         F.lit(None).cast(f.dataType).alias(f.name) for f in links.schema.fields]
+                       ).write.mode("append").parquet(table)
+    return spark.read.schema(links.schema).parquet(table)
+
+
+def access_review(users: DataFrame, links: DataFrame, roles: DataFrame, menus: DataFrame) -> DataFrame:
+    """Each undeleted account with its main role and how many roles, permissions and visible menus it has."""
+    def per_user(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("user_id").agg(F.count(F.lit(1)).alias(name))
+
+    known = _links(links).join(roles.select(F.col("id").alias("role_id")), "role_id", "left_semi")
+    counts = {"roles": known, "permissions": effective_permissions(users, links, roles),
+              "menus": hierarchy_visible(users, links, roles, menus)}
+    out = users.where(~F.col("is_deleted")).select(F.col("id").alias("user_id"), "username")
+    out = out.join(primary_role(links, roles).select("user_id", "role_code"), "user_id", "left")
+    for name, rows in counts.items():
+        out = out.join(per_user(rows, name), "user_id", "left")
+    return out.select("user_id", "username", "role_code", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
 # ------------------------------------------------------------ hierarchies
 
-def _recursive(spark, sql: str, views: dict[str, DataFrame]) -> DataFrame:
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+def menu_ancestry(menus: DataFrame) -> DataFrame:
+    """``menu_id``, ``ancestor_id`` and ``steps`` for every menu with itself and each menu above it.
+
+    Every round doubles the number of steps that are known, so the deepest chain takes few rounds; each one is
+    written and read again. A missing parent ends the chain. In a loop each pair has its fewest steps.
+    """
+    spark, folder = menus.sparkSession, run_dir(menus.sparkSession)
+    edges = menus.select("id", "parent_id")
+    parents = edges.join(edges.select(F.col("id").alias("parent_id")), "parent_id", "left_semi").where("id <> parent_id")
+    pairs = edges.select(F.col("id").alias("menu_id"), F.col("id").alias("ancestor_id"), F.lit(0).alias("steps")) \
+        .unionByName(parents.select(F.col("id").alias("menu_id"), F.col("parent_id").alias("ancestor_id"),
+                                    F.lit(1).alias("steps")))
+    reach = 1
+    while True:
+        path = f"{folder}/steps-{reach}"
+        pairs.write.parquet(path)
+        pairs = spark.read.schema(pairs.schema).parquet(path)
+        last = pairs.where(F.col("steps") == reach)
+        if last.isEmpty():
+            return pairs
+        above = pairs.where("steps > 0").select(F.col("menu_id").alias("_via"), F.col("ancestor_id").alias("_above"),
+                                                F.col("steps").alias("_more"))
+        further = last.join(above, last["ancestor_id"] == above["_via"]).select(
+            "menu_id", F.col("_above").alias("ancestor_id"), (F.col("steps") + F.col("_more")).alias("steps"))
+        pairs = pairs.unionByName(further).groupBy("menu_id", "ancestor_id").agg(F.min("steps").alias("steps"))
+        reach *= 2
 
 
 def hierarchy_descendants(menus: DataFrame) -> DataFrame:
     """Each root with every menu below it and the number of parent steps between them.
 
-    A recursive CTE walks down one level per iteration; only edges move.
     Menus whose chain reaches a missing parent are under no root.
     """
-    spark = menus.sparkSession
-    view = f"_menu_edges_{abs(hash(id(menus)))}"
-    sql = f"""
-        WITH RECURSIVE walk(root_id, menu_id, depth) AS (
-            SELECT id, id, 0 FROM {view} WHERE parent_id IS NULL
-            UNION ALL
-            SELECT w.root_id, m.id, w.depth + 1 FROM walk w JOIN {view} m ON m.parent_id = w.menu_id
-        )
-        SELECT root_id, menu_id, CAST(depth AS INT) AS depth FROM walk
-    """
-    return _recursive(spark, sql, {view: menus.select("id", "parent_id")})
+    roots = menus.where("parent_id is null").select(F.col("id").alias("ancestor_id"))
+    return menu_ancestry(menus).join(roots, "ancestor_id", "left_semi").select(
+        F.col("ancestor_id").alias("root_id"), "menu_id", F.col("steps").alias("depth"))
+
+
+def refused_moves(menus: DataFrame) -> DataFrame:
+    """Each menu with the parents it can't be moved under: itself and every menu below it, and how far below."""
+    return menu_ancestry(menus).select(F.col("ancestor_id").alias("menu_id"), F.col("menu_id").alias("new_parent_id"),
+                                       "steps")
 
 
 def active_ancestry(menus: DataFrame) -> DataFrame:
     """(menu_id, visible_id) for every active menu and its active ancestors up to the first inactive one."""
-    spark = menus.sparkSession
-    view = f"_menu_active_{abs(hash(id(menus)))}"
-    sql = f"""
-        WITH RECURSIVE up(menu_id, visible_id, parent_id) AS (
-            SELECT id, id, parent_id FROM {view} WHERE is_active
-            UNION ALL
-            SELECT u.menu_id, p.id, p.parent_id FROM up u JOIN {view} p ON p.id = u.parent_id AND p.is_active
-        )
-        SELECT menu_id, visible_id FROM up
-    """
-    return _recursive(spark, sql, {view: menus.select("id", "parent_id", "is_active")})
+    return menu_ancestry(menus.where("is_active")).select("menu_id", F.col("ancestor_id").alias("visible_id"))
 
 
 def hierarchy_visible(users: DataFrame, user_role: DataFrame, roles: DataFrame, menus: DataFrame) -> DataFrame:

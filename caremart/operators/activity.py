@@ -148,19 +148,31 @@ def user_counts(users: DataFrame, as_of=None) -> DataFrame:
         F.count_if(recent).alias("recent_users"))
 
 
-def resource_usage(metrics: DataFrame, users: DataFrame, as_of=None) -> DataFrame:
-    """Last-24-hour cluster samples: clusters, samples, mean CPU, memory and disk (NULL as 0), and users."""
+def resource_usage(metrics: DataFrame, databases: DataFrame, users: DataFrame, as_of=None) -> DataFrame:
+    """Cluster and database samples of the last 24 hours with mean CPU, memory and disk, and the user counts.
+
+    NULL measures count as 0. Memory comes from the clusters, or from the databases if no cluster reports any.
+    """
     t = as_of_lit(as_of)
-    rows = metrics.where((F.col("timestamp") > t - interval(24, "HOURS")) & (F.col("timestamp") <= t))
+    recent = (F.col("created_at") >= t - interval(24, "HOURS")) & (F.col("created_at") <= t)
 
     def mean0(c: str) -> F.Column:
-        return F.coalesce(F.round(F.avg(F.coalesce(F.col(c), F.lit(0.0))), 1), F.lit(0.0)).alias(f"avg_{c}")
+        return F.coalesce(F.avg(F.coalesce(F.col(c), F.lit(0.0))), F.lit(0.0))
+
+    def rounded(c: F.Column) -> F.Column:
+        return F.round(c, 1)
 
-    agg = rows.agg(
-        F.count_distinct("cluster_id").alias("clusters"), F.count(F.lit(1)).alias("samples"),
-        mean0("cpu_usage").alias("avg_cpu"), mean0("memory_percent").alias("avg_memory"),
-        mean0("hdfs_percent").alias("avg_disk"))
-    return agg.crossJoin(user_counts(users, as_of))
+    clusters = metrics.where(recent).agg(
+        F.count_distinct("cluster_id").alias("clusters"), F.count(F.lit(1)).alias("_cluster_samples"),
+        mean0("cpu_usage").alias("_cpu"), mean0("memory_percent").alias("_memory"), mean0("hdfs_percent").alias("_disk"))
+    sources = databases.where(recent).agg(
+        F.count_distinct("datasource_id").alias("databases"), F.count(F.lit(1)).alias("_database_samples"),
+        mean0("memory_percent").alias("_database_memory"))
+    memory = F.when(F.col("_memory") > 0, F.col("_memory")).otherwise(F.col("_database_memory"))
+    return clusters.crossJoin(sources).select(
+        "clusters", "databases", (F.col("_cluster_samples") + F.col("_database_samples")).alias("samples"),
+        rounded(F.col("_cpu")).alias("avg_cpu"), rounded(memory).alias("avg_memory"),
+        rounded(F.col("_disk")).alias("avg_disk")).crossJoin(user_counts(users, as_of))
 
 
 def usage_statistics(usage: DataFrame, as_of=None, datasource_id=None, days: int = 7) -> DataFrame:
@@ -201,15 +213,6 @@ def daily_executions(executions: DataFrame, as_of=None, days: int = 7) -> DataFr
             .orderBy("run_date"))
 
 
-def tasks_from_executions(executions: DataFrame) -> DataFrame:
-    """Each collection task's current state: status and duration (seconds) of its newest run."""
-    newest = executions.groupBy("task_id").agg(
-        F.max_by(F.struct("status", "start_time", "end_time", "id"), F.struct("created_at", "id")).alias("r"))
-    secs = (epoch_micros("r.end_time") - epoch_micros("r.start_time")) / F.lit(1_000_000)
-    return newest.select(F.col("task_id").alias("id"), F.col("r.status").alias("status"),
-                         F.floor(secs).cast("int").alias("duration"))
-
-
 def task_statistics(tasks: DataFrame) -> DataFrame:
     """Total, running, completed, failed; success percent of all tasks; mean positive duration (2 places)."""
     agg = tasks.agg(
@@ -225,43 +228,49 @@ def task_statistics(tasks: DataFrame) -> DataFrame:
         F.coalesce(F.round("_d", 2), F.lit(0.0)).alias("avg_duration"))
 
 
-def task_status(executions: DataFrame, tasks: DataFrame | None = None, sources: DataFrame | None = None) -> DataFrame:
-    """Each task with its source (when known) and newest execution, if any."""
+def task_status(tasks: DataFrame, sources: DataFrame, executions: DataFrame) -> DataFrame:
+    """Every task with its source and newest execution; NULLs where it has none."""
+    copied = ["start_time", "end_time", "total_records", "success_records", "failed_records", "error_message"]
     newest = executions.groupBy("task_id").agg(
-        F.max_by(F.struct("id", "status", "start_time", "end_time", "total_records", "success_records",
-                          "failed_records", "created_at"), F.struct("created_at", "id")).alias("e"),
-        F.count(F.lit(1)).alias("executions"))
-    flat = newest.select(
-        "task_id", F.col("e.id").alias("execution_id"), F.col("e.status").alias("execution_status"),
-        F.col("e.start_time").alias("start_time"), F.col("e.end_time").alias("end_time"),
-        F.col("e.total_records").alias("total_records"), F.col("e.success_records").alias("success_records"),
-        F.col("e.failed_records").alias("failed_records"), F.col("e.created_at").alias("executed_at"),
-        "executions")
-    if tasks is None:
-        return flat
-    out = tasks.withColumnRenamed("id", "task_id").join(flat, "task_id", "left")
-    if sources is not None:
-        out = out.join(sources.select(F.col("id").alias("source_id"), F.col("name").alias("source_name"),
-                                      F.col("type").alias("source_type")), "source_id", "left")
-    return out
+        F.max_by(F.struct("id", "status", *copied), F.struct("created_at", "id")).alias("e"))
+    named = sources.select(F.col("id").alias("source_id"), F.col("name").alias("source_name"),
+                           F.col("type").alias("source_type"))
+    known = tasks.select(F.col("id").alias("task_id"), F.col("name").alias("task_name"),
+                         F.col("status").alias("task_status"), "source_id")
+    return known.join(named, "source_id", "left").join(newest, "task_id", "left").select(
+        "task_id", "task_name", "task_status", "source_id", "source_name", "source_type",
+        F.col("e.id").alias("execution_id"), F.col("e.status").alias("execution_status"),
+        *[F.col(f"e.{c}").alias(c) for c in copied])
 
 
 def source_statistics(sources: DataFrame) -> DataFrame:
     """Active sources: total, online, offline, default, mean latency ignoring NULL and 0, and per health."""
-    active = sources.where(F.col("is_active"))
-    health = F.coalesce(F.col("health_status"), F.lit("unknown"))
-    agg = active.agg(
+    measured = F.when(F.col("latency") != 0, F.col("latency"))
+    return sources.where("is_active").agg(
         F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("is_connected")).alias("online"),
-        F.count_if(~F.coalesce(F.col("is_connected"), F.lit(False))).alias("offline"),
-        F.count_if(F.col("is_default")).alias("default_sources"),
-        F.coalesce(F.round(F.avg(F.when(F.col("latency") != 0, F.col("latency"))), 2), F.lit(0.0))
-        .alias("avg_latency"),
-        F.count_if(health == "healthy").alias("healthy"),
-        F.count_if(health == "degraded").alias("degraded"),
-        F.count_if(health == "unhealthy").alias("unhealthy"),
-        F.count_if(health == "unknown").alias("unknown_health"))
-    return agg
+        F.count_if("is_connected").alias("online"),
+        F.count_if(~F.coalesce("is_connected", F.lit(False))).alias("offline"),
+        F.count_if("is_default").alias("default_count"),
+        F.avg(measured).alias("avg_latency"),
+        *[F.count_if(F.col("health") == health).alias(health) for health in ("healthy", "unhealthy", "inactive")])
+
+
+def source_scorecard(sources: DataFrame, usage: DataFrame, samples: DataFrame, as_of=None, days: int = 7) -> DataFrame:
+    """Every active source with its recent operations, its last use ever, and its newest memory reading."""
+    t = as_of_lit(as_of)
+    recent = F.col("created_at") >= t - interval(days, "DAYS")
+    used = _until(usage, as_of).groupBy("datasource_id").agg(
+        F.count_if(recent).alias("operations"),
+        F.avg(F.when(recent, F.col("success").cast("double"))).alias("success_rate"),
+        F.avg(F.when(recent, F.coalesce("duration", F.lit(0)))).alias("avg_duration"),
+        F.max("created_at").alias("last_used"))
+    newest = _until(samples, as_of, "timestamp").groupBy("datasource_id").agg(
+        F.max_by("memory_percent", F.struct("timestamp", "id")).alias("memory_percent"))
+    active = sources.where("is_active").select(F.col("id").alias("datasource_id"), "name", "type")
+    return active.join(used, "datasource_id", "left").join(newest, "datasource_id", "left").select(
+        "datasource_id", "name", "type", F.coalesce("operations", F.lit(0)).alias("operations"),
+        F.coalesce("success_rate", F.lit(0.0)).alias("success_rate"),
+        F.coalesce("avg_duration", F.lit(0.0)).alias("avg_duration"), "last_used", "memory_percent")
 
 
 # ------------------------------------------------------------ listings
@@ -324,7 +333,7 @@ def search_sources(sources: DataFrame, type_: str | None = None, keyword: str |
     """Active sources by type and keyword (name, host, database); default first, then latest update."""
     rows = sources.where(F.col("is_active"))
     if type_:
-        rows = rows.where(F.col("type") == F.lit(type_))
+        rows = rows.where(F.lower("type") == type_.lower())
     if keyword:
         k = keyword.lower()
         rows = rows.where(F.lower("name").contains(k) | F.lower("host").contains(k) | F.lower("database").contains(k))
@@ -341,10 +350,6 @@ def search_sources(sources: DataFrame, type_: str | None = None, keyword: str |
 
 # ------------------------------------------------------------ metrics and sessions
 
-METRIC_COLUMNS = ["id", "cluster_id", "timestamp", "memory_used", "memory_total", "memory_percent", "cpu_usage",
-                  "hdfs_used", "hdfs_total", "hdfs_percent", "created_at"]
-
-
 def latest_metric(metrics: DataFrame, key: str = "cluster_id") -> DataFrame:
     """Newest sample per key (greatest timestamp, then greatest id), as one partial-then-final aggregate."""
     cols = [c for c in metrics.columns if c != key]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import (
-    ALL_METHODS, UNCATEGORISED, UNKNOWN_DISEASE, blank_to, not_blank, page, period_label, wavg,
+    ALL_METHODS, UNCATEGORISED, UNKNOWN_DISEASE, blank_to, not_blank, page, period_label, rank_within, valid_date, wavg,
 )
 
 # Long overview names map to wide columns by the first substring they contain:
@@ -73,7 +73,7 @@ def department_service(mart: DataFrame, dt: str | None = None, department: str |
                        limit: int = 20, swap: bool = False) -> DataFrame:
     rows = clean_dimension(swap_measures(at_dt(mart, dt), swap), "department")
     if department is not None:
-        rows = rows.where(F.col("department") == F.lit(department))
+        rows = rows.where(F.col("department") == F.lit(department.strip()))
     w = "consultation_count"
     out = rows.groupBy("department").agg(
         F.coalesce(F.sum("doctor_count"), F.lit(0)).cast("long").alias("doctor_count"),
@@ -156,16 +156,22 @@ def _trend_measures(w: str = "consultation_count") -> list:
 
 
 def consultation_trend(mart: DataFrame, start: str | None = None, end: str | None = None,
-                       period: str = "day", limit: int = 180) -> DataFrame:
-    """Volume and weighted means per day, Monday week, month or quarter over all partitions."""
+                       period: str = "day", limit: int | None = 180) -> DataFrame:
+    """Volume and weighted means per day, Monday week, month or quarter over all partitions.
+
+    ``start`` and ``end`` are inclusive and cut days before periods are formed; text after their date is ignored, and
+    a bound that doesn't begin with a ``yyyy-MM-dd`` date gives no rows. ``limit`` keeps the latest periods.
+    """
     label = period_label("consultation_date", period)
     rows = mart.where(F.col("consultation_count") > 0).where(F.col("consultation_date").isNotNull())
     if start is not None:
-        rows = rows.where(F.col("consultation_date") >= F.lit(start).cast("date"))
+        rows = rows.where(F.col("consultation_date") >= valid_date(F.lit(start)))
     if end is not None:
-        rows = rows.where(F.col("consultation_date") <= F.lit(end).cast("date"))
+        rows = rows.where(F.col("consultation_date") <= valid_date(F.lit(end)))
     out = rows.groupBy(label.alias("period")).agg(*_trend_measures())
-    return out.orderBy(F.col("period").desc()).limit(limit).orderBy("period")
+    if limit is not None:
+        out = out.orderBy(F.col("period").desc()).limit(limit)
+    return out.orderBy("period")
 
 
 def daily_trend_chart(mart: DataFrame, limit: int = 20) -> DataFrame:
@@ -269,6 +275,32 @@ def city_detail(mart: DataFrame, city) -> DataFrame:
     return mart.where(F.col("city") == value).orderBy(F.col("dt").desc()).limit(1)
 
 
+# page -> (mart, name column, value column, columns that identify a row of the mart)
+RANKING_PAGES = {
+    "hospital": ("ads_hospital_ranking", "hospital_name", "consultation_count", ["hospital_id"]),
+    "doctor": ("ads_doctor_ranking", "doctor_name", "consultation_count", ["doctor_id"]),
+    "doctor_star": ("ads_doctor_ranking", "doctor_name", "recommendation_star", ["doctor_id"]),
+    "disease": ("ads_disease_analysis", "disease_name", "consultation_count", ["disease_name", "disease_category"]),
+    "level": ("ads_hospital_level_analysis", "hospital_level", "hospital_count", ["hospital_level"]),
+    "title": ("ads_doctor_title_analysis", "doctor_title", "doctor_count", ["doctor_title"]),
+    "price": ("ads_price_range_analysis", "price_range", "doctor_count", ["price_range"]),
+    "satisfaction": ("ads_satisfaction_analysis", "satisfaction_level", "doctor_count", ["satisfaction_level"]),
+    "city": ("ads_city_medical_comparison", "city", "doctor_count", ["city"]),
+}
+
+
+def snapshot_rankings(marts: dict[str, DataFrame], dt: str) -> DataFrame:
+    """Every ranking and analysis page in full for the snapshot ``dt``, numbered by falling value."""
+    rows = None
+    for page_name, (table, name, value, keys) in RANKING_PAGES.items():
+        part = marts[table].where(F.col("dt") == dt).select(
+            F.lit(page_name).alias("page"), F.col(name).alias("name"), F.col(value).cast("double").alias("value"), "dt",
+            F.col(keys[0]).alias("_first"), F.col(keys[-1]).alias("_second"))
+        rows = part if rows is None else rows.unionByName(part)
+    ties = [F.col("_first").asc_nulls_first(), F.col("_second").asc_nulls_first()]
+    return rank_within(rows, ["page"], "value", ties, "position").select("page", "position", "name", "value", "dt")
+
+
 # ------------------------------------------------------------ charts
 
 # chart -> (mart, name column, value column, top n or None for all rows)
@@ -318,6 +350,29 @@ def all_chart_series(marts: dict[str, DataFrame], dt: str | None = None) -> Data
     return out
 
 
+DASHBOARD_CHARTS = ("department", "hospital", "region", "disease", "level", "doctor_title", "trend")
+
+
+def dashboard_chart(marts: dict[str, DataFrame], chart: str) -> DataFrame:
+    """One chart over all snapshots, each row of its mart an entry with its own ``dt``; no rows for an unknown name."""
+    if chart == "trend":
+        order = [F.col("_day").desc_nulls_last()]
+        rows = recent_volume(marts["ads_consultation_trend"]).select(
+            F.date_format("consultation_date", "yyyy-MM-dd").alias("name"), "value",
+            F.lit(None).cast("string").alias("dt"), F.col("consultation_date").alias("_day"))
+    elif chart in DASHBOARD_CHARTS:
+        table, name, value, top = CHART_SPECS[chart]
+        order = [F.col("value").desc_nulls_last(), F.col("name").asc_nulls_first(), F.col("dt").desc()]
+        rows = marts[table].select(F.col(name).alias("name"), F.col(value).cast("long").alias("value"), "dt")
+        rows = rows.orderBy(*order).limit(top) if top is not None else rows
+    else:
+        spark = next(iter(marts.values())).sparkSession
+        return spark.createDataFrame([], "chart string, position int, name string, value bigint, dt string")
+    # Either cut above, or one row per level or title and snapshot.
+    return rows.select(F.lit(chart).alias("chart"), F.row_number().over(Window.orderBy(*order)).alias("position"),
+                       "name", "value", "dt")
+
+
 # chart -> (mart, order column or None for unordered)
 TABLE_SPECS = {
     "doctor_ranking": ("ads_doctor_ranking", "recommendation_star"),

@@ -1,11 +1,5 @@
-WITH tasks AS (
-    SELECT status,
-           CAST(floor((epoch_us(end_time) - epoch_us(start_time)) / 1000000.0) AS INTEGER) AS duration
-    FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY task_id ORDER BY created_at DESC, id DESC) AS r
-          FROM collection_executions) WHERE r = 1
-)
 SELECT CAST(COUNT(*) AS BIGINT) AS total, CAST(count_if(status = 'running') AS BIGINT) AS running,
        CAST(count_if(status = 'completed') AS BIGINT) AS completed, CAST(count_if(status = 'failed') AS BIGINT) AS failed,
        COALESCE(((20000 * count_if(status = 'completed') + COUNT(*)) // (2 * COUNT(*))) / 100.0, 0.0) AS success_rate,
        COALESCE(round(AVG(CASE WHEN duration > 0 THEN duration END), 2), 0.0) AS avg_duration
-FROM tasks
+FROM collection_tasks

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremart.functions.exprs import DEFAULT_AS_OF
 from caremart.operators import access
+from caremart.session import run_dir
 from caremart.sources.warehouse import table_scan
 
 # The permission codes checked by the sync and export screens.
@@ -51,3 +52,16 @@ def hierarchy_visible(spark, root):
 
 def hierarchy_children(spark, root):
     return access.hierarchy_children(_t(spark, root, "menus"))
+
+
+def menu_move_check(spark, root):
+    return access.refused_moves(_t(spark, root, "menus"))
+
+
+def access_review(spark: SparkSession, root: str) -> DataFrame:
+    """Completes a copy of the role links with the missing default roles, then reviews every account over it."""
+    users, roles = _t(spark, root, "users"), _t(spark, root, "roles")
+    table = f"{run_dir(spark)}/user_role"
+    _t(spark, root, "user_role").write.parquet(table)
+    links = access.append_default_roles(users, roles, table)
+    return access.access_review(users, links, roles, _t(spark, root, "menus"))

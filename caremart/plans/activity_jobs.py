@@ -6,11 +6,14 @@ reproducible; the operators themselves take it as a parameter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import DEFAULT_AS_OF
 from caremart.operators import activity, reports
+from caremart.operators.marts import MART_SCHEMAS
 from caremart.plans.mart_jobs import mart_frames
 from caremart.sources.warehouse import BASE_TABLES, LOG_TABLES, row_count_audit, table_scan
 
@@ -25,6 +28,10 @@ def user_activity(spark, root):
     return activity.user_activity(_t(spark, root, "audit_logs"), AS_OF)
 
 
+def user_activity_month(spark, root):
+    return activity.user_activity(_t(spark, root, "audit_logs"), AS_OF, period="month")
+
+
 def user_activity_by_period(spark, root):
     return activity.user_activity_by_period(_t(spark, root, "audit_logs"), AS_OF)
 
@@ -58,7 +65,8 @@ def user_counts(spark, root):
 
 
 def resource_usage(spark, root):
-    return activity.resource_usage(_t(spark, root, "cluster_metrics"), _t(spark, root, "users"), AS_OF)
+    return activity.resource_usage(_t(spark, root, "cluster_metrics"), _t(spark, root, "database_metrics"),
+                                   _t(spark, root, "users"), AS_OF)
 
 
 def usage_statistics(spark, root):
@@ -70,12 +78,26 @@ def daily_executions(spark, root):
 
 
 def task_statistics(spark, root):
-    """Statistics over each task's current state, taken from its newest run."""
-    return activity.task_statistics(activity.tasks_from_executions(_t(spark, root, "collection_executions")))
+    return activity.task_statistics(_t(spark, root, "collection_tasks"))
 
 
 def task_status(spark, root):
-    return activity.task_status(_t(spark, root, "collection_executions"))
+    return activity.task_status(_t(spark, root, "collection_tasks"), _t(spark, root, "collection_sources"),
+                                _t(spark, root, "collection_executions"))
+
+
+def source_statistics(spark, root):
+    return activity.source_statistics(_t(spark, root, "datasources"))
+
+
+def source_scorecard(spark, root):
+    return activity.source_scorecard(_t(spark, root, "datasources"), _t(spark, root, "datasource_usage"),
+                                     _t(spark, root, "database_metrics"), AS_OF)
+
+
+def search_sources(spark, root):
+    """The relational sources of the registry, the default one first."""
+    return activity.search_sources(_t(spark, root, "datasources"), type_="mysql")
 
 
 def system_logs(spark, root):
@@ -157,3 +179,35 @@ def home_summary(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.crossJoin(p)
     return out
+
+
+def home_page(spark: SparkSession, root: str) -> DataFrame:
+    """The admin home page as one row of counts, two trends and two top-10 lists."""
+    audit, users = _t(spark, root, "audit_logs"), _t(spark, root, "users")
+    built = mart_frames(spark, root, list(MART_SCHEMAS))
+    total = reduce(DataFrame.unionByName, [mart.agg(F.count(F.lit(1)).alias("n")) for mart in built.values()])
+
+    def entries(rows: DataFrame, name: str, key: str, value: str, label: str, order: Column) -> DataFrame:
+        # Every list is cut to at most 30 rows before it gets here.
+        pair = F.struct(F.col(key).alias(label), F.col(value).cast("long").alias("value"))
+        listed = rows.select(F.row_number().over(Window.orderBy(order, key)).alias("_at"), pair.alias("_entry"))
+        return listed.agg(F.transform(F.array_sort(F.collect_list(F.struct("_at", "_entry"))),
+                                      lambda e: e["_entry"]).alias(name))
+
+    diseases = built["ads_disease_analysis"].orderBy(
+        F.col("consultation_count").desc_nulls_last(), F.col("disease_name").asc_nulls_first()).limit(10)
+    parts = [
+        activity.user_counts(users, AS_OF), activity.active_today(audit, users, AS_OF),
+        activity.online_users(_t(spark, root, "device_sessions"), audit, AS_OF), activity.system_alerts(audit, AS_OF),
+        reports.overview_indicators(built["ads_overview"]).select(
+            "hospitals", "doctors", "consultations", "diseases", "cities", "departments"),
+        total.agg(F.sum("n").alias("total_records")),
+        entries(activity.login_trend(audit, AS_OF), "login_trend", "login_date", "users", "date", F.col("login_date")),
+        entries(reports.recent_volume(built["ads_consultation_trend"]), "recent_trend", "consultation_date", "value",
+                "date", F.col("consultation_date").desc()),
+        entries(reports.department_distribution(built["ads_department_service_analysis"]), "department_dist", "name",
+                "value", "name", F.col("value").desc()),
+        entries(diseases, "disease_dist", "disease_name", "consultation_count", "name",
+                F.col("consultation_count").desc()),
+    ]
+    return reduce(DataFrame.crossJoin, parts)  # one row each

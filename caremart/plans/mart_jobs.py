@@ -7,6 +7,8 @@ marts they need for every snapshot and return a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ def warehouse_dir(spark: SparkSession, root: str) -> str:
     return job_dir(spark, root, "warehouse")
 
 
-def mart_frames(spark: SparkSession, root: str, tables: list[str]) -> dict[str, DataFrame]:
-    """The marts for every snapshot: stored ones when a full run covers these inputs, else built here.
+def mart_frames(spark: SparkSession, root: str, tables: list[str], dt: str | None = None) -> dict[str, DataFrame]:
+    """The marts for every snapshot, or for ``dt`` alone: stored ones when a full run covers these inputs, else built here.
 
     A dashboard reads the marts the warehouse run wrote (a partition-pruned
     Parquet scan); only when no complete run over the same input files is
@@ -32,9 +34,11 @@ def mart_frames(spark: SparkSession, root: str, tables: list[str]) -> dict[str,
     warehouse = warehouse_dir(spark, root)
     stored = etl.stored_snapshots(spark, warehouse, base)
     if stored is not None:
-        return {t: etl.read_mart(spark, warehouse, t).where(F.col("dt").isin(stored)) for t in tables}
-    summaries = marts.build_summaries(base, marts.snapshot_dates(base.doctors))
-    return {t: marts.build_mart(base, t, as_of=DEFAULT_AS_OF, summaries=summaries) for t in tables}
+        wanted = [d for d in stored if dt in (None, d)]
+        return {t: etl.read_mart(spark, warehouse, t).where(F.col("dt").isin(wanted)) for t in tables}
+    dts = marts.snapshot_dates(base.doctors, dt)
+    summaries = marts.build_summaries(base, dts)
+    return {t: marts.build_mart(base, t, dts, as_of=DEFAULT_AS_OF, summaries=summaries) for t in tables}
 
 
 def _mart(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -195,3 +199,27 @@ def chart_series(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_table(spark: SparkSession, root: str) -> DataFrame:
     return reports.chart_table(_marts(spark, root, ["ads_doctor_ranking"]), "doctor_ranking")
+
+
+def consultation_trend_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks of the spring term, its first and last week cut to the days in range."""
+    return reports.consultation_trend(_mart(spark, root, "ads_consultation_trend"), "2024-02-07", "2024-05-22", "week",
+                                      limit=None)
+
+
+def department_service_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return reports.department_service(_mart(spark, root, "ads_department_service_analysis"), department="心血管内科")
+
+
+def chart_series_by_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The series of all seven dashboard charts."""
+    tables = sorted({reports.CHART_SPECS[c][0] for c in reports.DASHBOARD_CHARTS if c != "trend"})
+    built = mart_frames(spark, root, [*tables, "ads_consultation_trend"])
+    return reduce(DataFrame.unionByName, [reports.dashboard_chart(built, c) for c in reports.DASHBOARD_CHARTS])
+
+
+def snapshot_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """All ranking pages of the oldest snapshot."""
+    oldest = load_base(spark, root).doctors.agg(F.min("dt")).first()[0]
+    tables = sorted({table for table, *_ in reports.RANKING_PAGES.values()})
+    return reports.snapshot_rankings(mart_frames(spark, root, tables, oldest), oldest)

@@ -9,6 +9,8 @@ setting an embedded Derby database in the job folder stands in for it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -116,9 +118,20 @@ def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.row_count_audit({n: table_scan(spark, root, n) for n in names}, "%")
 
 
+def _registered(spark: SparkSession, root: str) -> str:
+    """A new catalog database that holds every table under ``root``."""
+    names = (*warehouse.BASE_TABLES, *warehouse.LOG_TABLES, *warehouse.REGISTRY_TABLES)
+    database = f"warehouse_{uuid.uuid4().hex[:12]}"
+    warehouse.register_tables(spark, {n: table_path(root, n) for n in names}, database, run_dir(spark))
+    return database
+
+
 def catalog_inventory(spark: SparkSession, root: str) -> DataFrame:
-    names = (*warehouse.BASE_TABLES, *warehouse.LOG_TABLES)
-    return warehouse.frame_inventory(spark, {n: table_scan(spark, root, n) for n in names})
+    return warehouse.catalog_inventory(spark, _registered(spark, root))
+
+
+def catalog_profile(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.catalog_profile(spark, _registered(spark, root))
 
 
 def sql_query(spark: SparkSession, root: str) -> DataFrame:

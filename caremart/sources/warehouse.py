@@ -20,6 +20,10 @@ LOG_TABLES = (
 )
 
 
+#: The registry and history of data sources and collection tasks.
+REGISTRY_TABLES = ("datasources", "database_metrics", "collection_sources", "collection_tasks")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -127,41 +131,46 @@ def sql_query(spark: SparkSession, sql: str, views: dict[str, DataFrame] | None
     return out.limit(limit) if limit and limit > 0 else out
 
 
+def register_tables(spark: SparkSession, paths: dict[str, str], database: str, folder: str) -> None:
+    """Registers Parquet tables, by name and path, in a new catalog ``database`` that lives in ``folder``."""
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{folder}'")
+    for name, path in paths.items():
+        spark.catalog.createTable(f"`{database}`.`{name}`", path=path, source="parquet")
+
+
 def catalog_inventory(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Databases, tables and columns (name, type, nullable) of the session catalog.
+    """Databases, tables and columns with type and nullability, as the session's catalog states them.
 
-    Partition columns are listed once, flagged. This is a catalog listing, so
-    it is gathered on the driver and returned as a small DataFrame.
+    Columns are numbered from 1. This is a catalog listing, so it is gathered on the driver.
     """
     rows = []
-    dbs = [database] if database else [d.name for d in spark.catalog.listDatabases()]
-    for db in dbs:
-        for t in spark.catalog.listTables(dbName=db):
-            qualified = t.name if t.isTemporary else f"{db}.{t.name}"
-            try:
-                cols = spark.catalog.listColumns(qualified) if not t.isTemporary else spark.catalog.listColumns(t.name)
-            except Exception:
-                cols = []
-            if t.isTemporary:
-                fields = {f.name: f for f in spark.table(t.name).schema.fields}
-            else:
-                fields = {f.name: f for f in spark.table(qualified).schema.fields}
-            for pos, c in enumerate(cols):
-                f = fields.get(c.name)
-                rows.append((None if t.isTemporary else db, t.name, t.tableType, pos, c.name, c.dataType,
-                             bool(f.nullable) if f is not None else True, bool(c.isPartition)))
-    schema = ("database string, table_name string, table_type string, position int, column_name string, "
-              "data_type string, nullable boolean, is_partition boolean")
-    return spark.createDataFrame(rows, schema)
-
-
-def frame_inventory(spark: SparkSession, tables: dict[str, DataFrame], database: str = "warehouse") -> DataFrame:
-    """The same listing for a folder of tables given as DataFrames (no catalog needed)."""
-    rows = []
-    for name in sorted(tables):
-        for pos, f in enumerate(tables[name].schema.fields):
-            rows.append((database, name, "EXTERNAL", pos, f.name, f.dataType.simpleString(), bool(f.nullable),
-                         f.name == "dt"))
-    schema = ("database string, table_name string, table_type string, position int, column_name string, "
-              "data_type string, nullable boolean, is_partition boolean")
-    return spark.createDataFrame(rows, schema)
+    for db in [database] if database else [d.name for d in spark.catalog.listDatabases()]:
+        for table in spark.catalog.listTables(db):
+            if table.isTemporary:
+                continue
+            for position, c in enumerate(spark.catalog.listColumns(f"`{db}`.`{table.name}`"), 1):
+                rows.append((db, table.name, position, c.name, c.dataType, c.nullable, c.isPartition))
+    return spark.createDataFrame(rows, "database_name string, table_name string, position int, column_name string, "
+                                       "data_type string, nullable boolean, is_partition boolean")
+
+
+def catalog_profile(spark: SparkSession, database: str) -> DataFrame:
+    """Every column of a catalog database with the rows of its table and how many of them lack it.
+
+    Each table is read once, in one aggregate over all of its columns.
+    """
+    counts = None
+    for table in spark.catalog.listTables(database):
+        if table.isTemporary:
+            continue
+        df = spark.table(f"`{database}`.`{table.name}`")
+        column = lambda c: F.col(f"`{c}`")
+        filled = F.array(*[F.struct(F.lit(c).alias("column_name"), F.count(column(c)).alias("filled")) for c in df.columns])
+        part = df.agg(F.count(F.lit(1)).alias("row_count"), filled.alias("columns")).select(
+            F.lit(table.name).alias("table_name"), "row_count", F.inline("columns"))
+        counts = part if counts is None else counts.unionByName(part)
+    listed = catalog_inventory(spark, database).drop("is_partition")
+    if counts is None:
+        return listed.select("*", F.lit(0).cast("long").alias("row_count"), F.lit(0).cast("long").alias("null_count"))
+    return listed.join(counts, ["table_name", "column_name"]).select(
+        *listed.columns, "row_count", (F.col("row_count") - F.col("filled")).alias("null_count"))

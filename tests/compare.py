@@ -9,7 +9,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("hospitals", "doctors", "consultations", "users", "user_role", "roles", "menus", "audit_logs",
-          "device_sessions", "datasource_usage", "cluster_metrics", "collection_executions")
+          "device_sessions", "datasource_usage", "cluster_metrics", "collection_executions", "datasources",
+          "database_metrics", "collection_sources", "collection_tasks")
 
 
 def duck(root: str, sql: str) -> list[tuple]:

@@ -9,6 +9,11 @@ from caremart.sources.warehouse import load_base
 from tests.compare import assert_same, duck
 
 CASES = {
+    "resource_usage": activity_jobs.resource_usage,
+    "source_statistics": activity_jobs.source_statistics,
+    "source_scorecard": activity_jobs.source_scorecard,
+    "user_activity_month": activity_jobs.user_activity_month,
+    "refused_moves": access_jobs.menu_move_check,
     "user_activity": activity_jobs.user_activity,
     "login_trend": activity_jobs.login_trend,
     "active_users_change": activity_jobs.active_users_change,
