@@ -84,12 +84,14 @@ def test_percent_change(spark):
 
 def test_cpu_mean_counts_null_as_zero(spark):
     metrics = spark.createDataFrame([(1, 1, at(10), 50.0), (2, 1, at(20), None)],
-                                    "id long, cluster_id long, timestamp timestamp_ntz, cpu_usage double") \
+                                    "id long, cluster_id long, created_at timestamp_ntz, cpu_usage double") \
         .withColumns({"memory_percent": F.lit(1.0), "hdfs_percent": F.lit(1.0)})
     users = spark.createDataFrame([], "id long, is_deleted boolean, is_active boolean, last_login timestamp_ntz, "
                                       "date_joined timestamp_ntz")
-    out = activity.resource_usage(metrics, users, as_of=at(60)).collect()[0]
-    assert out.avg_cpu == 25.0 and out.samples == 2
+    databases = spark.createDataFrame([(7, at(30), 40.0)],
+                                      "datasource_id long, created_at timestamp_ntz, memory_percent double")
+    out = activity.resource_usage(metrics, databases, users, as_of=at(60)).collect()[0]
+    assert out.avg_cpu == 25.0 and out.samples == 3  # two of the cluster, one of the database
 
 
 def test_daily_executions_zero_fill(spark):
