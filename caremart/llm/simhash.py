@@ -105,7 +105,8 @@ def near_links(points: DataFrame, radius: int) -> DataFrame:
             for k in range(batch.num_rows):
                 a, a_nodes, b, b_nodes = [v[o[k]:o[k + 1]] for v, o in arrays]
                 for at in range(0, len(a), ROWS):
-                    near = np.bitwise_count(a[at:at + ROWS, None] ^ b[None, :]) <= radius
+                    differing = a[at:at + ROWS, None] ^ b[None, :]
+                    near = np.bitwise_count(differing.view(np.uint64)) <= radius  # of signed numbers it counts |x|
                     if near.any():
                         rows, columns = _spanning_links(near)
                         found.append(np.stack([a_nodes[at + rows], b_nodes[columns]]))

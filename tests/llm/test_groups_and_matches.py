@@ -7,7 +7,7 @@ from caremart.llm import knn
 from caremart.llm.components import components
 from caremart.llm.languages import predict_languages, train_languages
 from caremart.llm.licenses import find_licenses
-from caremart.llm.simhash import fingerprint, near_copies
+from caremart.llm.simhash import fingerprint, near_copies, near_links
 
 DOCS = "doc_id bigint, text string, component_id string"  # the last column clashes with a result
 
@@ -37,6 +37,12 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_links_count_the_highest_bit(spark):
+    bits = [0, 0x8000000000000001, 0xE000000000000000]  # two and three bits from the first
+    points = spark.createDataFrame([(b - (b >> 63 << 64), node) for node, b in enumerate(bits)], "bits bigint, node bigint")
+    assert {frozenset(link) for link in near_links(points, 2).collect()} == {frozenset((0, 1))}
+
+
 @pytest.mark.parametrize("queries, vectors", [(4096, 32768), (7, 50)])
 def test_top_matches_equal_all_products(spark, monkeypatch, queries, vectors):
     monkeypatch.setattr(knn, "GROUP_QUERIES", queries)
