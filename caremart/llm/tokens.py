@@ -30,14 +30,14 @@ class PieceEncoder:
     A vocabulary never merges across the pieces of its split pattern, and a space behind a word starts a piece. A
     text's ids are thus those of its space-separated words in order, and a word's those of its pieces. The library's
     model encodes each distinct piece once; the rest is look-up, several times faster on long corpora. Normalizing
-    vocabularies see composed characters, as one may span two pieces. Strings of special tokens in a text are
-    ordinary text. ``None`` counts as empty.
+    vocabularies see composed characters, as one may span two pieces. The library itself encodes texts that hold the
+    string of an added token, which has its own id there. ``None`` counts as empty.
     """
 
     def __init__(self, path: str, pieces: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._lowers = self._tokenizer.normalizer is not None
         self._gap = "" if self._lowers else " "
         self._split = regex.compile(pieces).findall
@@ -53,11 +53,12 @@ class PieceEncoder:
     def _encode_piece(self, piece: str) -> bytes:
         word = piece.lower() if self._lowers else piece
         if self._lowers and (len(word) != len(piece) or "ς" in word):  # letters whose lower case depends on context
-            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        else:
-            spelled = word.encode().decode("latin-1").translate(self._letters)
-            ids = [token.id for token in self._tokenizer.model.tokenize(spelled)]
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+            return self._encode_whole(piece)
+        spelled = word.encode().decode("latin-1").translate(self._letters)
+        return b"".join([token.id.to_bytes(4, "little") for token in self._tokenizer.model.tokenize(spelled)])
+
+    def _encode_whole(self, text: str) -> bytes:
+        return b"".join([i.to_bytes(4, "little") for i in self._tokenizer.encode(text, add_special_tokens=False).ids])
 
     def _encode_pieces(self, text: str) -> bytes:
         known, found = self._pieces, []
@@ -69,6 +70,8 @@ class PieceEncoder:
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
+        if any(token in text for token in self._added):
+            return self._encode_whole(text)
         if len(self._words) > REMEMBERED_WORDS:
             self._words.clear()
             self._loose.clear()

@@ -12,7 +12,8 @@ from caremart.llm.tokens import LOWERED_PIECES, SPACED_PIECES, PieceEncoder
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 TEXTS = [None, "", "a  b", "x\n \nb", " a", "a ", "a\n ", "DON'T I'll we'Re", "é ́", "a\x1c b \x85 c", "ΑΣ İs ΑΣ b",
-         "<|endoftext|> a", "日本 語。", "One. Two three! Four?\n" * 400, "word " * 3000, "same text.", "same text."]
+         "<|endoftext|> a", "one <|endoftext|> two", "日本 語。",
+         "One. Two three! Four?\n" * 400, "word " * 3000, "same text.", "same text."]
 DOCS = [(i, text, "other") for i, text in enumerate(TEXTS)]
 SCHEMA = "doc_id bigint, text string, ids string"  # the last column clashes with one of the results
 
@@ -20,7 +21,6 @@ SCHEMA = "doc_id bigint, text string, ids string"  # the last column clashes wit
 @pytest.mark.parametrize("name, pieces", [("byte_bpe_50k.json", SPACED_PIECES), ("word_bpe_49k.json", LOWERED_PIECES)])
 def test_pieces_encode_as_whole_texts(name, pieces):
     encoder, library = PieceEncoder(f"{FOLDER}/{name}", pieces), Tokenizer.from_file(f"{FOLDER}/{name}")
-    library.encode_special_tokens = True
     for text in TEXTS:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
