@@ -16,8 +16,8 @@ UNKNOWN = "und"
 SLOTS, TRAINING_DOCUMENTS = 1 << 16, 20_000
 #: A document is read in segments of so many sequences, each taken to be in one language.
 SEGMENT = 96
-#: Rounds of expectation and maximisation, and the largest set of languages that a document is given.
-ROUNDS, LANGUAGES = 8, 3
+#: Rounds of expectation and maximisation.
+ROUNDS = 8
 #: Letter sequences overlap, so a segment's likelihood counts for a third.
 WEIGHT = 1 / 3
 #: Characters that are scored at once.
@@ -74,7 +74,7 @@ def _mixtures(likelihood: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -
 def infer(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """By document and language: its share in the chosen set of languages, and in a mixture of all.
 
-    Sets of one to LANGUAGES languages, the largest shares first, compete; each further language must raise the
+    Sets of one to all languages, the largest shares first, compete; each further language must raise the
     log-likelihood by more than half the logarithm of the number of segments.
     """
     segments = [model.segments(text).astype(np.float64) for text in texts]
@@ -86,7 +86,7 @@ def infer(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarra
     best = single.max(axis=1)
     chosen = np.eye(len(model.languages))[single.argmax(axis=1)]
     order = np.argsort(-everything, axis=1, kind="stable")
-    for count in range(2, min(LANGUAGES, len(model.languages)) + 1):
+    for count in range(2, len(model.languages) + 1):
         allowed = np.zeros_like(everything)
         np.put_along_axis(allowed, order[:, :count], 1, axis=1)
         shares, reached = _mixtures(likelihood, starts, allowed)

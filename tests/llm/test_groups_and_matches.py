@@ -82,6 +82,14 @@ def test_mixed_documents_have_several_languages(spark, sf001):
     assert set(first.shares) == {"en", "de"} and min(first.shares.values()) > 0.3 and set(second.shares) == {"en"}
 
 
+def test_a_document_may_have_every_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = train_languages(docs)
+    parts = [" ".join(r.text for r in docs.where(f"lang = '{lang}'").limit(9).collect())[:4000] for lang in model.languages]
+    row = predict_languages(spark.createDataFrame([(1, " ".join(parts))], "doc_id bigint, text string"), model).first()
+    assert len(parts) == 4 and set(row.shares) == set(model.languages) and min(row.shares.values()) > 0.1
+
+
 def test_license_notices(spark):
     rows = [(1, None), (2, ""), (3, "license"), (4, "x " * 5000 + "released UNDER the\nMIT (license)! " + "y " * 999),
             (5, "Licensed under the Apache License, Version 2.0. All rights reserved"), (5, "All rights are reserved"),
