@@ -43,10 +43,12 @@ MATCHES = "doc_id bigint, license string, containment double, start bigint, end
 
 
 class _WordHashes(dict):
+    """Hashes of words in lower case; texts keep theirs, as some letters grow longer in lower case."""
+
     def __missing__(self, word: str) -> int:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        value = self[word] = xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass"))
+        value = self[word] = xxhash.xxh32_intdigest(word.lower().encode("utf-8", "surrogatepass"))
         return value
 
 
@@ -63,7 +65,7 @@ class _Templates:
         self.hashes = _WordHashes()
         self.names, self.pairs, self.halves, likeness = [], [], [], []
         for name, text in notices:
-            pairs = np.unique(_pairs(self.words(_WORD.findall(text.lower()))))
+            pairs = np.unique(_pairs(self.words(_WORD.findall(text))))
             half = HALF
             while half < len(pairs):
                 half *= 2
@@ -149,10 +151,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
             ids, texts, words, size = [], [], [], 0
             for k, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()), 1):
                 if text:
-                    lowered = text.lower()
                     ids.append(doc_id)
-                    texts.append(lowered if len(lowered) == len(text) else text)
-                    words.append(_WORD.findall(texts[-1]))
+                    texts.append(text)
+                    words.append(_WORD.findall(text))
                     size += len(words[-1])
                 if ids and (size > BATCH_WORDS or k == batch.num_rows):
                     found = _matches(templates, texts, words, containment)

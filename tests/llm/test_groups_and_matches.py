@@ -93,10 +93,13 @@ def test_a_document_may_have_every_language(spark, sf001):
 def test_license_notices(spark):
     rows = [(1, None), (2, ""), (3, "license"), (4, "x " * 5000 + "released UNDER the\nMIT (license)! " + "y " * 999),
             (5, "Licensed under the Apache License, Version 2.0. All rights reserved"), (5, "All rights are reserved"),
-            (None, "Licensed under the GNU General Public License, version 3"), (7, "GNU General Public License, version 2")]
+            (None, "Licensed under the GNU General Public License, version 3"), (7, "GNU General Public License, version 2"),
+            (8, "İstanbul: Released under the MIT License")]
     found = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {(r.doc_id, r.license) for r in found} == {
-        (4, "MIT"), (5, "Apache-2.0"), (5, "LicenseRef-all-rights-reserved"), (None, "GPL-3.0-only")}
-    mit = next(r for r in found if r.license == "MIT")
-    assert rows[3][1][mit.start:mit.end] == "released UNDER the\nMIT (license"
+        (4, "MIT"), (5, "Apache-2.0"), (5, "LicenseRef-all-rights-reserved"), (None, "GPL-3.0-only"),
+        (8, "MIT")}
+    mit = {r.doc_id: r for r in found if r.license == "MIT"}
+    assert rows[3][1][mit[4].start:mit[4].end] == "released UNDER the\nMIT (license"
+    assert rows[-1][1][mit[8].start:mit[8].end] == "Released under the MIT License"
     assert find_licenses(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
