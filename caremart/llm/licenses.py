@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,23 +13,63 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: The elements of Creative Commons licenses, as their names write them.
+_ELEMENTS = {"BY": ["Attribution"], "NC": ["NonCommercial", "Non-Commercial"], "SA": ["ShareAlike", "Share Alike"],
+             "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"]}
+
+
+def _creative_commons(code: str, version: str) -> list[tuple[str, str]]:
+    """Short and long forms of one license."""
+    names = product(*(_ELEMENTS[element] for element in code.split("-")))
+    forms = [f"CC {code} {version}", *(f"Creative Commons {'-'.join(name)} {version}" for name in names)]
+    return [(f"CC-{code}-{version}", form) for form in forms]
+
+
+def _gnu(code: str, kind: str, version: str) -> list[tuple[str, str]]:
+    """Short and long forms of one license, for this version alone and for later ones too."""
+    name, number = f"GNU {kind} Public License", version.removesuffix(".0")
+    return [(f"{code}-{version}-only", f"under the {name}, version {number}"),
+            (f"{code}-{version}-or-later", f"under the {name}, version {number} or later"),
+            (f"{code}-{version}-or-later", f"redistribute it and/or modify it under the terms of the {name} as published by "
+                                           f"the Free Software Foundation, either version {number} of the License, or")]
+
+
 #: Wordings of public licenses' standard notices, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0-only", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "redistribute it and/or modify it under the terms of the GNU General Public License as "
-                         "published by the Free Software Foundation, either version 3 of the License, or"),
-    ("GPL-2.0-or-later", "redistribute it and/or modify it under the terms of the GNU General Public License as "
-                         "published by the Free Software Foundation; either version 2 of the License, or"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    *_gnu("GPL", "General", "2.0"), *_gnu("GPL", "General", "3.0"),
+    *_gnu("LGPL", "Lesser General", "2.1"), *_gnu("LGPL", "Lesser General", "3.0"),
+    *_gnu("AGPL", "Affero General", "3.0"),
+    # Both BSD licenses begin alike; they differ in what follows the second condition.
+    ("LicenseRef-BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                       "provided that the following conditions are met"),
+    ("BSD-2-Clause", "provided with the distribution. This software is provided by the"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior "
+                     "written permission"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "under the ISC License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("MPL-2.0", "under the Mozilla Public License, version 2.0"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License v. 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "CC0 1.0"),
+    *(notice for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+      for version in ("1.0", "2.0", "2.5", "3.0", "4.0") for notice in _creative_commons(code, version)),
     ("LicenseRef-all-rights-reserved", "All rights reserved"),
 ]
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in NOTICES)
+            if not name.startswith(("CC-", "LicenseRef-"))]
 
 #: The share of a notice's word pairs that a passage must hold, and how rarely retrieval may miss such a passage.
 CONTAINMENT, MISS = 0.9, 1e-4
@@ -114,17 +155,30 @@ def _matches(templates: _Templates, texts: list[str], words: list[list[str]], co
     best: dict[tuple[int, str], tuple[float, int, int]] = {}
     if not len(pairs):
         return best
-    shared = [np.flatnonzero(np.isin(pairs, known) & inside) for known in templates.pairs]
+    shared: dict[int, np.ndarray] = {}
+    found = []
     for k, at in templates.candidates(pairs):
+        if k not in shared:
+            shared[k] = np.flatnonzero(np.isin(pairs, templates.pairs[k]) & inside)
         places = shared[k][slice(*np.searchsorted(shared[k], [at, at + 2 * templates.halves[k]]))]
         if len(places) < containment * len(templates.pairs[k]):
             continue
         for text in np.unique(owner[places]):
             own = places[owner[places] == text]
-            share = len(np.unique(pairs[own])) / len(templates.pairs[k])
-            key = int(text), templates.names[k]
-            if share >= containment and (-share, own[0]) < (-best.get(key, (0,))[0], best.get(key, (0, 0))[1]):
-                best[key] = share, int(own[0]), int(own[-1]) + 1
+            held = len(np.unique(pairs[own]))
+            share = held / len(templates.pairs[k])
+            if share >= containment:
+                found.append((held, share, int(text), k, own))
+    # Some notices differ in a word or a version only: the one that shares most with a passage has it.
+    holder = np.full(len(pairs), -1)
+    for _, share, text, k, own in sorted(found, key=lambda match: match[:2], reverse=True):
+        name = templates.names.index(templates.names[k])
+        if np.mean((holder[own] >= 0) & (holder[own] != name)) > 0.5:
+            continue
+        holder[own] = name
+        key = text, templates.names[k]
+        if (-share, own[0]) < (-best.get(key, (0,))[0], best.get(key, (0, 0))[1]):
+            best[key] = share, int(own[0]), int(own[-1]) + 1
     out = {}
     for (text, name), (share, first, last) in best.items():
         spans = [m.span() for m in _WORD.finditer(texts[text])]
@@ -139,7 +193,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     Texts are read in overlapping windows, twice as long as a notice or more, so that one window holds any passage
     whole. A window is compared with a notice if one of its hash minima agrees; the number of hashes follows from the
     required ``containment``, so that a passage is missed once in ten thousand at most. Then the notice's word pairs
-    are counted exactly. Case, punctuation and line ends don't matter. Null, empty and wordless texts have no notices,
+    are counted exactly; where notices resemble each other, a passage has the one it shares most with. Case, punctuation and line ends don't matter. Null, empty and wordless texts have no notices,
     repeated rows are searched each, other columns are ignored.
     """
     notices = NOTICES if notices is None else notices

@@ -103,3 +103,20 @@ def test_license_notices(spark):
     assert rows[3][1][mit[4].start:mit[4].end] == "released UNDER the\nMIT (license"
     assert rows[-1][1][mit[8].start:mit[8].end] == "Released under the MIT License"
     assert find_licenses(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_wordings_of_licenses(spark):
+    gnu = "under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or"
+    wordings = [
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("All rights reserved.", "LicenseRef-all-rights-reserved"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0-only"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), ("Released under the MIT License.", "MIT"),
+        ("a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License", "CC-BY-NC-SA-3.0"),
+        ("a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+        *((f"redistribute it and/or modify it {gnu.format(kind, version)}", name) for kind, version, name in (
+            ("General", "2", "GPL-2.0-or-later"), ("General", "3", "GPL-3.0-or-later"),
+            ("Lesser General", "2.1", "LGPL-2.1-or-later"), ("Affero General", "3", "AGPL-3.0-or-later"))),
+        ("BSD 2-Clause License", "BSD-2-Clause"), ("SPDX-License-Identifier: ISC", "ISC")]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(wordings)], "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.license) for r in find_licenses(docs).collect())
+    assert found == [(k, name) for k, (_, name) in enumerate(wordings)]
