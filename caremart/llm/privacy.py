@@ -1,4 +1,4 @@
-"""Personal data in documents, and the words around it that give it away."""
+"""Personal data in documents, and the words that give it away."""
 
 from __future__ import annotations
 
@@ -19,9 +19,7 @@ PATTERNS = {
 }
 _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
-#: Characters on either side of personal data whose words may disclose it.
-CONTEXT = 100
-#: Documents in which a word must stand by the same data, and the share of the data's information that it may carry.
+#: Documents that a word must share with the same data, and the share of the data's information that it may carry.
 LEAST_DOCUMENTS, DISCLOSURE = 3, 0.9
 #: Rows of small tables that are sent to every executor; larger ones are joined by shuffle.
 BROADCAST_ROWS = 500_000
@@ -58,36 +56,64 @@ def personal_data(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _terms(text: Column) -> Column:
-    """The distinct words of at least four letters or digits, in lower case."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: F.length(word) > 3))
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all other characters keep their places."""
 
+    def blank(done: Column, span: Column) -> Column:
+        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
+        spaces = F.repeat(F.lit(" "), (span["end"] - F.greatest(done["at"], span["start"])).cast("int"))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], gap, spaces).alias("text"))
 
-def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
+    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), begin, blank, lambda done: F.concat(
+        done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2147483647))))).otherwise(text)
+
+
+def _terms(words: Column) -> Column:
+    """The distinct words, in lower case."""
+    return F.array_distinct(F.transform(words, F.lower))
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: word != "")
+
+
+def _telling(words: Column) -> Column:
+    """Without words of up to three small letters, such as "at": short names have a capital or a script without any."""
+    return F.filter(words, lambda word: (F.length(word) > 3) | F.regexp_like(word, F.lit(r"[^\p{Ll}]")))
+
+
+def _entities(found: DataFrame) -> DataFrame:
+    """``doc_id`` and ``entity``: the distinct values of each document's personal data."""
+    return found.select("doc_id", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
+
+
+def disclosing_terms(read: DataFrame) -> DataFrame:
     """``entity`` and the ``terms`` that disclose it.
 
-    ``found`` has ``doc_id``, ``text`` and ``spans`` of documents with personal data, whose values are the entities. How
-    much a word tells of an entity is their pointwise mutual information over all documents, as a share of the
-    information in the entity itself: 1 if the word never occurs without it.
+    ``read`` has ``doc_id``, ``spans`` and ``text`` of all documents; the values of the spans are the entities, and the
+    text is without them. How much a word tells of an entity is their pointwise mutual information over whole
+    documents, as a share of the information in the entity itself: 1 if the word never occurs without it.
     """
-    near = lambda s: F.concat_ws(" ", F.substring("text", F.greatest(F.lit(1), s["start"] + 1 - CONTEXT).cast("int"),
-                                                  F.least(F.lit(CONTEXT), s["start"]).cast("int")),
-                                 F.substring("text", (s["end"] + 1).cast("int"), F.lit(CONTEXT)))
-    around = found.select("doc_id", F.explode(F.transform("spans", lambda s: F.struct(
-        F.lower(s["value"]).alias("entity"), near(s).alias("context")))).alias("seen"))
-    entities = around.groupBy("seen.entity").agg(F.count_distinct("doc_id").alias("entity_docs")).where(
-        F.col("entity_docs") >= LEAST_DOCUMENTS)
-    together = (around.select("doc_id", "seen.entity", F.explode(_terms(F.col("seen.context"))).alias("term"))
-                .groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("both"))
-                .where(F.col("both") >= LEAST_DOCUMENTS).join(entities, "entity"))
-    together = stored(together, "terms-by-entity")
-    wanted = sized(stored(together.select("term").distinct(), "terms"), BROADCAST_ROWS)
-    total = docs.count()
-    spoken = (docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term")
-              .groupBy("term").agg(F.count("*").alias("term_docs")))
+    found = read.where("size(spans) > 0 and doc_id is not null")
+    seen = _entities(found)
+    entities = stored(seen.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_docs"))
+                      .where(F.col("entity_docs") >= LEAST_DOCUMENTS), "entities")
+    total, most = read.count(), entities.agg(F.max("entity_docs")).first()[0] or 1
+    whole = lambda entity_docs: F.ln(F.lit(total + 1) / entity_docs)
+    # A word in so many documents that it can't reach the share, even if it stood in all of the entity's, is left out.
+    reachable = lambda entity_docs: F.ln(F.lit(total) / F.col("term_docs")) >= DISCLOSURE * whole(entity_docs)
+    spoken = (read.select(F.explode(_terms(_words(F.col("text")))).alias("term"))
+              .groupBy("term").agg(F.count("*").alias("term_docs"))
+              .where((F.col("term_docs") >= LEAST_DOCUMENTS) & reachable(F.lit(most))))
+    spoken = sized(stored(spoken, "terms"), BROADCAST_ROWS)
+    recurring = stored(seen.join(sized(entities, BROADCAST_ROWS), "entity"), "recurring-entities")
+    said = (found.join(recurring.select("doc_id").distinct(), "doc_id", "left_semi")
+            .select("doc_id", F.explode(_terms(_telling(_words(F.col("text"))))).alias("term")).join(spoken, "term"))
+    together = (said.join(recurring, "doc_id").where(reachable(F.col("entity_docs")))
+                .groupBy("entity", "entity_docs", "term", "term_docs").agg(F.count_distinct("doc_id").alias("both")))
     shared = F.ln(F.col("both") * total / (F.col("entity_docs") * F.col("term_docs")))
-    whole = F.ln(F.lit(total + 1) / F.col("entity_docs"))
-    return (together.join(spoken, "term").where(shared >= DISCLOSURE * whole)
+    return (together.where((F.col("both") >= LEAST_DOCUMENTS) & (shared >= DISCLOSURE * whole(F.col("entity_docs"))))
             .groupBy("entity").agg(F.collect_set("term").alias("terms")))
 
 
@@ -98,12 +124,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     empty texts have no spans. Repeated rows are returned each; rows with a null ``doc_id`` keep their personal
     data but get no terms; other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
-    read = docs.withColumn("spans", personal_data(F.col("text")))
-    read = stored(read.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-data")
-    found = read.where("text is not null and doc_id is not null")
-    told = sized(stored(disclosing_terms(found, docs), "disclosing-terms"), BROADCAST_ROWS)
-    entities = found.select("doc_id", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
+    read = docs.select("doc_id", "text").withColumn("spans", personal_data(F.col("text")))
+    read = stored(read.withColumn("text", _blanked(F.col("text"), F.col("spans"))), "personal-data")
+    told = sized(stored(disclosing_terms(read), "disclosing-terms"), BROADCAST_ROWS)
+    entities = _entities(read.where("size(spans) > 0 and doc_id is not null"))
+    read = read.withColumn("text", F.when(F.size("spans") > 0, F.col("text")))
     terms = entities.join(told, "entity").groupBy("doc_id").agg(
         F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"))
     terms = sized(stored(terms, "document-terms"), BROADCAST_ROWS)

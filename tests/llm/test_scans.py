@@ -58,6 +58,13 @@ def test_words_that_disclose_an_entity_are_generalised(spark):
     assert rows[0] == "Call the [term] at [email] about visit 0" and rows[9] == "Call about the visit"
 
 
+def test_short_names_far_from_an_entity_are_generalised(spark):
+    told = [(k, f"Ann, 王芳: {'about the visit ' * 20}ann@x.org") for k in range(4)]
+    other = [(9 + k, "about the visit") for k in range(40)]
+    rows = {r.doc_id: r.text for r in sanitise(_docs(spark, told + other)).collect()}
+    assert rows[0] == f"[term], [term]: {'about the visit ' * 20}[email]" and rows[9] == "about the visit"
+
+
 def test_benchmark_passages(spark):
     item = "The quick brown fox jumps over the lazy dog near one River bank"
     items = spark.createDataFrame([(1, item), (2, "zwölf Boxkämpfer"), (3, None), (None, item), (4, "..."), (5, "never said")],
