@@ -17,8 +17,8 @@ from caremart.llm.tokens import LOWERED_PIECES, PieceEncoder
 
 #: Tokens after which a shard is closed; a longer document has a shard of its own.
 SHARD_TOKENS = 1 << 21
-#: Rounds of replacement, rules made in each, and how often a pair must occur to become a rule.
-ROUNDS, RULES_A_ROUND, LEAST_COUNT = 4, 4000, 16
+#: Rules made in a round of replacement, and how often a pair must occur to become a rule.
+RULES_A_ROUND, LEAST_COUNT = 4000, 16
 
 SHARDS = ("first_doc bigint, part int, tokens_before bigint, tokens bigint, doc_ids array<bigint>, "
           "doc_symbols array<int>, first_rule int, rules binary, lengths binary, symbols binary, width int")
@@ -37,12 +37,12 @@ class Grammar:
 def compress(ids: np.ndarray, last: np.ndarray, vocabulary: int) -> tuple[Grammar, np.ndarray, np.ndarray]:
     """Replaces frequent neighbours by new symbols, round by round; later rules may build on earlier ones.
 
-    A round counts all pairs and takes its most frequent ones together. Where two matches overlap, the left one holds.
+    A round counts all pairs and takes its most frequent ones together, until no pair is frequent. Where two matches overlap, the left one holds.
     ``last`` marks the last id of each document: no rule reaches beyond it, so documents can be read one by one.
     ``vocabulary`` is above every id. Returns the grammar, the symbols, and their ``last``.
     """
     symbols, rules, lengths = ids.astype(np.uint32), np.empty((0, 2), np.uint32), np.empty(0, np.uint32)
-    for _ in range(ROUNDS):
+    while True:
         places = np.flatnonzero(~last[:-1])
         pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
         ordered = np.sort(pairs)

@@ -68,6 +68,12 @@ def test_grammar_round_trip():
     assert read_span(grammar, symbols, 1234, 2345).tolist() == ids[1234:2345].tolist()
 
 
+def test_long_repeated_passages_become_single_symbols():
+    ids = np.tile(np.arange(64), 32).astype("<u4")
+    grammar, symbols, _ = compress(ids, np.arange(len(ids)) == len(ids) - 1, 64)
+    assert len(symbols) <= 32 and expand(grammar, symbols).tolist() == ids.tolist()
+
+
 def test_token_store_round_trip(spark, scratch):
     path = f"{FOLDER}/word_bpe_49k.json"
     write_token_store(spark.createDataFrame(DOCS, SCHEMA).repartition(3), f"{scratch}/store", path)
