@@ -4,16 +4,14 @@ A snapshot D is one ``dt`` of ``doctors``. Its facts are the consultations
 loaded on or before D (one per ``consultation_id``) of doctors present in
 snapshot D. All snapshots are built together:
 
-1. The consultations are de-duplicated (copies share ``consultation_id`` and
-   every other value, so the shuffle is on a near-unique key and no task gets
-   a hot doctor), and each row is tagged with the first snapshot that
-   includes it.
-2. They are aggregated per (tag, doctor, day, method, disease). Partial
-   aggregation happens before the shuffle, so a doctor holding a large share
-   of the rows sends at most one row per group and map task.
-3. The grain is joined to snapshot membership (doctor in snapshot D, tag
-   at or before D), which expands it to every snapshot that counts it.
-   From here on only aggregated rows move.
+1. The consultations are taken once each (copies share ``consultation_id``, load
+   day and every other value). ``sources.facts`` keeps them by load day, so that
+   a run removes duplicates only from days that are new.
+2. Each row is tagged with the first snapshot that includes it, and the rows are
+   aggregated straight to the levels that the marts need: by doctor and disease,
+   and by day and method. For the second, doctors who are in the same snapshots
+   count as one, so its size doesn't depend on the number of doctors.
+3. Only these aggregates are repeated for each snapshot that counts them.
 
 The six summaries (doctor, hospital, date and method, disease, city,
 department) feed every mart, and ``plans.etl`` writes them once per run.
@@ -30,6 +28,7 @@ from pyspark.sql import types as T
 from caremart.functions.exprs import (
     as_of_lit, half_up_ratio, mean_of, rank_within, valid_date,
 )
+from caremart.session import run_dir
 from caremart.sources.warehouse import BaseTables
 
 # Hospital tiers by level name: tier 3, tier 2, tier 1.
@@ -104,6 +103,10 @@ MART_SCHEMAS = {
 }
 
 
+#: Marts that need no consultations.
+UNCOUNTED = {"ads_region_medical_resource"}
+
+
 def mart_schema(table: str) -> T.StructType:
     return T._parse_datatype_string(MART_SCHEMAS[table])
 
@@ -125,12 +128,16 @@ def _dts_frame(spark: SparkSession, dts: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Snapshots:
-    """Inputs of the marts for a set of snapshots, all keyed by ``dt`` = D."""
+    """Inputs of the marts for a set of snapshots, all keyed by ``dt`` = D.
+
+    ``by_disease`` has the facts by doctor and disease, ``by_day`` by day and method.
+    """
 
     dts: tuple[str, ...]
     doctors: DataFrame
     hospitals: DataFrame
-    facts: DataFrame
+    by_disease: DataFrame | None = None
+    by_day: DataFrame | None = None
 
 
 def snapshot_calendar(spark: SparkSession, dts: list[str]) -> DataFrame | None:
@@ -155,103 +162,110 @@ def snapshot_calendar(spark: SparkSession, dts: list[str]) -> DataFrame | None:
     return spark.createDataFrame(rows, "cal_dt string, cal_tag string")
 
 
-def fact_grain(consultations: DataFrame, dts: list[str]) -> DataFrame:
-    """Consultations, once each, aggregated per first snapshot, doctor, day, method and disease.
+def loaded_facts(consultations: DataFrame) -> DataFrame:
+    """The consultations of known doctors, once each, with what the marts count.
 
-    ``tag`` is the smallest snapshot D with ``dt <= D``; rows loaded after the
-    last snapshot are dropped before the shuffle (the filter reaches the
-    Parquet scan). Rows up to the first snapshot take it directly; later
-    ones look their day up in a broadcast calendar, and only a ``dt`` that
-    is not a calendar day falls back to scanning the snapshot list.
+    Rows sharing a ``consultation_id`` are whole copies, so a distinct over the
+    projected columns keeps one of each; it is a hash aggregate with map-side
+    de-duplication, and its key spreads a busy doctor over all tasks.
     """
-    ds = sorted(dts)
     gender = F.upper(F.trim(F.col("patient_gender")))
-    facts = (
-        consultations
-        .where(F.col("dt") <= F.lit(ds[-1]))
-        .where(F.col("doctor_id").isNotNull())
-        .select("consultation_id", "doctor_id", "consultation_date", "consultation_method",
-                "disease_name", "disease_category", "patient_gender", "interactions", "dt")
-        # Rows sharing a consultation_id are whole copies, so a distinct over the
-        # projected columns keeps one of each; it is a hash aggregate with
-        # map-side de-duplication, where a subset de-duplication would sort.
-        .distinct()
+    return (
+        consultations.where(F.col("doctor_id").isNotNull())
+        .select("consultation_id", "dt", "doctor_id", valid_date("consultation_date").alias("day"), "consultation_method",
+                "disease_name", "disease_category", F.col("interactions").cast("long").alias("interactions"),
+                F.when(gender.isin(MALE), "m").when(gender.isin(FEMALE), "f").alias("gender"))
+        .distinct().drop("consultation_id")
     )
+
+
+def tagged_facts(facts: DataFrame, dts: list[str]) -> DataFrame:
+    """``facts`` with ``tag``, the smallest snapshot D with ``dt <= D``; rows loaded after the last one are left out.
+
+    Rows up to the first snapshot take it directly; later ones look their day up in a broadcast calendar, and only a
+    ``dt`` that is not a calendar day falls back to scanning the snapshot list.
+    """
+    ds = sorted(dts)
+    facts = facts.where(F.col("dt") <= F.lit(ds[-1]))
     first = F.when(F.col("dt") <= F.lit(ds[0]), F.lit(ds[0]))
     if len(ds) == 1:
-        facts = facts.withColumn("tag", first)
-    else:
-        scan = F.try_element_at(F.filter(F.array(*[F.lit(d) for d in ds]), lambda d: d >= F.col("dt")), F.lit(1))
-        calendar = snapshot_calendar(consultations.sparkSession, ds)
-        if calendar is None:
-            facts = facts.withColumn("tag", scan)
-        else:
-            facts = (facts.join(F.broadcast(calendar), facts["dt"] == calendar["cal_dt"], "left")
-                     .withColumn("tag", F.coalesce(first, F.col("cal_tag"), scan)).drop("cal_dt", "cal_tag"))
-    return (
-        facts.groupBy(
-            "tag", "doctor_id", valid_date("consultation_date").alias("day"), "consultation_method",
-            "disease_name", "disease_category")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("interactions").alias("inter_sum"),
-            F.count("interactions").alias("inter_n"),
-            F.count_if(gender.isin(MALE)).alias("male_n"),
-            F.count_if(gender.isin(FEMALE)).alias("female_n"),
-        )
-    )
+        return facts.withColumn("tag", first)
+    scan = F.try_element_at(F.filter(F.array(*[F.lit(d) for d in ds]), lambda d: d >= F.col("dt")), F.lit(1))
+    calendar = snapshot_calendar(facts.sparkSession, ds)
+    if calendar is None:
+        return facts.withColumn("tag", scan)
+    return (facts.join(F.broadcast(calendar), facts["dt"] == calendar["cal_dt"], "left")
+            .withColumn("tag", F.coalesce(first, F.col("cal_tag"), scan)).drop("cal_dt", "cal_tag"))
 
 
-def prepare(base: BaseTables, dts: list[str]) -> Snapshots:
-    """Snapshot doctors, snapshot hospitals and snapshot facts for ``dts``."""
-    dts = sorted(set(dts))
-    doctors = base.doctors.where(F.col("dt").isin(dts)).dropDuplicates(["dt", "doctor_id"])
-    hospitals = base.hospitals.where(F.col("dt").isin(dts))
-    grain = fact_grain(base.consultations, dts)
-    # Snapshot membership, one row per (snapshot, doctor): a dimension-sized
-    # side that AQE broadcasts when it is small and sort-merge joins otherwise.
-    members = doctors.select(F.col("dt"), F.col("doctor_id").alias("_member"))
-    facts = (grain.join(members, (grain["doctor_id"] == members["_member"]) & (grain["tag"] <= members["dt"]))
-             .drop("tag", "_member"))
-    if len(dts) > 1:
-        # Several tags map into one snapshot; merge them back to one row per grain key.
-        facts = (
-            facts.groupBy("dt", "doctor_id", "day", "consultation_method", "disease_name", "disease_category")
-            .agg(*[F.sum(c).alias(c) for c in ("n", "inter_sum", "inter_n", "male_n", "female_n")])
-        )
-    return Snapshots(tuple(dts), doctors, hospitals, facts)
+def _merged(facts: DataFrame, members: DataFrame, member: str, keys: list[str], measures: list) -> DataFrame:
+    """``measures`` of tagged ``facts`` by ``keys`` for each snapshot that counts them.
 
+    ``members`` says in which snapshots ``dt`` each value of the column ``member`` is. Facts are summed by tag first, so
+    only sums are repeated for the snapshots.
+    """
+    inner = list(dict.fromkeys([member, *keys]))
+    summed = facts.groupBy("tag", *inner).agg(*measures)
+    names = [c for c in summed.columns if c not in ("tag", *inner)]
+    counted = summed.join(members, member).where(F.col("tag") <= F.col("dt"))
+    return counted.groupBy("dt", *keys).agg(*[F.sum(c).cast("long").alias(c) for c in names])
 
-def materialize(s: Snapshots, folder: str | None = None) -> Snapshots:
-    """The same snapshots with the fact grain written once as Parquet and read back.
 
-    The grain is the only input built from the consultations; every mart
-    reads it several times (joins, scalar subqueries, range sampling), so
-    it is computed once and its lineage cut. It goes to a fresh folder under
-    the shared folder, so a lost executor only costs a re-read of files.
+def prepare(base: BaseTables, dts: list[str], facts: DataFrame | None = None, folder: str | None = None,
+            counted: bool = True) -> Snapshots:
+    """Snapshot doctors, snapshot hospitals and their facts for ``dts``.
+
+    ``facts`` are the consultations once each; by default they are taken from ``base``. What several marts share is written
+    once to ``folder`` (default: one of this run) and read back, so a lost executor only costs a re-read of files.
+    With ``counted`` false the consultations are not read and every count is zero.
     """
-    from caremart.session import run_dir
-    spark = s.facts.sparkSession
-    path = f"{folder or run_dir(spark)}/fact_grain"
-    s.facts.write.mode("overwrite").parquet(path)
-    return Snapshots(s.dts, s.doctors, s.hospitals, spark.read.schema(s.facts.schema).parquet(path))
+    dts = sorted(set(dts))
+    spark = base.doctors.sparkSession
+    doctors = base.doctors.where(F.col("dt").isin(dts)).dropDuplicates(["dt", "doctor_id"])
+    hospitals = base.hospitals.where(F.col("dt").isin(dts))
+    if not counted:
+        return Snapshots(tuple(dts), doctors, hospitals)
+    folder = folder or run_dir(spark)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    if facts is None:
+        facts = kept(loaded_facts(base.consultations.where(F.col("dt") <= F.lit(dts[-1]))), "facts")
+    facts = tagged_facts(facts, dts)
+    own = [F.count(F.lit(1)).alias("n"), F.sum("interactions").alias("inter_sum"), F.count("interactions").alias("inter_n")]
+    genders = [F.count_if(F.col("gender") == g).alias(name) for g, name in (("m", "male_n"), ("f", "female_n"))]
+    # Written first, so that Spark knows their size and broadcasts them only if they are small.
+    members = kept(doctors.select("doctor_id", "dt"), "members")
+    together = members.groupBy("doctor_id").agg(F.array_sort(F.collect_set("dt")).alias("dts"))
+    crews = together.groupBy("dts").agg(F.min("doctor_id").alias("crew"))
+    crew_of = kept(together.join(crews, "dts").select("doctor_id", "crew"), "crew_of")
+    return Snapshots(
+        tuple(dts), doctors, hospitals,
+        kept(_merged(facts, members, "doctor_id", ["doctor_id", "disease_name", "disease_category"], own), "by_disease"),
+        _merged(facts.where("day is not null").join(crew_of, "doctor_id"), crews.select("crew", F.explode("dts").alias("dt")),
+                "crew", ["day", "consultation_method"], own + genders))
 
 
 # ---------------------------------------------------------------- summaries
 
 def doctor_summary(s: Snapshots) -> DataFrame:
     """Per snapshot doctor: attributes, hospital attributes and fact measures."""
-    per_doctor = s.facts.groupBy("dt", "doctor_id").agg(
-        F.sum("n").alias("consultation_count"),
-        F.sum("inter_sum").alias("inter_sum"),
-        F.sum("inter_n").alias("inter_n"),
-    )
+    doctors = s.doctors
+    if s.by_disease is None:
+        doctors = doctors.select("*", *[F.lit(None).cast("long").alias(c) for c in ("consultation_count", "inter_sum", "inter_n")])
+    else:
+        doctors = doctors.join(s.by_disease.groupBy("dt", "doctor_id").agg(
+            F.sum("n").alias("consultation_count"),
+            F.sum("inter_sum").alias("inter_sum"),
+            F.sum("inter_n").alias("inter_n"),
+        ), ["dt", "doctor_id"], "left")
     hosp = s.hospitals.select(
         "dt", "hospital_id", "hospital_name", "hospital_level", "city", "province",
         F.lit(True).alias("hospital_known"))
     return (
-        s.doctors.join(per_doctor, ["dt", "doctor_id"], "left")
-        .join(hosp, ["dt", "hospital_id"], "left")
+        doctors.join(hosp, ["dt", "hospital_id"], "left")
         .select(
             "dt", "doctor_id", "doctor_name", "doctor_title", "department", "hospital_id",
             F.col("consultation_price").cast("double").alias("consultation_price"),
@@ -267,14 +281,15 @@ def doctor_summary(s: Snapshots) -> DataFrame:
 
 
 def _doctor_measures() -> list:
+    exact = lambda c: F.sum(F.col(c).cast("decimal(18,2)"))  # the same in whatever order the rows are added
     return [
         F.count(F.lit(1)).alias("doctor_count"),
         F.sum("consultation_count").alias("consultation_count"),
-        F.sum("consultation_price").alias("price_sum"),
+        exact("consultation_price").alias("price_sum"),
         F.count("consultation_price").alias("price_n"),
-        F.sum("recommendation_star").alias("star_sum"),
+        exact("recommendation_star").alias("star_sum"),
         F.count("recommendation_star").alias("star_n"),
-        F.sum("doctor_response_rate").alias("rate_sum"),
+        exact("doctor_response_rate").alias("rate_sum"),
         F.count("doctor_response_rate").alias("rate_n"),
         F.count_if(F.col("is_online")).alias("online_n"),
     ]
@@ -292,24 +307,11 @@ def hospital_summary(s: Snapshots, doctors: DataFrame) -> DataFrame:
     )
 
 
-def date_method_summary(s: Snapshots) -> DataFrame:
-    """Per snapshot, consultation day and method: counts, interactions and genders."""
-    return (
-        s.facts.where(F.col("day").isNotNull())
-        .groupBy("dt", "day", "consultation_method")
-        .agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "inter_sum", "inter_n", "male_n", "female_n")])
-    )
-
-
 def disease_summary(s: Snapshots, doctors: DataFrame) -> DataFrame:
     """Per snapshot, disease, category and doctor: facts, with the doctor's department and hospital."""
-    per = (
-        s.facts.where(F.col("disease_name").isNotNull())
-        .groupBy("dt", "disease_name", "disease_category", "doctor_id")
-        .agg(F.sum("n").cast("long").alias("n"))
-    )
     attrs = doctors.select("dt", "doctor_id", "department", "hospital_id")
-    return per.join(attrs, ["dt", "doctor_id"], "inner")
+    return (s.by_disease.where(F.col("disease_name").isNotNull())
+            .select("dt", "disease_name", "disease_category", "doctor_id", "n").join(attrs, ["dt", "doctor_id"]))
 
 
 def city_summary(hospitals: DataFrame) -> DataFrame:
@@ -333,26 +335,25 @@ def department_summary(doctors: DataFrame) -> DataFrame:
     return doctors.groupBy("dt", "department", "hospital_name").agg(*_doctor_measures())
 
 
-def build_summaries(base: BaseTables, dts: list[str], checkpoint: bool = True) -> dict[str, DataFrame]:
-    """The six summary tables for the snapshots ``dts``, keyed by name.
+def build_summaries(base: BaseTables, dts: list[str], facts: DataFrame | None = None, folder: str | None = None,
+                    counted: bool = True) -> dict[str, DataFrame]:
+    """The six summary tables for the snapshots ``dts``, keyed by name; see ``prepare`` for the arguments.
 
-    With ``checkpoint`` the fact grain is materialised first (one pass over
-    the consultations for all six).
+    Those that only count consultations are left out if ``counted`` is false.
     """
-    s = prepare(base, dts)
-    if checkpoint:
-        s = materialize(s)
+    s = prepare(base, dts, facts, folder, counted)
     doctors = doctor_summary(s)
     hospitals = hospital_summary(s, doctors)
-    return {
+    summaries = {
         "dws_doctor_service": doctors,
         "dws_hospital_service": hospitals,
-        "dws_consultation_service": date_method_summary(s),
-        "dws_disease_service": disease_summary(s, doctors),
         "dws_region_service": city_summary(hospitals),
         "dws_department_service": department_summary(doctors),
         "_snapshots": s,
     }
+    if counted:
+        summaries |= {"dws_consultation_service": s.by_day, "dws_disease_service": disease_summary(s, doctors)}
+    return summaries
 
 
 # ---------------------------------------------------------------- marts
@@ -594,7 +595,8 @@ def build_mart(base: BaseTables, table: str, dts: list[str] | None = None, as_of
                summaries: dict | None = None) -> DataFrame:
     """One mart for the snapshots ``dts`` (default: every ``dt`` of ``doctors``)."""
     if summaries is None:
-        summaries = build_summaries(base, dts if dts is not None else snapshot_dates(base.doctors))
+        summaries = build_summaries(base, dts if dts is not None else snapshot_dates(base.doctors),
+                                    counted=table not in UNCOUNTED)
     if table == "ads_overview":
         return overview_kpis(summaries, as_of)
     return MART_BUILDERS[table](summaries)

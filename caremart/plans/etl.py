@@ -1,11 +1,11 @@
 """Warehouse ETL: build the summaries once, then write every mart as ``dt`` partitions.
 
 ``run_etl`` is the full run (every snapshot ``dt`` of ``doctors``) or the
-incremental run (one ``dt``). Summaries are written to the warehouse first
-and read back, so the twelve marts start from stored aggregates instead of
-re-reading and re-shuffling the consultations, and a lost executor only
-re-runs the stage it was in. Each mart write replaces exactly the
-partitions of this run, so a rerun with the same inputs changes nothing and
+incremental run (one ``dt``). The consultations are first taken over into the warehouse by load day, of
+which a daily run reads only the new ones. Summaries are written next
+and read back, so the twelve marts start from stored aggregates, and a lost
+executor only re-runs the stage it was in. Each mart write replaces exactly
+the partitions of this run, so a rerun with the same inputs changes nothing and
 other partitions keep their files.
 """
 
@@ -14,13 +14,13 @@ from __future__ import annotations
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators import marts
-from caremart.session import list_folder, path_exists
+from caremart.session import path_exists, remove_run, run_dir
+from caremart.sources.facts import FactStore, file_versions
 from caremart.sources.warehouse import BaseTables, read_partitioned, write_partition
 
 MARKER = "_etl_complete"
@@ -60,14 +60,29 @@ def _in_parallel(tasks: list, threads: int = WRITE_THREADS) -> list:
         return [f.result() for f in futures]
 
 
-def persist_summaries(spark: SparkSession, base: BaseTables, warehouse: str, dts: list[str]) -> dict:
+def stored_facts(base: BaseTables, warehouse: str) -> tuple[DataFrame | None, list[dict]]:
+    """The consultations as kept in the warehouse, brought up to date, with the records of how they got there.
+
+    Inputs that aren't whole stored tables can't tell what has changed: they have no such store.
+    """
+    if not base.stored:
+        return None, []
+    store = FactStore(base, f"{warehouse.rstrip('/')}/dwd_consultations")
+    records = store.refresh()
+    return store.read(records), records
+
+
+def persist_summaries(spark: SparkSession, base: BaseTables, warehouse: str, dts: list[str],
+                      facts: DataFrame | None = None) -> dict:
     """Write the six summaries for ``dts`` and return them read back from storage."""
-    built = marts.build_summaries(base, dts)
+    folder = run_dir(spark)
+    built = marts.build_summaries(base, dts, facts, folder)
     stored = {"_snapshots": built["_snapshots"]}
     paths = {name: f"{warehouse}/{name}" for name in SUMMARY_TABLES}
     _in_parallel([lambda n=name: write_partitions(built[n], paths[n], dts) for name in SUMMARY_TABLES])
     for name in SUMMARY_TABLES:
         stored[name] = read_partitioned(spark, paths[name], built[name].schema).where(F.col("dt").isin(dts))
+    remove_run(spark, folder)
     return stored
 
 
@@ -88,46 +103,59 @@ def run_etl(spark: SparkSession, base: BaseTables, warehouse: str, dt: str | Non
     else:
         dts = marts.snapshot_dates(base.doctors)
     warehouse = warehouse.rstrip("/")
-    summaries = persist_summaries(spark, base, warehouse, dts)
+    facts, loads = stored_facts(base, warehouse)
+    summaries = persist_summaries(spark, base, warehouse, dts, facts)
     frames = {t: marts.build_mart(base, t, dts, as_of=as_of, summaries=summaries) for t in marts.MART_SCHEMAS}
     _in_parallel([lambda t=table: write_partitions(frames[t], f"{warehouse}/{t}", dts) for table in frames])
-    if mode == "full":
-        record_complete(spark, warehouse, base, dts)
+    record_current(spark, warehouse, base, dts, loads)
     return written_counts(spark, warehouse, dts)
 
 
-def input_signature(base: BaseTables) -> list[list]:
-    """A checksum of the names, sizes and change times of the base tables' files, folder by folder.
+def input_signature(base: BaseTables) -> str:
+    """A checksum of the names, sizes and change times of the base tables' files.
 
     A file that is replaced under its old name changes it, so marts built from the old one are not served.
     """
-    spark = base.doctors.sparkSession
-    files = [f for table in (base.hospitals, base.doctors, base.consultations) for f in table.inputFiles()]
-    named = {(f.rpartition("/")[0], unquote(f.rpartition("/")[2])) for f in files}
-    out = []
-    for folder in sorted({folder for folder, _ in named}):
-        entries = [e for e in list_folder(spark, unquote(folder)) if (folder, e[0]) in named]
-        out.append([folder, hashlib.sha1(repr(entries).encode()).hexdigest()])
-    return out
+    files = [sorted(file_versions(table).items()) for table in (base.hospitals, base.doctors, base.consultations)]
+    return hashlib.sha1(repr(files).encode()).hexdigest()
 
 
-def record_complete(spark: SparkSession, warehouse: str, base: BaseTables, dts: list[str]) -> None:
-    """Note that every mart now holds all ``dts`` built from exactly these input files."""
-    record = json.dumps({"dts": sorted(dts), "inputs": input_signature(base)})
-    spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{warehouse}/{MARKER}")
+def snapshot_versions(base: BaseTables, loads: list[dict]) -> dict[str, str]:
+    """By snapshot: a checksum of all that its marts are made of. It stays as it is while other snapshots are loaded."""
+    parts = []
+    for table in (base.doctors, base.hospitals):
+        row = F.xxhash64(*[F.col(f"`{c}`") for c in table.columns]).cast("decimal(20,0)")
+        parts.append({r.dt: f"{r.rows} {r.total}" for r in table.groupBy("dt").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(row).alias("total")).collect()})
+    return {dt: f"{parts[0][dt]} {parts[1].get(dt)} {FactStore.version(loads, dt)}" for dt in parts[0] if dt is not None}
 
 
-def stored_snapshots(spark: SparkSession, warehouse: str, base: BaseTables) -> list[str] | None:
-    """The snapshots of the last complete full run over these same inputs, or None."""
+def record_current(spark: SparkSession, warehouse: str, base: BaseTables, dts: list[str], loads: list[dict]) -> None:
+    """Note from which input the marts of ``dts`` have just been built, and that the others' input hasn't changed.
+
+    The record replaces the former one; without any, reports build the marts themselves.
+    """
+    if not base.stored:
+        return
+    before = _record(spark, warehouse).get("snapshots", {})
+    now = snapshot_versions(base, loads)
+    current = {dt: version for dt, version in now.items() if dt in dts or before.get(dt) == version}
+    record = json.dumps({"snapshots": current, "missing": sorted(now.keys() - current.keys()), "inputs": input_signature(base)})
+    spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(f"{warehouse}/{MARKER}")
+
+
+def _record(spark: SparkSession, warehouse: str) -> dict:
     marker = f"{warehouse.rstrip('/')}/{MARKER}"
-    if not path_exists(spark, marker):
-        return None
-    rows = spark.read.text(marker).collect()
-    if not rows:
+    rows = spark.read.text(marker).collect() if path_exists(spark, marker) else []
+    return json.loads(rows[0].value) if rows else {}
+
+
+def stored_snapshots(spark: SparkSession, warehouse: str, base: BaseTables) -> list[str] | None:
+    """All snapshots, if the warehouse has every mart of each as these inputs give it, or None."""
+    record = _record(spark, warehouse) if base.stored else {}
+    if not record or record["missing"] or record["inputs"] != input_signature(base):
         return None
-    record = json.loads(rows[0].value)
-    return record["dts"] if record.get("inputs") == input_signature(base) else None
+    return sorted(record["snapshots"])
 
 
 def written_counts(spark: SparkSession, warehouse: str, dts: list[str]) -> DataFrame:
@@ -154,13 +182,20 @@ def stored_summaries(spark: SparkSession, warehouse: str, base: BaseTables, dt:
     if covered is None or dt not in covered:
         return None
     out = {"_snapshots": marts.Snapshots((dt,), base.doctors.where(F.col("dt") == dt),
-                                         base.hospitals.where(F.col("dt") == dt), None)}
+                                         base.hospitals.where(F.col("dt") == dt))}
     for name in SUMMARY_TABLES:
         # One partition folder, read directly: its files hold every column but dt.
         out[name] = spark.read.parquet(f"{warehouse.rstrip('/')}/{name}/dt={dt}").withColumn("dt", F.lit(dt))
     return out
 
 
+def new_summaries(base: BaseTables, warehouse: str, dts: list[str], tables: list[str]) -> dict:
+    """The summaries that marts ``tables`` need for ``dts``; only marts that count consultations read any."""
+    counted = not marts.UNCOUNTED.issuperset(tables)
+    facts = stored_facts(base, warehouse)[0] if counted else None
+    return marts.build_summaries(base, dts, facts, counted=counted)
+
+
 def write_mart_partition(spark: SparkSession, base: BaseTables, warehouse: str, table: str,
                          dt: str | None = None, as_of=None) -> DataFrame:
     """Build one mart for snapshot ``dt`` (default the newest), replace its partition, read it back.
@@ -170,6 +205,8 @@ def write_mart_partition(spark: SparkSession, base: BaseTables, warehouse: str,
     """
     d = marts.snapshot_dates(base.doctors, dt)[-1] if dt is None else dt
     summaries = stored_summaries(spark, warehouse, base, d)
+    if summaries is None:
+        summaries = new_summaries(base, warehouse, [d], [table])
     df = marts.build_mart(base, table, [d], as_of=as_of, summaries=summaries)
     path = f"{warehouse.rstrip('/')}/{table}"
     write_partition(df, path, d)
@@ -177,4 +214,4 @@ def write_mart_partition(spark: SparkSession, base: BaseTables, warehouse: str,
 
 
 __all__ = ["run_etl", "persist_summaries", "write_partitions", "write_mart_partition", "read_mart",
-           "written_counts", "record_complete", "stored_snapshots"]
+           "written_counts", "record_current", "stored_snapshots"]

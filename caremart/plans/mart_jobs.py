@@ -24,11 +24,11 @@ def warehouse_dir(spark: SparkSession, root: str) -> str:
 
 
 def mart_frames(spark: SparkSession, root: str, tables: list[str], dt: str | None = None) -> dict[str, DataFrame]:
-    """The marts for every snapshot, or for ``dt`` alone: stored ones when a full run covers these inputs, else built here.
+    """The marts for every snapshot, or for ``dt`` alone: stored ones if they are up to date, else built here.
 
-    A dashboard reads the marts the warehouse run wrote (a partition-pruned
-    Parquet scan); only when no complete run over the same input files is
-    recorded are they built from the base tables, sharing one fact grain.
+    A dashboard reads the marts the warehouse runs wrote (a partition-pruned
+    Parquet scan); only when some snapshot's input has changed since
+    are they built anew, from the consultations kept in the warehouse.
     """
     base = load_base(spark, root)
     warehouse = warehouse_dir(spark, root)
@@ -37,7 +37,7 @@ def mart_frames(spark: SparkSession, root: str, tables: list[str], dt: str | Non
         wanted = [d for d in stored if dt in (None, d)]
         return {t: etl.read_mart(spark, warehouse, t).where(F.col("dt").isin(wanted)) for t in tables}
     dts = marts.snapshot_dates(base.doctors, dt)
-    summaries = marts.build_summaries(base, dts)
+    summaries = etl.new_summaries(base, warehouse, dts, tables)
     return {t: marts.build_mart(base, t, dts, as_of=DEFAULT_AS_OF, summaries=summaries) for t in tables}
 
 
@@ -76,7 +76,8 @@ def build_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Write the six summary tables for every snapshot; rows per (summary, dt) as stored."""
     base = load_base(spark, root)
     dts = marts.snapshot_dates(base.doctors)
-    stored = etl.persist_summaries(spark, base, warehouse_dir(spark, root), dts)
+    warehouse = warehouse_dir(spark, root)
+    stored = etl.persist_summaries(spark, base, warehouse, dts, etl.stored_facts(base, warehouse)[0])
     out = None
     for name in etl.SUMMARY_TABLES:
         part = stored[name].groupBy("dt").agg(F.count(F.lit(1)).alias("row_count")) \

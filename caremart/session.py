@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,38 +70,39 @@ def job_dir(spark: SparkSession, root: str, *parts: str) -> str:
 
 
 def run_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the shared folder for one run of a job."""
-    base = "/".join([shared_dir(spark), "caremart-runs"])
-    if base.startswith("/") or base.startswith("file:"):
-        local = base[len("file:"):] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return "/".join([tempfile.mkdtemp(prefix="run-", dir=local), *parts]) if parts else tempfile.mkdtemp(prefix="run-", dir=local)
-    import uuid
-    return "/".join([base, "run-" + uuid.uuid4().hex, *parts])
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder (the shared one)."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    folder = shared_dir(spark)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir()
+    """A path under the shared folder for one run of a job; whoever writes there first makes it."""
+    return "/".join([shared_dir(spark), "caremart-runs", f"run-{uuid.uuid4().hex}", *parts])
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path`` (local, HDFS or object store), and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    files, where = _file_system(spark, path)
+    return bool(files.exists(where))
 
 
 def list_folder(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, size and change time (milliseconds) of each entry of a folder, or of the file that ``path`` is."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(hadoop_path))
+    files, where = _file_system(spark, path)
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in files.listStatus(where))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file that appears under its name when it is complete; an existing one is an error."""
+    files, where = _file_system(spark, path)
+    _, hidden = _file_system(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    out = files.create(hidden)
+    out.write(text.encode())
+    out.close()
+    if files.exists(where) or not files.rename(hidden, where):
+        raise FileExistsError(f"{path} exists: another run has finished first")
+
+
+def remove_run(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling run has made with ``run_dir`` and that nothing reads any more."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)

@@ -42,15 +42,20 @@ def table_scan(spark: SparkSession, root: str, name: str, dt: str | None = None)
 
 @dataclass(frozen=True)
 class BaseTables:
-    """The three warehouse inputs of the marts."""
+    """The three warehouse inputs of the marts.
+
+    ``stored`` is the folder or file of the consultations, if all three are whole tables whose files tell if they change.
+    """
 
     hospitals: DataFrame
     doctors: DataFrame
     consultations: DataFrame
+    stored: str | None = None
 
 
 def load_base(spark: SparkSession, root: str) -> BaseTables:
-    return BaseTables(*(table_scan(spark, root, name) for name in BASE_TABLES))
+    return BaseTables(*(table_scan(spark, root, name) for name in BASE_TABLES),
+                      stored=table_path(root, "consultations"))
 
 
 def load_catalog_base(spark: SparkSession, database: str | None = None) -> BaseTables:
@@ -59,10 +64,6 @@ def load_catalog_base(spark: SparkSession, database: str | None = None) -> BaseT
     return BaseTables(*(spark.table(prefix + name) for name in BASE_TABLES))
 
 
-def load_tables(spark: SparkSession, root: str, names: tuple[str, ...] | list[str]) -> dict[str, DataFrame]:
-    return {name: table_scan(spark, root, name) for name in names}
-
-
 def partition_path(table: str, dt: str) -> str:
     return f"{table.rstrip('/')}/dt={dt}"
 

@@ -14,8 +14,8 @@ def test_marts_are_stale_once_a_file_is_replaced_under_its_name(spark, sf0001, s
     for table in ("hospitals", "doctors", "consultations"):
         spark.read.parquet(f"{sf0001}/{table}.parquet").coalesce(1).write.parquet(f"{scratch}/in/{table}.parquet")
     base = load_base(spark, f"{scratch}/in")
-    etl.record_complete(spark, f"{scratch}/marts", base, ["20240630"])
-    assert etl.stored_snapshots(spark, f"{scratch}/marts", base) == ["20240630"]
+    etl.record_current(spark, f"{scratch}/marts", base, ["20240629", "20240630"], [])
+    assert etl.stored_snapshots(spark, f"{scratch}/marts", base) == ["20240629", "20240630"]
     path = base.consultations.inputFiles()[0].removeprefix("file://")
     with open(path, "rb") as file:
         content = file.read()

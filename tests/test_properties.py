@@ -92,12 +92,8 @@ def test_fact_tags_cover_odd_load_days(spark):
     rows = [(1, "d1", "2024-01-01", "20231231"), (2, "d1", "2024-01-02", "20240102"),
             (3, "d1", "2024-01-03", "20240103"), (4, "d1", "2024-01-04", "20240102a"),
             (5, "d1", "2024-01-05", "20240106")]
-    cons = spark.createDataFrame(rows, "consultation_id long, doctor_id string, consultation_date string, dt string")
-    for c in ("consultation_method", "disease_name", "disease_category", "patient_gender"):
-        cons = cons.withColumn(c, F.lit(None).cast("string"))
-    cons = cons.withColumn("interactions", F.lit(1))
-    grain = marts.fact_grain(cons, ["20240101", "20240103", "20240105"])
-    tags = {str(r.day): r.tag for r in grain.collect()}
+    facts = spark.createDataFrame(rows, "consultation_id long, doctor_id string, day string, dt string")
+    tags = {r.day: r.tag for r in marts.tagged_facts(facts, ["20240101", "20240103", "20240105"]).collect()}
     assert tags == {"2024-01-01": "20240101", "2024-01-02": "20240103", "2024-01-03": "20240103",
                     "2024-01-04": "20240103"}
 
