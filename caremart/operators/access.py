@@ -8,10 +8,11 @@ arrays built per user hold only the codes being checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caremart.session import run_dir
+from caremart.sources.ledger import Ledger
 
 # Role codes by priority, best first; any other code ranks after them.
 ROLE_PRIORITY = ["superadmin", "admin", "user", "guest"]
@@ -103,19 +104,21 @@ def default_role_backfill(users: DataFrame, user_role: DataFrame, roles: DataFra
             .join(by_code, "code").select("user_id", "role_id"))
 
 
-def append_default_roles(users: DataFrame, roles: DataFrame, table: str) -> DataFrame:
-    """Appends the missing default links to the ``user_role`` table at the path ``table`` and returns all its links.
+def append_default_roles(users: DataFrame, user_role: DataFrame, roles: DataFrame, given: Ledger) -> DataFrame:
+    """Appends the missing default links to those in the ledger ``given``; returns them together with ``user_role``.
 
-    A user who has a link gets none, so a second call appends nothing.
+    A user who has a link in either gets none, so a second call appends nothing.
     """
-    spark = users.sparkSession
-    links = spark.read.parquet(table)
-    missing = default_role_backfill(users, links, roles)
-    if not missing.isEmpty():
-        missing.select(*[F.col(f.name).cast(f.dataType) if f.name in missing.columns else
-                         F.lit(None).cast(f.dataType).alias(f.name) for f in links.schema.fields]
-                       ).write.mode("append").parquet(table)
-    return spark.read.schema(links.schema).parquet(table)
+    links = lambda: user_role.unionByName(given.read(user_role.schema))
+    missing = default_role_backfill(users, links(), roles)
+    folder = given.new_rows()
+    count = Observation("links")
+    missing.observe(count, F.count(F.lit(1)).alias("links")).select(
+        *[(F.col(f.name) if f.name in missing.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in user_role.schema]).write.parquet(folder)
+    if count.get["links"]:
+        given.commit(len(given.records()) + 1, folder, links=count.get["links"])
+    return links()
 
 
 def access_review(users: DataFrame, links: DataFrame, roles: DataFrame, menus: DataFrame) -> DataFrame:

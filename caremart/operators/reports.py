@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import (
-    ALL_METHODS, UNCATEGORISED, UNKNOWN_DISEASE, blank_to, not_blank, page, period_label, rank_within, valid_date, wavg,
+    ALL_METHODS, UNCATEGORISED, UNKNOWN_DISEASE, blank_to, not_blank, page, period_label, rank_within, wavg,
 )
+from caremart.operators.prepare import clean_dates
 
 # Long overview names map to wide columns by the first substring they contain:
 # hospital, doctor, consultation, disease, city, department.
@@ -30,8 +31,10 @@ def at_dt(df: DataFrame, dt: str | None = None) -> DataFrame:
     """Rows of partition ``dt``, or of the greatest ``dt`` when not given.
 
     The greatest ``dt`` is a scalar subquery, so a partitioned table is
-    pruned to one partition at run time.
+    pruned to one partition at run time. A table without ``dt`` has a single state and is taken whole.
     """
+    if "dt" not in df.columns:
+        return df
     return df.where(F.col("dt") == (F.lit(dt) if dt is not None else latest_dt(df)))
 
 
@@ -163,11 +166,7 @@ def consultation_trend(mart: DataFrame, start: str | None = None, end: str | Non
     a bound that doesn't begin with a ``yyyy-MM-dd`` date gives no rows. ``limit`` keeps the latest periods.
     """
     label = period_label("consultation_date", period)
-    rows = mart.where(F.col("consultation_count") > 0).where(F.col("consultation_date").isNotNull())
-    if start is not None:
-        rows = rows.where(F.col("consultation_date") >= valid_date(F.lit(start)))
-    if end is not None:
-        rows = rows.where(F.col("consultation_date") <= valid_date(F.lit(end)))
+    rows = clean_dates(mart.where(F.col("consultation_count") > 0), "consultation_date", start, end)
     out = rows.groupBy(label.alias("period")).agg(*_trend_measures())
     if limit is not None:
         out = out.orderBy(F.col("period").desc()).limit(limit)
@@ -393,6 +392,8 @@ def chart_table(marts: dict[str, DataFrame], chart: str, limit: int = 20) -> Dat
         return daily_trend_chart(marts["ads_consultation_trend"], limit)
     if chart == "satisfaction":
         return disease_breakdown(marts["ads_disease_analysis"], limit=limit)
+    if chart not in TABLE_SPECS:
+        raise ValueError(f"there is no chart {chart}")
     table, order = TABLE_SPECS[chart]
     rows = marts[table]
     if order is not None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremart.functions.exprs import DEFAULT_AS_OF
 from caremart.operators import access
-from caremart.session import run_dir
+from caremart.session import job_dir
+from caremart.sources.ledger import Ledger
 from caremart.sources.warehouse import table_scan
 
 # The permission codes checked by the sync and export screens.
@@ -36,7 +37,15 @@ def entitlement_audit(spark, root):
                                     _t(spark, root, "roles"), REQUIRED_CODES, require_all=False)
 
 
+def _completed_links(spark: SparkSession, root: str) -> DataFrame:
+    """All role links, with the default ones that were missing appended to a lasting table."""
+    return access.append_default_roles(_t(spark, root, "users"), _t(spark, root, "user_role"), _t(spark, root, "roles"),
+                                       Ledger(spark, job_dir(spark, root, "default_roles")))
+
+
 def default_role_backfill(spark, root):
+    """Appends the default links and returns all that the loaded links lack."""
+    _completed_links(spark, root)
     return access.default_role_backfill(_t(spark, root, "users"), _t(spark, root, "user_role"),
                                         _t(spark, root, "roles"))
 
@@ -59,9 +68,6 @@ def menu_move_check(spark, root):
 
 
 def access_review(spark: SparkSession, root: str) -> DataFrame:
-    """Completes a copy of the role links with the missing default roles, then reviews every account over it."""
-    users, roles = _t(spark, root, "users"), _t(spark, root, "roles")
-    table = f"{run_dir(spark)}/user_role"
-    _t(spark, root, "user_role").write.parquet(table)
-    links = access.append_default_roles(users, roles, table)
-    return access.access_review(users, links, roles, _t(spark, root, "menus"))
+    """Completes the role links with the missing default roles, then reviews every account over them."""
+    return access.access_review(_t(spark, root, "users"), _completed_links(spark, root), _t(spark, root, "roles"),
+                                _t(spark, root, "menus"))

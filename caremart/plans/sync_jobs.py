@@ -12,14 +12,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caremart.operators import marts, prepare
-from caremart.plans import sync
-from caremart.plans.mart_jobs import mart_frames
+from caremart.plans import collection, etl, sync
+from caremart.plans.mart_jobs import mart_etl_run, mart_frames, warehouse_dir
 from caremart.session import job_dir, run_dir
-from caremart.sources import files, warehouse
+from caremart.sources import warehouse
 from caremart.sources.jdbc import JdbcTarget
+from caremart.sources.ledger import Ledger
 from caremart.sources.warehouse import table_path, table_scan
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -65,7 +67,8 @@ def serving_db(spark: SparkSession, root: str) -> JdbcTarget:
 def table_sync_full(spark: SparkSession, root: str) -> DataFrame:
     src = table_path(root, "consultations")
     target = sync.Target(path=job_dir(spark, root, "sync", "consultations"))
-    return sync.sync_full(spark.read.parquet(src), target, mapping=None, source_path=src)
+    return sync.sync_full(spark.read.parquet(src), target, mapping=None, source_path=src,
+                          task=_task(spark, root, "sync_consultations"))
 
 
 def table_sync_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -93,16 +96,39 @@ def mart_publish(spark: SparkSession, root: str) -> DataFrame:
     return sync.publish_database(tables, serving_db(spark, root), prefix="ads_")
 
 
+def _task(spark: SparkSession, root: str, name: str) -> Ledger:
+    """The lasting ledger of a collection or sync task."""
+    return Ledger(spark, job_dir(spark, root, "tasks", name))
+
+
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """First run of an ingest task over the audit log: no stored mark, so every row is taken."""
-    folder = run_dir(spark)
-    return files.run_incremental_ingest(spark, table_scan(spark, root, "audit_logs"), "created_at",
-                                        f"{folder}/target", f"{folder}/state", "audit_logs")
+    """Takes the audit rows above the task's stored mark and returns the rows of the newest run that took any."""
+    audit, task = table_scan(spark, root, "audit_logs"), _task(spark, root, "audit_logs")
+    collection.collect(task, audit, "created_at")
+    newest = task.records()[-1:]
+    mark = F.lit(newest[0]["mark"] if newest else None).cast(audit.schema["created_at"].dataType)
+    return collection.collected(task, audit.schema, records=newest).withColumn("new_mark", mark)
 
 
 def ingest_with_rejects(spark: SparkSession, root: str) -> DataFrame:
-    folder = run_dir(spark)
-    return files.ingest_with_rejects(table_scan(spark, root, "consultations"), f"{folder}/good", f"{folder}/rejects")
+    record = collection.collect_all(_task(spark, root, "typed_consultations"), table_scan(spark, root, "consultations"),
+                                    *collection.consultation_rules())
+    counts = ("total_records", "success_records", "failed_records")
+    return spark.createDataFrame([tuple(record[c] for c in counts)], ", ".join(f"{c} bigint" for c in counts))
+
+
+def scheduled_collection(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly collection of consultations up to date: one row for each run that took any."""
+    runs = collection.collect_weekly(_task(spark, root, "weekly_consultations"), table_scan(spark, root, "consultations"),
+                                     "created_at", *collection.consultation_rules())
+    return runs.drop("run").withColumnRenamed("mark", "new_mark")
+
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds every mart of every snapshot, then replaces and compares the copies that the dashboard is served from."""
+    mart_etl_run(spark, root)
+    tables = {name: etl.read_mart(spark, warehouse_dir(spark, root), name) for name in marts.MART_SCHEMAS}
+    return sync.refresh_served(tables, serving_db(spark, root))
 
 
 def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,12 @@
-"""File ingestion: declared-schema reads of CSV, JSON or Parquet, high-water marks, reject splits."""
+"""Files in CSV, JSON or Parquet with a declared schema."""
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caremart.operators.prepare import split_rejects
-from caremart.functions.exprs import valid_date
-from caremart.session import list_folder, path_exists
+from caremart.session import list_folder
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # CSV marks NULL with \N so that an empty string stays an empty string.
@@ -56,75 +52,3 @@ def ingest_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
         rows = rows.where(F.expr(condition))
     rows.write.mode("overwrite").parquet(target)
     return spark.read.schema(schema).parquet(target)
-
-
-def ingest_since(df: DataFrame, field: str, last_value=None) -> DataFrame:
-    """Rows whose ``field`` is strictly above ``last_value`` (all non-NULL ones when it is NULL).
-
-    ``new_mark`` on every row is the greatest selected value, or the old
-    mark when nothing is selected. The predicate is a literal comparison,
-    so Parquet skips row groups below the mark.
-    """
-    dtype = df.schema[field].dataType
-    rows = df.where(F.col(field).isNotNull())
-    if last_value is not None:
-        rows = rows.where(F.col(field) > F.lit(str(last_value)).cast(dtype))
-    mark = rows.agg(F.max(field).alias("new_mark"))
-    if last_value is not None:
-        mark = mark.select(F.coalesce("new_mark", F.lit(str(last_value)).cast(dtype)).alias("new_mark"))
-    return rows.crossJoin(F.broadcast(mark))
-
-
-def read_mark(spark: SparkSession, state_path: str, task: str) -> str | None:
-    """The stored high-water mark of ``task``, or None before its first run."""
-    if not path_exists(spark, state_path):
-        return None
-    rows = spark.read.json(state_path).where(F.col("task") == task).orderBy(F.col("run").desc()).limit(1).collect()
-    return rows[0]["mark"] if rows else None
-
-
-def store_mark(spark: SparkSession, state_path: str, task: str, mark, run: int) -> None:
-    """Append the task's new mark to its state folder (one small JSON record per run)."""
-    record = json.dumps({"task": task, "mark": None if mark is None else str(mark), "run": run})
-    spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("append").text(state_path)
-
-
-def run_incremental_ingest(spark: SparkSession, df: DataFrame, field: str, target: str, state_path: str,
-                           task: str) -> DataFrame:
-    """Append rows above the task's stored mark to ``target`` and store the new mark."""
-    last = read_mark(spark, state_path, task)
-    selected = ingest_since(df, field, last)
-    obs = Observation("ingest")
-    selected.observe(obs, F.max("new_mark").alias("mark"), F.count(F.lit(1)).alias("n")) \
-        .drop("new_mark").write.mode("append").parquet(target)
-    result = obs.get
-    runs = spark.read.json(state_path).where(F.col("task") == task).count() if path_exists(spark, state_path) else 0
-    new_mark = result["mark"] if result["mark"] is not None else last
-    store_mark(spark, state_path, task, new_mark, runs + 1)
-    return selected
-
-
-def ingest_with_rejects(df: DataFrame, good_path: str, reject_path: str,
-                        date_column: str = "consultation_date", int_column: str = "interactions") -> DataFrame:
-    """Write rows that convert to the typed schema and quarantine the others with a reason.
-
-    A row converts when its date is NULL or starts with a valid
-    ``yyyy-MM-dd`` date and its integer column is NULL or integral. Counts
-    are taken while the two outputs are written.
-    """
-    spark = df.sparkSession
-    int_ok = (F.col(int_column).isNull()
-              | F.col(int_column).cast("string").rlike(r"^\s*[-+]?[0-9]+\s*$"))
-    checks = {
-        f"{date_column} is not a yyyy-MM-dd date": F.col(date_column).isNull() | valid_date(date_column).isNotNull(),
-        f"{int_column} is not an integer": int_ok,
-    }
-    good, rejects = split_rejects(df, checks)
-    typed = good.withColumn(date_column, valid_date(date_column)).withColumn(int_column,
-                                                                             F.col(int_column).cast("long"))
-    good_obs, bad_obs = Observation("good"), Observation("rejects")
-    typed.observe(good_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(good_path)
-    rejects.observe(bad_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(reject_path)
-    ok, bad = int(good_obs.get["n"]), int(bad_obs.get["n"])
-    return spark.createDataFrame([(ok + bad, ok, bad)],
-                                 "total_records bigint, success_records bigint, failed_records bigint")

@@ -3,6 +3,7 @@
 from pyspark.sql import Row
 
 from caremart.operators import access, reports
+from caremart.sources.ledger import Ledger
 
 MENUS = "id bigint, parent_id bigint, is_active boolean"
 
@@ -31,11 +32,11 @@ def test_default_roles_are_appended_once(spark, scratch):
     users = spark.createDataFrame([(1, True, True), (2, False, True), (3, False, False), (4, False, False)],
                                   "id bigint, is_superuser boolean, is_staff boolean")
     roles = spark.createDataFrame([(10, "superadmin"), (11, "admin"), (12, "user")], "id bigint, code string")
-    table = f"{scratch}/user_role"
-    spark.createDataFrame([(4, 11)], "user_id bigint, role_id bigint").write.parquet(table)
+    links, given = spark.createDataFrame([(4, 11)], "user_id bigint, role_id bigint"), Ledger(spark, f"{scratch}/given")
     want = [(1, 10), (2, 11), (3, 12), (4, 11)]
-    assert _rows(access.append_default_roles(users, roles, table)) == want
-    assert _rows(access.append_default_roles(users, roles, table)) == want
+    assert _rows(access.append_default_roles(users, links, roles, given)) == want
+    assert _rows(access.append_default_roles(users, links, roles, given)) == want
+    assert [record["links"] for record in given.records()] == [3]
 
 
 def test_trend_bounds_cut_days_before_weeks(spark):

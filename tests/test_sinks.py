@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from caremart.plans import etl, sync
+from caremart.plans import collection, etl, sync
 from caremart.sources import files
 from caremart.sources.jdbc import JdbcTarget
+from caremart.sources.ledger import Ledger
 from caremart.sources.warehouse import write_partition
 
 
@@ -84,12 +85,13 @@ def test_high_water_mark_round_trip(spark, scratch):
     import datetime as dt
     rows = [(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 1, 2)), (3, None)]
     df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
-    first = files.run_incremental_ingest(spark, df, "created_at", f"{scratch}/t", f"{scratch}/s", "task")
-    assert sorted(r.id for r in first.collect()) == [1, 2]
+    task = Ledger(spark, f"{scratch}/task")
+    ids = lambda records=None: sorted(r.id for r in collection.collected(task, df.schema, records=records).collect())
+    assert ids([collection.collect(task, df, "created_at")]) == [1, 2]
     more = spark.createDataFrame(rows + [(4, dt.datetime(2024, 1, 3))], "id long, created_at timestamp_ntz")
-    second = files.run_incremental_ingest(spark, more, "created_at", f"{scratch}/t", f"{scratch}/s", "task")
-    assert [r.id for r in second.collect()] == [4]
-    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2, 4]
+    assert ids([collection.collect(task, more, "created_at")]) == [4]
+    assert collection.collect(task, more, "created_at") is None
+    assert ids() == [1, 2, 4]
 
 
 def test_csv_round_trip_keeps_nulls_and_empty_strings(spark, scratch):
@@ -115,3 +117,38 @@ def test_jdbc_round_trip_keeps_values_and_types(spark, scratch, sf0001):
     stored = spark.read.parquet(target)
     assert stored.schema.simpleString() == users.schema.simpleString(), (stored.schema.simpleString(), users.schema.simpleString())
     assert sorted(stored.collect()) == sorted(users.collect())
+
+
+def test_a_failed_copy_leaves_the_served_table(spark, scratch, monkeypatch):
+    from caremart.sources import jdbc
+    db = JdbcTarget(f"jdbc:derby:{scratch}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    served = lambda: sorted(tuple(r) for r in jdbc.jdbc_table(spark, db, "ads_x").collect())
+    old = spark.createDataFrame([(1, 0.1, None), (1, 0.1, None)], "k bigint, v double, s string")
+    assert jdbc.replace_table(old, db, "ads_x") == 2 and served() == [(1, 0.1, None)] * 2
+    new = spark.createDataFrame([(2, 0.3, "")], "k bigint, v double, s string")
+    write = jdbc.jdbc_write
+    monkeypatch.setattr(jdbc, "jdbc_write", lambda df, *args, **kwargs: write(df.withColumn("k", F.lit(7).cast("long")), *args, **kwargs))
+    with pytest.raises(RuntimeError, match="differ"):
+        jdbc.replace_table(new, db, "ads_x")
+    assert served() == [(1, 0.1, None)] * 2
+    monkeypatch.undo()
+    assert jdbc.replace_table(new, db, "ads_x") == 1 and served() == [(2, 0.3, "")]
+
+
+def test_refresh_reports_each_served_mart(spark, scratch):
+    db = JdbcTarget(f"jdbc:derby:{scratch}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    schema = "k string, consultation_count bigint, dt string"
+    tables = {"ads_a": spark.createDataFrame([("x", 3, "1"), ("y", 4, "2"), ("y", None, "2")], schema),
+              "ads_b": spark.createDataFrame([], schema), "ads_c": spark.createDataFrame([("x", "1")], "k string, dt string"),
+              "ads_d": spark.createDataFrame([({"a": 1}, "1")], "m map<string,int>, dt string")}
+    for _ in range(2):
+        assert [tuple(r) for r in sync.refresh_served(tables, db).collect()] == [
+            ("ads_a", 2, 3, 3, 7, "success"), ("ads_b", 0, 0, 0, 0, "success"), ("ads_c", 1, 1, 1, None, "success"),
+            ("ads_d", 1, 1, 0, None, "failed")]
+
+
+def test_full_sync_records_its_count(spark, scratch):
+    task = Ledger(spark, f"{scratch}/task")
+    for _ in range(2):
+        sync.sync_full(spark.range(5).toDF("id"), sync.Target(path=f"{scratch}/t"), task=task)
+    assert [tuple(r) for r in task.table("run int, rows_copied bigint").collect()] == [(1, 5), (2, 5)]
