@@ -9,7 +9,6 @@ every task, one merge), combined with one-row cross joins.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -409,101 +408,6 @@ def rate_violations(events: DataFrame, key: str = "ip_address", window_s: int =
         (F.col("request_count") > max_requests).alias("flagged"))
 
 
-LOCK_WINDOW_S = 300
-LOCK_AFTER = 5
-LOCK_FOR_S = 900
-MAX_DELAY_S = 60
-
-
-def lockout_audit(audit: DataFrame) -> DataFrame:
-    """Replay login successes and failures per username: attempts, lock state and retry delay.
-
-    The replay is order-dependent, but its state resets completely at two
-    kinds of event: one that follows a quiet gap longer than both the lock
-    and the counting window, and a success that no failure of the last
-    lock period can have locked. Both tests look back at most one lock
-    period, so they run in (username, lock-period bucket) partitions holding
-    one bucket of context, the same way as the sliding request counts; each
-    event then takes the latest reset at or before it as its segment. The
-    segments are hash-partitioned and sorted, and each task streams its rows
-    through the state machine in Arrow batches. No step holds a user's whole
-    history in one task.
-    """
-    action = F.lower("action")
-    events = (audit.where(F.col("username").isNotNull() & (F.col("username") != ""))
-              .where(action.isin("login", "login_failed"))
-              .select("id", "username", "created_at",
-                      epoch_micros("created_at").alias("t_us"),
-                      (action == "login_failed").alias("failure")))
-    look_us = max(LOCK_FOR_S, LOCK_WINDOW_S) * 1_000_000
-    lock_us = LOCK_FOR_S * 1_000_000
-    events = events.withColumn("bucket", F.floor(F.col("t_us") / F.lit(look_us)))
-    own = events.withColumn("own", F.lit(True))
-    context = events.withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
-    wb = Window.partitionBy("username", "bucket").orderBy("t_us", "id")
-    prev_t = F.lag("t_us").over(wb)
-    last_failure = F.max(F.when(F.col("failure"), F.col("t_us"))).over(
-        wb.rowsBetween(Window.unboundedPreceding, -1))
-    reset = (prev_t.isNull() | (F.col("t_us") - prev_t > look_us)
-             | (~F.col("failure") & (last_failure.isNull() | (last_failure <= F.col("t_us") - lock_us))))
-    flagged = own.unionByName(context).withColumn("reset", reset).where("own")
-    key = F.when(F.col("reset"), F.struct("t_us", "id"))
-    flagged = flagged.withColumn("in_bucket", F.max(key).over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-    # One row per (username, bucket): bounded by the calendar, not by the events.
-    carry = (flagged.groupBy("username", "bucket").agg(F.max(key).alias("last_reset"))
-             .withColumn("carried", F.max("last_reset").over(
-                 Window.partitionBy("username").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)))
-             .select("username", "bucket", "carried"))
-    events = (flagged.join(carry, ["username", "bucket"])
-              .select("id", "username", "created_at", "t_us", "failure",
-                      F.coalesce("in_bucket", "carried")["id"].alias("segment")))
-    n_parts = int(audit.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (events.repartition(n_parts, "username", "segment")
-               .sortWithinPartitions("username", "segment", "t_us", "id"))
-    schema = ("id long, username string, created_at timestamp_ntz, attempts int, locked boolean, "
-              "lock_remaining_s long, delay_s long")
-    window_us, lock_after, lock_for_us, max_delay_s = (LOCK_WINDOW_S * 1_000_000, LOCK_AFTER,
-                                                       LOCK_FOR_S * 1_000_000, MAX_DELAY_S)
-
-    # Defined here so that it travels to the Python workers by value.
-    def replay(batches):
-        key, n, w0, lock_end = None, 0, 0, None
-        for pdf in batches:
-            ids, users, segs = pdf["id"].to_numpy(), pdf["username"].to_numpy(), pdf["segment"].to_numpy()
-            ts, fails = pdf["t_us"].to_numpy(), pdf["failure"].to_numpy()
-            size = len(pdf)
-            attempts = [0] * size
-            locked = [False] * size
-            remaining = [0] * size
-            delay = [0] * size
-            for i in range(size):
-                k = (users[i], segs[i])
-                if k != key:
-                    key, n, w0, lock_end = k, 0, 0, None
-                t = int(ts[i])
-                if lock_end is not None and t < lock_end:
-                    attempts[i], locked[i], remaining[i] = n, True, (lock_end - t) // 1_000_000
-                    continue
-                if fails[i]:
-                    if n == 0 or t >= w0 + window_us:
-                        n, w0 = 1, t
-                    else:
-                        n += 1
-                    delay[i] = min(2 ** n, max_delay_s)
-                    attempts[i] = n
-                    if n >= lock_after:
-                        lock_end = t + lock_for_us
-                        locked[i], remaining[i] = True, lock_for_us // 1_000_000
-                        n = 0
-                else:
-                    n = 0
-            yield pd.DataFrame({"id": ids, "username": users, "created_at": pdf["created_at"],
-                                "attempts": pd.array(attempts, dtype="int32"), "locked": locked,
-                                "lock_remaining_s": remaining, "delay_s": delay})
-
-    return ordered.mapInPandas(replay, schema)
-
-
 # ------------------------------------------------------------ client details
 
 # Browser and OS names as matched in the agent string, first match wins.

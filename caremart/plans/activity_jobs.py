@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import DEFAULT_AS_OF
-from caremart.operators import activity, reports
+from caremart.operators import activity, lockout, reports
 from caremart.operators.marts import MART_SCHEMAS
 from caremart.plans.mart_jobs import mart_frames
 from caremart.sources.warehouse import BASE_TABLES, LOG_TABLES, row_count_audit, table_scan
@@ -133,7 +133,7 @@ def rate_violations(spark, root):
 
 
 def lockout_audit(spark, root):
-    return activity.lockout_audit(_t(spark, root, "audit_logs"))
+    return lockout.lockout_audit(_t(spark, root, "audit_logs"))
 
 
 def enrich_clients(spark, root):

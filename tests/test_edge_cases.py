@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import half_up_change, mask, relative_age, as_of_lit
-from caremart.operators import activity, prepare, reports
+from caremart.operators import activity, prepare, reports, lockout
 from caremart.operators.access import hierarchy_visible
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
@@ -132,7 +132,7 @@ def test_sliding_window_counts(spark):
 def test_lockout_replay(spark):
     rows = [(i + 1, "alice", at(s), "LOGIN_FAILED") for i, s in enumerate([0, 10, 20, 30, 40, 100, 1000])]
     audit = spark.createDataFrame(rows, "id long, username string, created_at timestamp_ntz, action string")
-    out = sorted(activity.lockout_audit(audit).collect(), key=lambda r: r.id)
+    out = sorted(lockout.lockout_audit(audit).collect(), key=lambda r: r.id)
     assert [r.attempts for r in out[:5]] == [1, 2, 3, 4, 5]
     assert out[4].locked and out[4].lock_remaining_s == 900
     assert out[5].locked and out[5].lock_remaining_s == 840
@@ -222,5 +222,5 @@ def test_lockout_replay_matches_whole_history_replay(spark):
             events.append((ident, user, t, rng.random() < 0.7))
     df = spark.createDataFrame([(i, u, at(t), "LOGIN_FAILED" if f else "Login") for i, u, t, f in events],
                                "id long, username string, created_at timestamp_ntz, action string")
-    got = {r.id: (r.attempts, r.locked, r.lock_remaining_s, r.delay_s) for r in activity.lockout_audit(df).collect()}
+    got = {r.id: (r.attempts, r.locked, r.lock_remaining_s, r.delay_s) for r in lockout.lockout_audit(df).collect()}
     assert got == _replay_whole_history(events)
