@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 #: Marks of the template: a turn is its role, its text and an end.
 ROLE, TEXT, END = "<|role|>", "<|text|>", "<|end|>\n"
-#: Tokens that the marks of a turn take.
-MARK_TOKENS = 4
 #: Where a text could be taken for this or another common chat template, a backslash breaks the control string up;
 #: backslashes of the text itself are doubled.
 CONTROL = r"(\\)|(?<=<)(?=\|(?:role|text|end)\||/?s>|<SYS>>|</SYS>>)|(?<=\[)(?=/?INST\])"
@@ -26,17 +24,22 @@ def unescaped(text: Column) -> Column:
 
 
 def turn_tokens(text: Column) -> Column:
-    """About how many tokens a turn takes: up to four letters or digits, or one other sign, each."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|[^\s\p{L}\p{N}]")) + MARK_TOKENS
+    """How many tokens a text takes at most, by a cautious rule that holds for byte-level vocabularies in any script.
+
+    Two ASCII letters or digits, one other sign, and each white space but a single one count as a token; so does every
+    byte of a character beyond ASCII.
+    """
+    pieces = F.regexp_count(text, F.lit(r"[A-Za-z0-9]{1,2}|[^\sA-Za-z0-9]|\s(?=\s)|[^\S ]"))
+    return pieces + F.octet_length(text) - F.char_length(text)
 
 
 def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 128) -> DataFrame:
-    """Windows of about ``budget`` tokens that hold every turn, each as a new turn exactly once.
+    """Windows of at most ``budget`` tokens that hold every turn, each as a new turn exactly once.
 
     Returns ``conv_id``, ``window`` (from 0), ``formatted``, ``loss`` (the characters of ``formatted`` to learn from: the
     texts of new assistant turns) and ``repeated`` (how many turns at the start an earlier window has had). A turn's
     place in the running sum of tokens decides its window. Turns that lie whole in one stretch of the sum share a
-    window, and a turn across a border has one to itself, as has one longer than the budget. Later windows repeat
+    window, and a turn across a border has one to itself, as has one longer than the budget, which alone may exceed it. Later windows repeat
     the opening system turn and the latest turns that fit into ``history`` tokens, outside the loss.
 
     Turns go by ``turn``, equal ones by role and text; null roles and texts count as empty, a null turn comes first,
@@ -45,17 +48,17 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 12
     turns = turns.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
                          F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    placed = turns.withColumn("tokens", turn_tokens(F.col("text"))).select(
+    turns = turns.withColumn("turn_text", F.concat(F.lit(ROLE), escaped(F.col("role")), F.lit(TEXT), escaped(F.col("text")),
+                                                   F.lit(END)))
+    placed = turns.withColumn("tokens", turn_tokens(F.col("turn_text"))).select(
         "*", F.row_number().over(order).alias("number"),
         (F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")).alias("before"))
-    marked = placed.withColumn("turn_text", F.concat(F.lit(ROLE), escaped(F.col("role")), F.lit(TEXT),
-                                                     escaped(F.col("text")), F.lit(END)))
     # The opening system turn goes to every window, so the others have that much less room.
     by_place = Window.partitionBy("conv_id").orderBy("before")
     opening = (F.col("number") == 1) & (F.col("role") == "system")
     system = F.first(F.when(opening, F.struct("turn_text", "tokens"))).over(by_place.rowsBetween(Window.unboundedPreceding, 0))
     recent = F.collect_list(F.when(~opening, F.col("turn_text"))).over(by_place.rangeBetween(-history, -1))
-    placed = marked.select("*", system.alias("system"), recent.alias("recent"), opening.alias("opening"))
+    placed = placed.select("*", system.alias("system"), recent.alias("recent"), opening.alias("opening"))
     room = F.greatest(F.lit(1), F.lit(budget - history) - F.coalesce("system.tokens", F.lit(0)))
     at = F.col("before") - F.coalesce("system.tokens", F.lit(0))
     stretch = F.when(F.col("opening"), F.lit(0)).otherwise(F.floor(at / room))
@@ -90,7 +93,10 @@ def read_turns(formatted: Column) -> Column:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Formats conversations and reads the result back: per conversation its turns and what is learned, as checksums."""
+    """Formats conversations and reads the result back: per conversation its turns and what is learned, as checksums.
+
+    Null, repeated and clashing values are treated as in ``format_conversations``; no turns give no rows.
+    """
     windows = format_conversations(turns)
     new = F.slice(read_turns(F.col("formatted")), F.col("repeated") + 1, F.lit(2147483647))
     learned = F.array_join(F.transform("loss", lambda s: unescaped(

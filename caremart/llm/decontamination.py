@@ -56,14 +56,8 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, begin, add, lambda seen: seen["count"])
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Which words of each document lie in a passage of ``size`` words that an item of ``items`` also has.
-
-    Returns ``doc_id``, ``n_words``, ``n_hit`` and the ``items`` found, sorted. Each document word that is the rarest of
-    some window is compared around its place, if the window fits there. Null, empty and wordless texts have no
-    hits, nor has any document without items to look for; items with a null id or no words are ignored. Rows equal in
-    ``doc_id`` and text count once; other columns are ignored.
-    """
+def _found(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """What ``find_contamination`` returns, with the ``text_key`` of each text."""
     docs = docs.select("doc_id", "text")
     windows = stored(benchmark_windows(items, docs, size).where("count > 0"), "rarest-words")
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
@@ -86,13 +80,30 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
     return reduce(DataFrame.unionByName, found).groupBy("doc_id", "text_key", "n_words").agg(
         _covered(F.array_sort(F.collect_set("span"))).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
-    ).select("doc_id", F.col("n_words").cast("bigint"), F.col("n_hit").cast("bigint"), "items")
+    ).select("doc_id", "text_key", F.col("n_words").cast("bigint"), F.col("n_hit").cast("bigint"), "items")
+
+
+def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
+    """Which words of each document lie in a passage of ``size`` words that an item of ``items`` also has.
+
+    Returns ``doc_id``, ``n_words``, ``n_hit`` and the ``items`` found, sorted. Each document word that is the rarest of
+    some window is compared around its place, if the window fits there. Null, empty and wordless texts have no
+    hits, nor has any document without items to look for; items with a null id or no words are ignored. Rows equal in
+    ``doc_id`` and text count once; other columns are ignored.
+    """
+    return _found(docs, items, size).drop("text_key")
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a passage of an item."""
-    hit = stored(find_contamination(docs, items).where("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return docs.join(sized(hit, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a passage of an item.
+
+    Rows are told apart by id and text, so each row that holds a passage goes, repeated or without an id. All others stay
+    as they are, with null and empty texts and all columns.
+    """
+    hit = _found(docs, items, WINDOW).where("n_hit > 0").select(F.col("doc_id").alias("hit"), "text_key")
+    hit = sized(stored(hit, "contaminated"), BROADCAST_IDS)
+    same = docs["doc_id"].eqNullSafe(hit["hit"]) & (F.xxhash64(docs["text"]) == hit["text_key"])
+    return docs.join(hit, same, "left_anti")
 
 
 def corpus_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.llm.store import even_sample, sized, stored
+
 UNKNOWN = "und"
-#: Slots for sequences of three letters, and how many labelled documents the model is fitted on at most.
-SLOTS, TRAINING_DOCUMENTS = 1 << 16, 20_000
+#: Slots for sequences of three letters, and how many labelled documents of each language the model is fitted on at most.
+SLOTS, TRAINING_DOCUMENTS = 1 << 16, 5_000
+#: Texts whose checksums are sent to every executor; more are joined by shuffle.
+BROADCAST_TEXTS = 1_000_000
 #: A document is read in segments of so many sequences, each taken to be in one language.
 SEGMENT = 96
 #: Rounds of expectation and maximisation.
@@ -101,16 +105,15 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def train_languages(docs: DataFrame) -> LanguageModel:
+def train_languages(docs: DataFrame, sizes: DataFrame | None = None) -> LanguageModel:
     """Fits a model on ``text`` and ``lang`` of documents that aren't held out.
 
-    Of more than TRAINING_DOCUMENTS labelled documents an even sample of about that size is read.
+    Of each language an even sample of about TRAINING_DOCUMENTS is read, or all if it has fewer; every language is
+    learned, however rare. ``sizes`` is as in ``even_sample``.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
-                          & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
-    total = labelled.select("doc_id").count()
-    share = min(1.0, TRAINING_DOCUMENTS / max(total, 1))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+                          & ~F.coalesce(held_out(F.col("doc_id")), F.lit(True))).select("doc_id", "lang", "text")
+    sample = even_sample(labelled, "lang", "doc_id", TRAINING_DOCUMENTS, sizes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -169,6 +172,18 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         predict, "doc_id bigint, lang_pred string, score double, shares map<string,double>")
 
 
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without those in which no language can be told: null texts and texts without a letter.
+
+    The model learns from the ``lang`` of these documents. What is decided depends on the text alone, so repeated rows and
+    those with a null ``doc_id`` are treated alike. All columns are kept.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")  # a checksum names the text
+    found = predict_languages(texts, train_languages(docs)).where(F.col("lang_pred") == UNKNOWN)
+    unknown = stored(found.select(F.col("doc_id").alias("unknown")).distinct(), "texts-without-language")
+    return docs.join(sized(unknown, BROADCAST_TEXTS), F.xxhash64(docs["text"]) == unknown["unknown"], "left_anti")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document of the corpus, learned from those that aren't held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 #: The elements of Creative Commons licenses, as their names write them.
 _ELEMENTS = {"BY": ["Attribution"], "NC": ["NonCommercial", "Non-Commercial"], "SA": ["ShareAlike", "Share Alike"],
              "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"]}
+_CODES = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
 
 
 def _creative_commons(code: str, version: str) -> list[tuple[str, str]]:
@@ -25,10 +26,17 @@ def _creative_commons(code: str, version: str) -> list[tuple[str, str]]:
     return [(f"CC-{code}-{version}", form) for form in forms]
 
 
+def _any_version(code: str) -> list[tuple[str, str]]:
+    """Long forms that name no version."""
+    names = product(*(_ELEMENTS[element] for element in code.split("-")))
+    return [(f"LicenseRef-CC-{code}", f"Creative Commons {'-'.join(name)} License") for name in names]
+
+
 def _gnu(code: str, kind: str, version: str) -> list[tuple[str, str]]:
     """Short and long forms of one license, for this version alone and for later ones too."""
     name, number = f"GNU {kind} Public License", version.removesuffix(".0")
     return [(f"{code}-{version}-only", f"under the {name}, version {number}"),
+            (f"{code}-{version}-only", f"GNU {code} version {number}"), (f"{code}-{version}-only", f"GNU {code} v{number}"),
             (f"{code}-{version}-or-later", f"under the {name}, version {number} or later"),
             (f"{code}-{version}-or-later", f"redistribute it and/or modify it under the terms of the {name} as published by "
                                            f"the Free Software Foundation, either version {number} of the License, or")]
@@ -38,9 +46,14 @@ def _gnu(code: str, kind: str, version: str) -> list[tuple[str, str]]:
 NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
+    ("MIT", "under the terms of the MIT license"),
+    ("MIT", "The MIT License"),
+    ("MIT", "MIT License Copyright"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     *_gnu("GPL", "General", "2.0"), *_gnu("GPL", "General", "3.0"),
     *_gnu("LGPL", "Lesser General", "2.1"), *_gnu("LGPL", "Lesser General", "3.0"),
     *_gnu("AGPL", "Affero General", "3.0"),
@@ -64,8 +77,9 @@ NOTICES = [
              "be held liable for any damages arising from the use of this software"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC0-1.0", "CC0 1.0"),
-    *(notice for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
-      for version in ("1.0", "2.0", "2.5", "3.0", "4.0") for notice in _creative_commons(code, version)),
+    *(notice for code in _CODES for notice in _any_version(code)),
+    *(notice for code in _CODES for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+      for notice in _creative_commons(code, version)),
     ("LicenseRef-all-rights-reserved", "All rights reserved"),
 ]
 NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in NOTICES)

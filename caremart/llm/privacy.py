@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.llm.spans import no_spans, pattern_spans, replaced, span_list
+from caremart.llm.spans import blanked, no_spans, pattern_spans, replaced, span_list
 from caremart.llm.store import sized, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -56,19 +56,6 @@ def personal_data(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """The text with spaces in place of the spans, so that all other characters keep their places."""
-
-    def blank(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        spaces = F.repeat(F.lit(" "), (span["end"] - F.greatest(done["at"], span["start"])).cast("int"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], gap, spaces).alias("text"))
-
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
-    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), begin, blank, lambda done: F.concat(
-        done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2147483647))))).otherwise(text)
-
-
 def _terms(words: Column) -> Column:
     """The distinct words, in lower case."""
     return F.array_distinct(F.transform(words, F.lower))
@@ -117,15 +104,10 @@ def disclosing_terms(read: DataFrame) -> DataFrame:
             .groupBy("entity").agg(F.collect_set("term").alias("terms")))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Every document's ``doc_id`` and ``spans``: personal data kind by kind, then the ``term``s that disclose it.
-
-    Terms are looked for in documents that hold the entity they disclose, so other documents are left alone. Null and
-    empty texts have no spans. Repeated rows are returned each; rows with a null ``doc_id`` keep their personal
-    data but get no terms; other columns are ignored.
-    """
-    read = docs.select("doc_id", "text").withColumn("spans", personal_data(F.col("text")))
-    read = stored(read.withColumn("text", _blanked(F.col("text"), F.col("spans"))), "personal-data")
+def _found(docs: DataFrame, row: Column) -> DataFrame:
+    """``row`` of each document with the ``spans`` of its personal data and the terms that disclose it."""
+    read = docs.select("doc_id", "text", row.alias("row")).withColumn("spans", personal_data(F.col("text")))
+    read = stored(read.withColumn("text", blanked(F.col("text"), F.array_sort("spans"))), "personal-data")
     told = sized(stored(disclosing_terms(read), "disclosing-terms"), BROADCAST_ROWS)
     entities = _entities(read.where("size(spans) > 0 and doc_id is not null"))
     read = read.withColumn("text", F.when(F.size("spans") > 0, F.col("text")))
@@ -135,18 +117,27 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     more = pattern_spans(F.col("text"), pattern, "term", len(KINDS))
     return read.join(terms, "doc_id", "left").select(
-        "doc_id", F.concat("spans", F.coalesce(F.when(F.col("terms").isNotNull(), more), no_spans())).alias("spans"))
+        "row", F.concat("spans", F.coalesce(F.when(F.col("terms").isNotNull(), more), no_spans())).alias("spans"))
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """Every document's ``doc_id`` and ``spans``: personal data kind by kind, then the ``term``s that disclose it.
+
+    Terms are looked for in documents that hold the entity they disclose, so other documents are left alone. Null and
+    empty texts have no spans. Repeated rows are returned each; rows with a null ``doc_id`` keep their personal
+    data but get no terms; other columns are ignored.
+    """
+    return _found(docs, F.struct("doc_id")).select("row.doc_id", "spans")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing terms in ``text`` generalised to their kind in brackets.
 
-    Expects unique ids; a null ``doc_id`` leaves its text as it is. Other columns are kept.
+    Every row is returned once, repeated rows and those with a null ``doc_id`` too; the latter lose their personal data
+    but no terms, as nothing tells which documents they are. Other columns are kept.
     """
-    found = find_personal_data(docs).where("size(spans) > 0").withColumnRenamed("spans", "_spans")
-    marked = docs.join(sized(stored(found, "private-spans"), BROADCAST_ROWS), "doc_id", "left")
-    spans = F.coalesce(F.array_sort("_spans"), no_spans())
-    return marked.withColumn("text", replaced(F.col("text"), spans)).select(*docs.columns)
+    text = replaced(F.col("row.text"), F.array_sort("spans"))
+    return _found(docs, F.struct("*")).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def corpus_personal_data(spark: SparkSession, root: str) -> DataFrame:

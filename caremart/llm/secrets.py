@@ -114,6 +114,24 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
                     lambda span: F.length(part(span["value"])) >= rule.least)
 
 
+def _found(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Each ``row`` of ``docs`` with the ``spans`` of its secrets."""
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    found = candidates(docs.select("doc_id", "text").where("doc_id is not null"), rules)
+    if found is None:
+        rows = rows.withColumn("kinds", F.array().cast("array<string>"))
+    else:
+        rows = rows.join(sized(stored(found, "secret-candidates"), BROADCAST_CANDIDATES), "doc_id", "left")
+    indexed = [rule for rule in rules if trigram_query(rule.pattern)]
+    parts = []
+    for rank, rule in enumerate(rules):
+        spans = _matches(F.col("row.text"), rule, rank)
+        if rule in indexed:
+            spans = F.when(F.array_contains("kinds", rule.kind) | F.col("doc_id").isNull(), spans)
+        parts.append(F.coalesce(spans, no_spans()))
+    return rows.select("row", F.array_sort(F.concat(*parts)).alias("spans"))
+
+
 def find_secrets(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """``docs`` with ``secrets``: spans of everything that looks like a credential, by start and then by rule.
 
@@ -122,33 +140,20 @@ def find_secrets(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     spans. Rows with a null ``doc_id`` can't be indexed and are read by every rule. Repeated rows and other
     columns are kept as they are; a column named ``secrets`` is replaced.
     """
-    rules = RULES if rules is None else rules
-    docs = docs.drop("secrets")
-    keyed = docs.select("doc_id", "text").where("doc_id is not null")
-    found = candidates(keyed, rules)
-    if found is None:
-        marked = docs.withColumn("_kinds", F.array().cast("array<string>"))
-    else:
-        found = stored(found.withColumnRenamed("kinds", "_kinds"), "secret-candidates")
-        marked = docs.join(sized(found, BROADCAST_CANDIDATES), "doc_id", "left")
-    indexed = [rule for rule in rules if trigram_query(rule.pattern)]
-    text = F.col("text")
-    parts = []
-    for rank, rule in enumerate(rules):
-        spans = _matches(text, rule, rank)
-        if rule in indexed:
-            spans = F.when(F.array_contains("_kinds", rule.kind) | F.col("doc_id").isNull(), spans)
-        parts.append(F.coalesce(spans, no_spans()))
-    return marked.withColumn("secrets", F.array_sort(F.concat(*parts))).select(*docs.columns, "secrets")
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name != "secrets"]
+    return _found(docs, RULES if rules is None else rules).select(*kept, F.col("spans").alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by its kind in brackets, and ``n_chars`` counted anew."""
-    found = find_secrets(docs)
-    clean = found.withColumn("text", replaced(F.col("text"), F.col("secrets")))
+    """``docs`` with each secret in ``text`` replaced by its kind in brackets, and ``n_chars`` counted anew.
+
+    Every row is returned once, with all of its columns; null and empty texts stay as they are.
+    """
+    clean = _found(docs, RULES).select("row", "spans", replaced(F.col("row.text"), F.col("spans")).alias("clean"))
+    new = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+        new["n_chars"] = F.when(F.size("spans") > 0, F.length("clean")).otherwise(F.col("row.n_chars"))
+    return clean.select(*[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def corpus_secrets(spark: SparkSession, root: str) -> DataFrame:

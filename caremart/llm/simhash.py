@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.llm.components import components
-from caremart.llm.store import stored
+from caremart.llm.store import sized, stored
 
 SEED = 42
+#: Documents whose ids are sent to every executor; more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 #: Fingerprints in a tile at most, but for the chance of the hash that deals them out.
 TILE = 2048
 #: Fingerprints compared at once: a few megabytes.
@@ -135,6 +137,28 @@ def near_copies(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_copy(docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id, or one without an id if none has any.
+
+    Of repeated rows one stays. Null, empty and blank texts are copies of each other. Other columns are kept.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    spare = rows.where("doc_id is null")
+    if not spare.isEmpty():  # they get ids behind all others
+        last = F.lit(docs.agg(F.max("doc_id")).first()[0] or 0)
+        spare = stored(spare.withColumn("doc_id", last + 1 + F.monotonically_increasing_id()), "documents-without-id")
+        rows = rows.where("doc_id is not null").unionByName(spare)
+    groups = stored(near_copies(rows.select("doc_id", "row.text")), "copy-groups")
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    rows = rows.join(sized(copies, BROADCAST_IDS), "doc_id", "left_anti")
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        repeated = sized(repeated, BROADCAST_IDS)
+        once = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        rows = rows.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return rows.select("row.*")
+
+
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The corpus with each document's group of near copies: three-word shingles, at most two differing bits."""
     return near_copies(spark.read.parquet(f"{root}/documents.parquet"))
