@@ -5,34 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from caremart.llm import languages, simhash
 from caremart.llm.decontamination import remove_contaminated
-from caremart.llm.languages import UNKNOWN, predict_languages, train_languages
 from caremart.llm.packing import pack_documents
 from caremart.llm.secrets import redact_secrets
-from caremart.llm.simhash import near_copies
-from caremart.llm.store import sized, stored
-
-#: Rejected documents whose ids are sent to every executor; more are joined by shuffle.
-BROADCAST_IDS = 1_000_000
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose ids are in ``rejected``."""
-    ids = stored(rejected.select("doc_id"), "rejected")
-    return docs.join(sized(ids, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+from caremart.llm.store import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents in which no language can be told: null texts and texts without a letter."""
-    found = predict_languages(docs, train_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    return languages.keep_known_languages(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    return _without(docs, near_copies(docs).where("doc_id <> component_id"))
+    """Keeps one document of each group of near copies, and one of repeated rows."""
+    return simhash.keep_one_copy(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -61,7 +49,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the corpus under ``root``; each reads what the one before has written."""
+    """All stages over the corpus under ``root``; each reads what the one before has written.
+
+    Null ids, null and empty texts and repeated rows are treated as each stage's operator says; further columns of
+    ``documents`` stay until the last stage, and an empty table gives no sequences.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
