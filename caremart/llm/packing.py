@@ -12,10 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.llm.tokens import SPACED_PIECES, PieceEncoder
+from caremart.llm.tokens import SPACED_PIECES, shared_encoder
 
 #: What a cut costs, in padding tokens: between documents, behind a sentence, inside a sentence.
-DOCUMENT_CUT, SENTENCE_CUT, INNER_CUT = 0, 2, 8
+DOCUMENT_CUT, SENTENCE_CUT, INNER_CUT = 0, 2, 24
 #: Inside a long sentence a cut is possible every so many tokens.
 STRIDE = 16
 #: Tokens that are planned together; what is left over joins the next plan.
@@ -137,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer, SPACED_PIECES)
+        encoder = shared_encoder(tokenizer, SPACED_PIECES)
         ends, opens = sentence_tokens(encoder.vocabulary)
         packer = _Packer(size, ends, opens, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], dtype="<u4").tobytes()

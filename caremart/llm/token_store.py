@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremart.llm.store import new_folder
-from caremart.llm.tokens import LOWERED_PIECES, PieceEncoder
+from caremart.llm.tokens import LOWERED_PIECES, shared_encoder
 
 #: Tokens after which a shard is closed; a longer document has a shard of its own.
 SHARD_TOKENS = 1 << 21
@@ -34,16 +34,24 @@ class Grammar:
     lengths: np.ndarray
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """A slot out of 2 ** 20 for each pair; different pairs may share one."""
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, last: np.ndarray, vocabulary: int) -> tuple[Grammar, np.ndarray, np.ndarray]:
     """Replaces frequent neighbours by new symbols, round by round; later rules may build on earlier ones.
 
-    A round counts all pairs and takes its most frequent ones together, until no pair is frequent. Where two matches overlap, the left one holds.
+    A round takes the most frequent pairs together, until no pair is frequent. Where two matches overlap, the left one
+    holds. A pair that isn't frequent in one round can't become so later, unless a new symbol is part of it: after the
+    first round, only pairs beside new symbols and frequent ones that are left over are counted.
     ``last`` marks the last id of each document: no rule reaches beyond it, so documents can be read one by one.
     ``vocabulary`` is above every id. Returns the grammar, the symbols, and their ``last``.
     """
     symbols, rules, lengths = ids.astype(np.uint32), np.empty((0, 2), np.uint32), np.empty(0, np.uint32)
+    open_ = np.ones(len(symbols), dtype=bool)  # where a pair begins that may be frequent
     while True:
-        places = np.flatnonzero(~last[:-1])
+        places = np.flatnonzero(open_[:-1] & ~last[:-1])
         pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
         ordered = np.sort(pairs)
         begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
@@ -51,6 +59,10 @@ def compress(ids: np.ndarray, last: np.ndarray, vocabulary: int) -> tuple[Gramma
         often = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(often):
             break
+        marks = np.zeros(1 << 20, dtype=bool)
+        marks[_slot(ordered[begins[often]])] = True
+        open_[:] = False
+        open_[places[marks[_slot(pairs)]]] = True
         chosen = ordered[begins[often[np.argsort(-counts[often], kind="stable")[:RULES_A_ROUND]]]]
         new = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         # A small table by the left and right symbols that rules have tells each pair's rule; 0 stands for none.
@@ -68,11 +80,12 @@ def compress(ids: np.ndarray, last: np.ndarray, vocabulary: int) -> tuple[Gramma
         at, rule = at[apart], rule[apart]
         known = np.concatenate([np.ones(vocabulary, np.uint32), lengths])
         symbols[at] = vocabulary + len(rules) + rule
+        open_[at] = open_[at - (at > 0)] = True
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
         last = last.copy()
         last[at] = last[at + 1]
-        symbols, last = symbols[keep], last[keep]
+        symbols, last, open_ = symbols[keep], last[keep], open_[keep]
         rules, lengths = np.concatenate([rules, new]), np.concatenate([lengths, known[new].sum(axis=1, dtype=np.uint32)])
     return Grammar(vocabulary, rules, lengths), symbols, last
 
@@ -132,7 +145,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder = PieceEncoder(tokenizer, LOWERED_PIECES)
+        encoder = shared_encoder(tokenizer, LOWERED_PIECES)
         vocabulary = max(encoder.vocabulary.values()) + 1
         end = end_id.to_bytes(4, "little")
         before, held, doc_ids, tokens = 0, 0, [], []

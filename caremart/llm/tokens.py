@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from collections.abc import Callable
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
 
-#: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+#: Distinct words that a worker remembers before it starts afresh: up to 200 megabytes.
+REMEMBERED_WORDS = 1_000_000
+#: Signs that often follow a word; a run of them is a piece of its own in either split pattern.
+TAIL = ".,;:!?"
 
 #: The split pattern of byte-level vocabularies whose pieces keep the space before a word.
 SPACED_PIECES = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -24,6 +28,21 @@ def _byte_letters() -> dict[int, int]:
     return {byte: 0x100 + place for place, byte in enumerate(others)}
 
 
+class _Remembered(dict):
+    """Ids by word or piece, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._encode(word)
+        return ids
+
+
+class _WiderSpace(Exception):
+    """A run of white space is more than one space."""
+
+
 class PieceEncoder:
     """Encodes texts with a ``tokenizers`` file and returns ids as little-endian unsigned 32-bit integers.
 
@@ -37,14 +56,15 @@ class PieceEncoder:
     def __init__(self, path: str, pieces: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenize = self._tokenizer.model.tokenize
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._lowers = self._tokenizer.normalizer is not None
         self._gap = "" if self._lowers else " "
         self._split = regex.compile(pieces).findall
         self._letters = _byte_letters()
-        self._pieces: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
-        self._loose: set[str] = set()
+        self._space = self._letters[ord(" ")]
+        self._ids = [i.to_bytes(4, "little") for i in range(max(self.vocabulary.values()) + 1)]
+        self._pieces, self._words = _Remembered(self._encode_piece), _Remembered(self._encode_word)
 
     @property
     def vocabulary(self) -> dict[str, int]:
@@ -52,21 +72,30 @@ class PieceEncoder:
 
     def _encode_piece(self, piece: str) -> bytes:
         word = piece.lower() if self._lowers else piece
-        if self._lowers and (len(word) != len(piece) or "ς" in word):  # letters whose lower case depends on context
+        if word.isascii() and word.isprintable():
+            spelled = word.replace(" ", chr(self._space))
+        elif self._lowers and (len(word) != len(piece) or "ς" in word):  # letters whose lower case depends on context
             return self._encode_whole(piece)
-        spelled = word.encode().decode("latin-1").translate(self._letters)
-        return b"".join([token.id.to_bytes(4, "little") for token in self._tokenizer.model.tokenize(spelled)])
+        else:
+            spelled = word.encode().decode("latin-1").translate(self._letters)
+        return b"".join([self._ids[token.id] for token in self._tokenize(spelled)])
 
     def _encode_whole(self, text: str) -> bytes:
-        return b"".join([i.to_bytes(4, "little") for i in self._tokenizer.encode(text, add_special_tokens=False).ids])
+        return b"".join([self._ids[i] for i in self._tokenizer.encode(text, add_special_tokens=False).ids])
 
     def _encode_pieces(self, text: str) -> bytes:
-        known, found = self._pieces, []
-        for piece in self._split(text):
-            if piece not in known:
-                known[piece] = self._encode_piece(piece)
-            found.append(known[piece])
-        return b"".join(found)
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a word and the space before it. Letters are always one piece, which spares most words the split."""
+        if word.isalpha():
+            return self._encode_piece(self._gap + word)
+        letters = word.rstrip(TAIL)
+        if letters.isalpha():
+            return self._words[letters] + self._pieces[word[len(letters):]]
+        if self._gap and (not word or word.strip() != word):
+            raise _WiderSpace
+        return self._encode_pieces(self._gap + word)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
@@ -74,16 +103,19 @@ class PieceEncoder:
             return self._encode_whole(text)
         if len(self._words) > REMEMBERED_WORDS:
             self._words.clear()
-            self._loose.clear()
             self._pieces.clear()
         if self._lowers:
             text = unicodedata.normalize("NFC", text)
         first, *words = text.split(" ")
-        known, distinct = self._words, set(words)
-        for word in distinct.difference(known):
-            known[word] = self._encode_pieces(self._gap + word)
-            if word.strip() != word or not word:
-                self._loose.add(word)
-        if self._gap and (first.strip() != first or not self._loose.isdisjoint(distinct)):
-            return self._encode_pieces(text)  # a run of white space is more than one space: the pattern divides it
-        return self._encode_pieces(first) + b"".join([known[word] for word in words])
+        if first.strip() == first:
+            try:
+                return self._encode_pieces(first) + b"".join(map(self._words.__getitem__, words))
+            except _WiderSpace:  # the pattern divides it
+                pass
+        return self._encode_pieces(text)
+
+
+@lru_cache(2)
+def shared_encoder(path: str, pieces: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker process, which thus knows the words that earlier tasks have met."""
+    return PieceEncoder(path, pieces)
