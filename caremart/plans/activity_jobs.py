@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import DEFAULT_AS_OF
-from caremart.operators import activity, lockout, reports
+from caremart.operators import activity, history, lockout, reports
 from caremart.operators.marts import MART_SCHEMAS
 from caremart.plans.mart_jobs import mart_frames
 from caremart.sources.warehouse import BASE_TABLES, LOG_TABLES, row_count_audit, table_scan
@@ -211,3 +211,7 @@ def home_page(spark: SparkSession, root: str) -> DataFrame:
                 F.col("consultation_count").desc()),
     ]
     return reduce(DataFrame.crossJoin, parts)  # one row each
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return history.user_retention(_t(spark, root, "users"), _t(spark, root, "audit_logs"), AS_OF)

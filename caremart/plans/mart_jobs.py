@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import DEFAULT_AS_OF
-from caremart.operators import marts, reports
+from caremart.operators import history, marts, reports
 from caremart.plans import etl
 from caremart.session import job_dir
 from caremart.sources.warehouse import load_base
@@ -224,3 +224,17 @@ def snapshot_rankings(spark: SparkSession, root: str) -> DataFrame:
     oldest = load_base(spark, root).doctors.agg(F.min("dt")).first()[0]
     tables = sorted({table for table, *_ in reports.RANKING_PAGES.values()})
     return reports.snapshot_rankings(mart_frames(spark, root, tables, oldest), oldest)
+
+
+def doctor_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.doctor_history(load_base(spark, root))
+
+
+def consultation_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return history.consultation_reconciliation(load_base(spark, root))
+
+
+def ranking_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Moves in the three rankings between all snapshots."""
+    tables = ["ads_hospital_ranking", "ads_doctor_ranking", "ads_disease_analysis"]
+    return history.ranking_changes(mart_frames(spark, root, tables), marts.snapshot_dates(load_base(spark, root).doctors))

@@ -9,6 +9,10 @@ from caremart.sources.warehouse import load_base
 from tests.compare import assert_same, duck
 
 CASES = {
+    "doctor_history": mart_jobs.doctor_history,
+    "consultation_reconciliation": mart_jobs.consultation_reconciliation,
+    "ranking_changes_page": mart_jobs.ranking_changes,
+    "user_retention": activity_jobs.user_retention,
     "resource_usage": activity_jobs.resource_usage,
     "source_statistics": activity_jobs.source_statistics,
     "source_scorecard": activity_jobs.source_scorecard,
