@@ -188,20 +188,41 @@ def page(df: DataFrame, order: list[Column], page_no: int = 1, page_size: int =
     return rows
 
 
-def rank_within(df: DataFrame, partition_cols: list[str], measure: str, ties: list[Column],
+#: Ranges of keys, a power of two, into which rows with equal measures are dealt.
+TIE_RANGES = 256
+
+
+def _range_of(key: Column, bounds: Column) -> Column:
+    """How many of the sorted ``bounds``, fewer than ``TIE_RANGES``, are at most ``key``; found by halving."""
+    widths = F.array(*[F.lit(2 ** k) for k in reversed(range(TIE_RANGES.bit_length() - 1))])
+    return F.aggregate(widths, F.lit(0), lambda low, width: F.when(F.get(bounds, low + width - 1) <= key, low + width)
+                       .otherwise(low))
+
+
+def rank_within(df: DataFrame, partition_cols: list[str], measure: str, ties: list[str],
                 name: str = "ranking") -> DataFrame:
-    """``row_number`` per ``partition_cols`` by falling ``measure``, without one task per group.
+    """``row_number`` per ``partition_cols`` by falling ``measure``, then rising ``ties``, without one task per group.
 
-    A row's rank is the number of rows of its group with a greater measure, from exact counts per value, plus its
-    place in ``ties`` among the rows with the same measure. ``ties`` must tell these apart. NULL measures come last.
+    A row's rank is the number of rows of its group with a greater measure, those with the same measure in earlier ranges
+    of ``ties``, and its place in its own range. The counts are exact; only the bounds of the ranges come from a sample, the
+    keys with the smallest checksums. ``ties`` must tell rows with equal measures apart. NULL measures come last, NULL ties
+    first.
     """
-    value = [*partition_cols, measure]
-    better = (Window.partitionBy(*partition_cols).orderBy(F.col(measure).desc_nulls_last())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    counts = df.groupBy(*value).agg(F.count(F.lit(1)).alias("_rows"))
-    before = counts.select(*[F.col(c).alias(f"_v_{c}") for c in value],
-                           F.coalesce(F.sum("_rows").over(better), F.lit(0)).alias("_before"))
-    placed = df.withColumn("_place", F.row_number().over(Window.partitionBy(*value).orderBy(*ties)))
-    out = placed.join(before, [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in value])
-    return (out.withColumn(name, (F.col("_before") + F.col("_place")).cast("long"))
-            .drop("_place", "_before", *[f"_v_{c}" for c in value]))
+    value, key = [*partition_cols, measure], F.struct(*ties)
+    bounds = (df.select(key.alias("_key"), F.xxhash64(*value, *ties).alias("_hash")).orderBy("_hash", "_key")
+              .limit(TIE_RANGES - 1).agg(F.sort_array(F.collect_list("_key")).alias("_bounds")))
+    dealt = df.crossJoin(F.broadcast(bounds)).withColumn("_range", _range_of(key, F.col("_bounds"))).drop("_bounds")
+    counts = dealt.groupBy(*value, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+
+    def rows_before(window: Window) -> Column:
+        return F.coalesce(F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    better = counts.groupBy(*value).agg(F.sum("_rows").alias("_rows")).select(
+        *[F.col(c).alias(f"_b_{c}") for c in value],
+        rows_before(Window.partitionBy(*partition_cols).orderBy(F.col(measure).desc_nulls_last())).alias("_better"))
+    equal = counts.withColumn("_equal", rows_before(Window.partitionBy(*value).orderBy("_range")))
+    before = equal.join(better, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in value]).select(
+        *[F.col(c).alias(f"_v_{c}") for c in [*value, "_range"]], (F.col("_better") + F.col("_equal")).alias("_before"))
+    placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(*value, "_range").orderBy(*ties)))
+    out = placed.join(before, [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in [*value, "_range"]])
+    return out.select(*df.columns, (F.col("_before") + F.col("_place")).cast("long").alias(name))

@@ -45,7 +45,7 @@ def ranking_changes(marts: dict[str, DataFrame], dts: list[str]) -> DataFrame:
     An entry that only one of the two has is listed too. Both sides are put below each other and grouped, which treats a NULL
     category like any other value.
     """
-    doctors = rank_within(marts["ads_doctor_ranking"], ["dt"], "consultation_count", [F.col("doctor_id").asc()])
+    doctors = rank_within(marts["ads_doctor_ranking"], ["dt"], "consultation_count", ["doctor_id"])
     pages = [("hospital", marts["ads_hospital_ranking"], "hospital_id", None, "hospital_name"),
              ("doctor", doctors, "doctor_id", None, "doctor_name"),
              ("disease", marts["ads_disease_analysis"], "disease_name", "disease_category", "disease_name")]

@@ -363,7 +363,7 @@ def hospital_ranking(sm: dict) -> DataFrame:
         "hospital_id", "hospital_name", "hospital_level", "city", "doctor_count", "consultation_count",
         mean_of("price_sum", "price_n").alias("avg_consultation_price"),
         mean_of("star_sum", "star_n").alias("avg_recommendation_star"), "dt")
-    ranked = rank_within(h, ["dt"], "consultation_count", [F.col("hospital_id").asc()])
+    ranked = rank_within(h, ["dt"], "consultation_count", ["hospital_id"])
     return ranked.select(*mart_schema("ads_hospital_ranking").fieldNames())
 
 
@@ -394,8 +394,7 @@ def disease_analysis(sm: dict) -> DataFrame:
     totals = per.groupBy("dt").agg(F.sum("consultation_count").alias("_total"))
     joined = joined.join(F.broadcast(totals), "dt")
     joined = joined.withColumn("consultation_ratio", half_up_ratio("consultation_count", "_total"))
-    ranked = rank_within(joined, ["dt"], "consultation_count",
-                         [F.col("disease_name").asc(), F.col("disease_category").asc_nulls_first()])
+    ranked = rank_within(joined, ["dt"], "consultation_count", ["disease_name", "disease_category"])
     return ranked.select(*mart_schema("ads_disease_analysis").fieldNames())
 
 

@@ -202,9 +202,15 @@ def disease_breakdown(mart: DataFrame, dt: str | None = None, limit: int = 20) -
 
 # ------------------------------------------------------------ ranking pages
 
-def hospital_ranking_page(mart: DataFrame, page_no: int = 1, page_size: int = 10) -> DataFrame:
+def of_snapshot(mart: DataFrame, dt: str | None) -> DataFrame:
+    """The rows of one snapshot, or of all snapshots when no ``dt`` is given."""
+    return mart if dt is None else at_dt(mart, dt)
+
+
+def hospital_ranking_page(mart: DataFrame, page_no: int = 1, page_size: int = 10, dt: str | None = None) -> DataFrame:
+    """Hospitals by consultations, of all snapshots or of ``dt``; a missing stored rank is replaced by the position."""
     order = [F.col("consultation_count").desc_nulls_last(), F.col("dt").desc(), F.col("hospital_id").asc()]
-    rows = page(mart, order, page_no, page_size, position="_pos")
+    rows = page(of_snapshot(mart, dt), order, page_no, page_size, position="_pos")
     rank = F.when(F.col("ranking").isNull() | (F.col("ranking") == 0), F.col("_pos")).otherwise(F.col("ranking"))
     return rows.select(
         "hospital_id", "hospital_name", "hospital_level", "city", "doctor_count", "consultation_count",
@@ -212,10 +218,11 @@ def hospital_ranking_page(mart: DataFrame, page_no: int = 1, page_size: int = 10
 
 
 def doctor_ranking_page(mart: DataFrame, rank_type: str = "consultation", page_no: int = 1,
-                        page_size: int = 10) -> DataFrame:
+                        page_size: int = 10, dt: str | None = None) -> DataFrame:
+    """Doctors by consultations or by satisfaction, of all snapshots or of ``dt``."""
     measure = "recommendation_star" if rank_type == "satisfaction" else "consultation_count"
     order = [F.col(measure).desc_nulls_last(), F.col("dt").desc(), F.col("doctor_id").asc()]
-    rows = page(mart, order, page_no, page_size, position="rank")
+    rows = page(of_snapshot(mart, dt), order, page_no, page_size, position="rank")
     return rows.select(
         "doctor_id", "doctor_name", "doctor_title", "department", "hospital_name", "city", "consultation_count",
         "consultation_price", "recommendation_star", "doctor_response_rate", "avg_interactions", "rank",
@@ -230,7 +237,9 @@ def doctors_by_title(mart: DataFrame, title: str, page_no: int = 1, page_size: i
                       "consultation_count", "recommendation_star", "dt", "total")
 
 
-def disease_ranking(mart: DataFrame, category: str | None = None, limit: int = 50) -> DataFrame:
+def disease_ranking(mart: DataFrame, category: str | None = None, limit: int = 50, dt: str | None = None) -> DataFrame:
+    """The first diseases by stored rank, of all snapshots or of ``dt``, within one category if given."""
+    mart = of_snapshot(mart, dt)
     rows = mart if category is None else mart.where(F.col("disease_category") == F.lit(category))
     order = [F.col("ranking").asc_nulls_first(), F.col("dt").desc(), F.col("disease_name").asc_nulls_first(),
              F.col("disease_category").asc_nulls_first()]
@@ -296,8 +305,7 @@ def snapshot_rankings(marts: dict[str, DataFrame], dt: str) -> DataFrame:
             F.lit(page_name).alias("page"), F.col(name).alias("name"), F.col(value).cast("double").alias("value"), "dt",
             F.col(keys[0]).alias("_first"), F.col(keys[-1]).alias("_second"))
         rows = part if rows is None else rows.unionByName(part)
-    ties = [F.col("_first").asc_nulls_first(), F.col("_second").asc_nulls_first()]
-    return rank_within(rows, ["page"], "value", ties, "position").select("page", "position", "name", "value", "dt")
+    return rank_within(rows, ["page"], "value", ["_first", "_second"], "position").select("page", "position", "name", "value", "dt")
 
 
 # ------------------------------------------------------------ charts

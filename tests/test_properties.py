@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from caremart.functions.exprs import rank_within
+from caremart.functions.exprs import _range_of, rank_within
 from caremart.operators import marts
 from caremart.plans import etl
 from caremart.sources.warehouse import load_base
@@ -64,7 +64,7 @@ def test_distributed_rank_equals_window_rank(spark):
     try:
         for parts in ("3", "11"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            got = rank_within(df, ["g"], "m", order[1:], "r")
+            got = rank_within(df, ["g"], "m", ["k"], "r")
             assert sorted(got.collect()) == sorted(want.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
@@ -75,7 +75,7 @@ def test_ranks_of_a_large_table_with_more_columns_survive_a_write(spark, scratch
     df = spark.range(200_000).select(
         (F.col("id") % 2).cast("string").alias("g"), (F.xxhash64("id") % 500).alias("m"), F.col("id").alias("k"),
         F.concat(F.lit("name "), "id").alias("label"))
-    rank_within(df, ["g"], "m", [F.col("k").asc()], "r").write.parquet(f"{scratch}/ranked")
+    rank_within(df, ["g"], "m", ["k"], "r").write.parquet(f"{scratch}/ranked")
     got = spark.read.parquet(f"{scratch}/ranked")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(F.col("m").desc(), "k")).cast("long"))
     assert got.count() == 200_000 and want.exceptAll(got.select(want.columns)).isEmpty()
@@ -105,3 +105,20 @@ def test_catalog_inputs_build_the_same_marts(spark, sf0001):
     by_path = marts.build_mart(load_base(spark, sf0001), "ads_disease_analysis")
     by_catalog = marts.build_mart(load_catalog_base(spark), "ads_disease_analysis")
     assert sorted(by_path.collect(), key=repr) == sorted(by_catalog.collect(), key=repr)
+
+
+def test_rows_with_one_value_are_numbered_in_many_tasks(spark):
+    # Made-up rows that all have the same measure, or none; some keys are NULL in their first part.
+    df = spark.range(100_000).select(F.lit("g").alias("g"), F.when(F.col("id") % 3 > 0, 7).alias("m"),
+                                     F.when(F.col("id") % 50_000 > 0, F.col("id").cast("string")).alias("a"), F.col("id").alias("b"))
+    ranked = rank_within(df, ["g"], "m", ["a", "b"], "r")
+    want = df.withColumn("r", F.row_number().over(Window.orderBy(F.col("m").desc_nulls_last(), "a", "b")).cast("long"))
+    assert want.exceptAll(ranked).isEmpty() and ranked.count() == 100_000
+    bounds = F.array(*[F.struct(F.lit(k).alias("b")) for k in range(0, 1000, 10)])
+    sizes = spark.range(1000).groupBy(_range_of(F.struct(F.col("id").cast("int").alias("b")), bounds).alias("range")).count()
+    assert sorted(tuple(r) for r in sizes.collect()) == [(k, 10) for k in range(1, 101)]
+
+
+def test_ranking_an_empty_table(spark):
+    empty = spark.createDataFrame([], "g string, m int, k int")
+    assert rank_within(empty, ["g"], "m", ["k"]).collect() == []
