@@ -187,25 +187,32 @@ def active_ancestry(menus: DataFrame) -> DataFrame:
     return menu_ancestry(menus.where("is_active")).select("menu_id", F.col("ancestor_id").alias("visible_id"))
 
 
+def menus_by_roles(role_sets: DataFrame, roles: DataFrame, menus: DataFrame) -> DataFrame:
+    """The active menus that each ``role_set`` opens, as an array ``visible``: granted ones plus their active ancestors.
+
+    Menus listed by active roles count; only where there are none, the menus of the roles' permission codes do.
+    """
+    links = role_sets.select("role_set", F.explode("role_set").alias("role_id"))
+    active = menus.where("is_active").select(F.col("id").alias("menu_id"), "permission_code")
+    listed = roles.where("is_active").select(F.col("id").alias("role_id"), F.explode("menu_ids").alias("menu_id"))
+    by_role = links.join(listed, "role_id").join(active, "menu_id", "left_semi").select("role_set", "menu_id")
+    by_code = (links.join(by_role, "role_set", "left_anti").join(role_codes(roles), "role_id")
+               .join(active, "permission_code").select("role_set", "menu_id"))
+    return (by_role.unionByName(by_code).distinct().join(active_ancestry(menus), "menu_id")
+            .groupBy("role_set").agg(F.collect_set("visible_id").alias("visible")))
+
+
 def hierarchy_visible(users: DataFrame, user_role: DataFrame, roles: DataFrame, menus: DataFrame) -> DataFrame:
-    """Per user, the active menus they may see: granted ones plus their active ancestors."""
-    links = _links(user_role)
-    active_menus = menus.where(F.col("is_active")).select(F.col("id").alias("menu_id"), "permission_code")
-    role_menus = (roles.where(F.col("is_active"))
-                  .select(F.col("id").alias("role_id"), F.explode("menu_ids").alias("menu_id")).dropDuplicates())
-    by_role = (links.join(role_menus, "role_id").join(active_menus.select("menu_id"), "menu_id")
-               .select("user_id", "menu_id").dropDuplicates())
-    codes = links.join(role_codes(roles), "role_id").select("user_id", "permission_code").dropDuplicates()
-    by_code = (codes.join(active_menus.where(F.col("permission_code").isNotNull()), "permission_code")
-               .join(by_role.select("user_id").distinct(), "user_id", "left_anti")
-               .select("user_id", "menu_id"))
-    granted = by_role.unionByName(by_code)
-    ids = users.select(F.col("id").alias("user_id"), "is_superuser")
-    normal = granted.join(ids.where(~F.col("is_superuser")).select("user_id"), "user_id", "left_semi")
-    closure = active_ancestry(menus)
-    visible = (normal.join(closure, "menu_id").select("user_id", F.col("visible_id").alias("menu_id")))
-    supers = ids.where(F.col("is_superuser")).select("user_id").crossJoin(active_menus.select("menu_id"))
-    return visible.unionByName(supers).dropDuplicates()
+    """Per user, the active menus they may see; a superuser sees all.
+
+    Users with the same roles see the same menus, so these are worked out once for each set of roles that occurs.
+    """
+    holders = (user_role.join(users.where(~F.col("is_superuser")).select(F.col("id").alias("user_id")), "user_id", "left_semi")
+               .groupBy("user_id").agg(F.array_sort(F.collect_set("role_id")).alias("role_set")))
+    opened = menus_by_roles(holders.select("role_set").distinct(), roles, menus)
+    visible = holders.join(opened, "role_set").select("user_id", F.explode("visible").alias("menu_id"))
+    supers = users.where("is_superuser").select(F.col("id").alias("user_id"))
+    return visible.unionByName(supers.crossJoin(menus.where("is_active").select(F.col("id").alias("menu_id"))))
 
 
 def hierarchy_children(menus: DataFrame) -> DataFrame:

@@ -61,3 +61,28 @@ def test_rankings_and_charts_keep_nulls_and_order_ties(spark):
     chart = reports.dashboard_chart(marts, "region").orderBy("position").collect()
     assert [(r.name, r.dt) for r in chart] == [("d", "2"), (None, "1"), ("a", "1"), ("b", "1"), ("c", "1")]
     assert reports.dashboard_chart(marts, "unknown").collect() == []
+
+
+def test_menus_open_by_role_then_by_code_with_active_ancestors(spark):
+    # 1 <- 2 <- 3 with 2 inactive, 4 <- 5; users 1 and 2 share their roles, 4 is a superuser, 9 is unknown.
+    menus = spark.createDataFrame([(1, None, True, None), (2, 1, False, None), (3, 2, True, "c"), (4, None, True, None),
+                                   (5, 4, True, "d")], MENUS + ", permission_code string")
+    roles = spark.createDataFrame([(1, True, [3, 2], ["d"]), (2, True, [], ["d", "x"]), (3, False, [3], ["c"]), (4, True, [5], None)],
+                                  "id bigint, is_active boolean, menu_ids array<bigint>, permission_codes array<string>")
+    users = spark.createDataFrame([(1, False), (2, False), (3, False), (4, True), (5, False), (6, False)],
+                                  "id bigint, is_superuser boolean")
+    links = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 1), (2, 1), (3, 2), (3, 3), (4, 1), (5, 4), (9, 1)],
+                                  "user_id bigint, role_id bigint")
+    assert _rows(access.hierarchy_visible(users, links, roles, menus)) == [
+        (1, 3), (2, 3), (3, 3), (3, 4), (3, 5), (4, 1), (4, 3), (4, 4), (4, 5), (5, 4), (5, 5)]
+
+
+def test_ranking_pages_of_one_snapshot(spark):
+    mart = spark.createDataFrame([("a", 5, 1, "1"), ("b", 9, None, "2"), ("c", 7, 2, "2")],
+                                 "hospital_id string, consultation_count bigint, ranking bigint, dt string").selectExpr(
+        "*", "hospital_id AS hospital_name", "'' AS hospital_level", "'' AS city", "1L AS doctor_count",
+        "1.0 AS avg_consultation_price", "1.0 AS avg_recommendation_star")
+    found = lambda dt: [(r.hospital_id, r.rank, r.total) for r in reports.hospital_ranking_page(mart, dt=dt).collect()]
+    assert found("2") == [("b", 1, 2), ("c", 2, 2)]
+    assert found(None) == [("b", 1, 3), ("c", 2, 3), ("a", 1, 3)]
+    assert found("3") == []
