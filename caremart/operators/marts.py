@@ -389,13 +389,12 @@ def disease_analysis(sm: dict) -> DataFrame:
         .groupBy(*keys).agg(F.min(F.struct((-F.col("dn")).alias("k"), F.col("department"))).alias("b"))
         .select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("b.department").alias("department"))
     )
-    cond = [per[k].eqNullSafe(busiest[f"_b_{k}"]) for k in keys]
-    joined = per.join(busiest, cond, "left").drop(*[f"_b_{k}" for k in keys])
-    totals = per.groupBy("dt").agg(F.sum("consultation_count").alias("_total"))
+    ranked = rank_within(per, ["dt"], "consultation_count", ["disease_name", "disease_category"])
+    joined = ranked.join(busiest, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys], "left")
+    totals = rows.groupBy("dt").agg(F.sum("n").alias("_total"))
     joined = joined.join(F.broadcast(totals), "dt")
     joined = joined.withColumn("consultation_ratio", half_up_ratio("consultation_count", "_total"))
-    ranked = rank_within(joined, ["dt"], "consultation_count", ["disease_name", "disease_category"])
-    return ranked.select(*mart_schema("ads_disease_analysis").fieldNames())
+    return joined.select(*mart_schema("ads_disease_analysis").fieldNames())
 
 
 def region_resource(sm: dict) -> DataFrame:

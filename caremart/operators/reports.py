@@ -8,7 +8,7 @@ followed by a merge of k rows, so no task sorts a whole mart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.exprs import (
@@ -217,12 +217,20 @@ def hospital_ranking_page(mart: DataFrame, page_no: int = 1, page_size: int = 10
         "avg_consultation_price", "avg_recommendation_star", rank.cast("long").alias("rank"), "dt", "total")
 
 
+def doctor_order(rank_type: str = "consultation") -> list[Column]:
+    """The order of the doctor ranking, by consultations or by satisfaction."""
+    measure = "recommendation_star" if rank_type == "satisfaction" else "consultation_count"
+    return [F.col(measure).desc_nulls_last(), F.col("dt").desc(), F.col("doctor_id").asc()]
+
+
 def doctor_ranking_page(mart: DataFrame, rank_type: str = "consultation", page_no: int = 1,
                         page_size: int = 10, dt: str | None = None) -> DataFrame:
     """Doctors by consultations or by satisfaction, of all snapshots or of ``dt``."""
-    measure = "recommendation_star" if rank_type == "satisfaction" else "consultation_count"
-    order = [F.col(measure).desc_nulls_last(), F.col("dt").desc(), F.col("doctor_id").asc()]
-    rows = page(of_snapshot(mart, dt), order, page_no, page_size, position="rank")
+    return ranked_doctors(page(of_snapshot(mart, dt), doctor_order(rank_type), page_no, page_size, position="rank"), rank_type)
+
+
+def ranked_doctors(rows: DataFrame, rank_type: str = "consultation") -> DataFrame:
+    """The columns that the doctor ranking shows."""
     return rows.select(
         "doctor_id", "doctor_name", "doctor_title", "department", "hospital_name", "city", "consultation_count",
         "consultation_price", "recommendation_star", "doctor_response_rate", "avg_interactions", "rank",

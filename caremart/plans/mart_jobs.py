@@ -16,6 +16,7 @@ from caremart.functions.exprs import DEFAULT_AS_OF
 from caremart.operators import history, marts, reports
 from caremart.plans import etl
 from caremart.session import job_dir
+from caremart.sources.ranked import kept_ranking, ranked_page, ranked_rows
 from caremart.sources.warehouse import load_base
 
 
@@ -156,6 +157,18 @@ def doctor_ranking(spark: SparkSession, root: str) -> DataFrame:
     return reports.doctor_ranking_page(_mart(spark, root, "ads_doctor_ranking"))
 
 
+def doctor_ranking_end(spark: SparkSession, root: str, page_size: int = 10) -> DataFrame:
+    """The last page of the doctor ranking: those with the fewest consultations.
+
+    The ranking is stored in its order once for each state of the base tables, so no page sorts the mart again.
+    """
+    mart, order = _mart(spark, root, "ads_doctor_ranking"), reports.doctor_order()
+    name = job_dir(spark, root, "rankings", f"doctors-{etl.input_signature(load_base(spark, root))}")
+    folder = kept_ranking(mart, order, name, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    last = max(1, -(-ranked_rows(spark, folder) // page_size))
+    return reports.ranked_doctors(ranked_page(spark, folder, mart.schema, order, last, page_size))
+
+
 def doctors_by_title(spark: SparkSession, root: str) -> DataFrame:
     # Chief physician, the most senior title.
     return reports.doctors_by_title(_mart(spark, root, "ads_doctor_ranking"), "主任医师")

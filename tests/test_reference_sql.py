@@ -72,6 +72,7 @@ REPORTS = {
     "department_distribution_report": mart_jobs.department_distribution,
     "overview_indicators_mart": mart_jobs.overview_indicators,
     "doctor_ranking_report": mart_jobs.doctor_ranking,
+    "doctor_ranking_end_report": mart_jobs.doctor_ranking_end,
     "doctors_by_title_report": mart_jobs.doctors_by_title,
     "department_satisfaction_report": mart_jobs.department_satisfaction,
     "realtime_volume_report": mart_jobs.realtime_volume,
