@@ -37,7 +37,8 @@ def benchmark_windows(items: DataFrame, docs: DataFrame, size: int = WINDOW) ->
                      .groupBy("window").agg(F.array_sort(F.collect_set("item_id")).alias("items")), "windows")
     vocabulary = stored(windows.select(F.explode("window").alias("word")).distinct(), "benchmark-words")
     seen = docs.select(F.explode(words(F.col("text"))).alias("word")).join(sized(vocabulary, 10 * BLOCK_WINDOWS), "word")
-    counts = seen.groupBy("word").count()
+    # One row for each benchmark word: sent to every executor, it spares a word of most windows from meeting in one task.
+    counts = sized(stored(seen.groupBy("word").count(), "word-counts"), 10 * BLOCK_WINDOWS)
     rarest = (windows.select("window", "items", F.posexplode("window").alias("place", "word")).join(counts, "word", "left")
               .groupBy("window").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "place", "word")).alias("rarest"),
                                      F.first("items").alias("items")))
