@@ -6,8 +6,11 @@ All rows are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
-from caremart.plans import mart_jobs
+from caremart.plans import collection, mart_jobs
+from caremart.sources.ledger import Ledger
+from caremart.sources.warehouse import load_base
 
 ROWS = 200
 
@@ -44,3 +47,19 @@ def test_several_marts_are_built_once_for_all_that_read_them(spark, root):
         ("H0", 133, 1), ("H1", 67, 2)]
     for mart in built.values():
         assert "Exchange" not in plan(mart) and "Join" not in plan(mart)
+
+
+def test_good_rows_and_rejects_are_written_side_by_side(spark, root, scratch, monkeypatch):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(key)
+
+    def watched(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(key)))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    record = collection.collect_all(Ledger(spark, f"{scratch}/task"), load_base(spark, root).consultations,
+                                    *collection.consultation_rules())
+    assert (record["success_records"], record["failed_records"]) == (2 * ROWS, 0)
+    assert seen == [2]  # one for each output: with fewer, Spark sorts a task's rows
+    assert spark.conf.get(key) == before
