@@ -42,8 +42,8 @@ def doctor_history(base: BaseTables) -> DataFrame:
 def ranking_changes(marts: dict[str, DataFrame], dts: list[str]) -> DataFrame:
     """Places and counts of hospitals, doctors and diseases in each snapshot beside those in the one before.
 
-    An entry that only one of the two has is listed too. Both sides are put below each other and grouped, which treats a NULL
-    category like any other value.
+    An entry that only one of the two has is listed too. Each entry is dealt to its own snapshot and to the one after it, and
+    both sides are grouped, which treats a NULL category like any other value and reads the rankings once.
     """
     doctors = rank_within(marts["ads_doctor_ranking"], ["dt"], "consultation_count", ["doctor_id"])
     pages = [("hospital", marts["ads_hospital_ranking"], "hospital_id", None, "hospital_name"),
@@ -55,11 +55,10 @@ def ranking_changes(marts: dict[str, DataFrame], dts: list[str]) -> DataFrame:
                            (F.col(category) if category else F.lit(None)).cast("string").alias("category"),
                            F.struct(F.col(name).alias("name"), F.col("ranking").alias("position"), "consultation_count").alias("entry"))
         entries = part if entries is None else entries.unionByName(part)
-    steps = _successors(entries.sparkSession, dts).where("before is not null")
-    now = entries.join(steps, "dt").select("dt", "page", "id", "category", F.col("entry").alias("now"), F.lit(None).alias("then"))
-    then = entries.withColumnRenamed("dt", "before").join(steps, "before").select(
-        "dt", "page", "id", "category", F.lit(None).alias("now"), F.col("entry").alias("then"))
-    both = now.unionByName(then).groupBy("dt", "page", "id", "category").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+    steps = [step for before, dt in zip(dts, dts[1:]) for step in ((dt, dt, True), (before, dt, False))]
+    uses = F.broadcast(entries.sparkSession.createDataFrame(steps, "ranked string, dt string, is_now boolean"))
+    both = entries.withColumnRenamed("dt", "ranked").join(uses, "ranked").groupBy("dt", "page", "id", "category").agg(
+        F.max(F.when(F.col("is_now"), F.col("entry"))).alias("now"), F.max(F.when(~F.col("is_now"), F.col("entry"))).alias("then"))
     return both.select("dt", "page", "id", "category", F.when(F.col("now").isNotNull(), F.col("now.name")).otherwise(F.col("then.name")).alias("name"),
                        F.col("now.position").alias("position"), F.col("then.position").alias("previous_position"),
                        F.col("now.consultation_count").alias("consultation_count"), F.col("then.consultation_count").alias("previous_count"))

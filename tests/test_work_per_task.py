@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from caremart.operators import history, marts
 from caremart.plans import collection, mart_jobs
 from caremart.sources.ledger import Ledger
 from caremart.sources.warehouse import load_base
@@ -63,3 +64,18 @@ def test_good_rows_and_rejects_are_written_side_by_side(spark, root, scratch, mo
     assert (record["success_records"], record["failed_records"]) == (2 * ROWS, 0)
     assert seen == [2]  # one for each output: with fewer, Spark sorts a task's rows
     assert spark.conf.get(key) == before
+
+
+def test_ranking_changes_rank_the_doctors_once(spark):
+    def mart(table, rows):
+        schema = marts.mart_schema(table)
+        return spark.createDataFrame([tuple(row.get(name) for name in schema.fieldNames()) for row in rows], schema)
+
+    doctors = [("20240101", "D1", 5), ("20240101", "D2", 7), ("20240102", "D1", 9), ("20240102", "D3", 9)]
+    tables = {"ads_doctor_ranking": mart("ads_doctor_ranking", [
+        {"dt": day, "doctor_id": doctor, "doctor_name": doctor, "consultation_count": n} for day, doctor, n in doctors]),
+        **{table: mart(table, []) for table in ("ads_hospital_ranking", "ads_disease_analysis")}}
+    moves = history.ranking_changes(tables, ["20240101", "20240102"])
+    assert sorted(tuple(r) for r in moves.select("dt", "id", "position", "previous_position").collect()) == [
+        ("20240102", "D1", 1, 2), ("20240102", "D2", None, 1), ("20240102", "D3", 2, None)]
+    assert moves._jdf.queryExecution().optimizedPlan().toString().count("row_number()") == 1
