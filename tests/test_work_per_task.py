@@ -10,6 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from caremart.operators import history, marts
 from caremart.plans import collection, mart_jobs
+from caremart.sources.facts import FactStore
 from caremart.sources.ledger import Ledger
 from caremart.sources.warehouse import load_base
 
@@ -42,12 +43,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_several_marts_are_built_once_for_all_that_read_them(spark, root):
-    built = mart_jobs.mart_frames(spark, root, ["ads_hospital_ranking", "ads_doctor_ranking"])
-    assert [(r.hospital_id, r.consultation_count, r.ranking) for r in built["ads_hospital_ranking"].orderBy("ranking").collect()] == [
-        ("H0", 133, 1), ("H1", 67, 2)]
-    for mart in built.values():
-        assert "Exchange" not in plan(mart) and "Join" not in plan(mart)
+def test_stored_consultations_are_dealt_before_copies_are_sought(spark, root, scratch, monkeypatch):
+    monkeypatch.setattr(marts, "FACTS_PER_TASK", 40)
+    store = FactStore(load_base(spark, root), f"{scratch}/store")
+    facts = store.read(store.refresh())
+    assert facts.count() == ROWS
+    assert len(facts.inputFiles()) == 2 * ROWS // 40
+    text = plan(marts.loaded_facts(load_base(spark, root).consultations, 4))
+    assert text.rindex("HashAggregate") < text.index("Exchange")
 
 
 def test_good_rows_and_rejects_are_written_side_by_side(spark, root, scratch, monkeypatch):
@@ -66,6 +69,14 @@ def test_good_rows_and_rejects_are_written_side_by_side(spark, root, scratch, mo
     assert spark.conf.get(key) == before
 
 
+def test_several_marts_are_built_once_for_all_that_read_them(spark, root):
+    built = mart_jobs.mart_frames(spark, root, ["ads_hospital_ranking", "ads_doctor_ranking"])
+    assert [(r.hospital_id, r.consultation_count, r.ranking) for r in built["ads_hospital_ranking"].orderBy("ranking").collect()] == [
+        ("H0", 133, 1), ("H1", 67, 2)]
+    for mart in built.values():
+        assert "Exchange" not in plan(mart) and "Join" not in plan(mart)
+
+
 def test_ranking_changes_rank_the_doctors_once(spark):
     def mart(table, rows):
         schema = marts.mart_schema(table)
