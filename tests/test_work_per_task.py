@@ -53,6 +53,14 @@ def test_stored_consultations_are_dealt_before_copies_are_sought(spark, root, sc
     assert text.rindex("HashAggregate") < text.index("Exchange")
 
 
+def test_consultations_without_a_store_are_dealt_too(spark, root, scratch, monkeypatch):
+    monkeypatch.setattr(marts, "FACTS_PER_TASK", 40)
+    marts.prepare(load_base(spark, root), ["20240102"], folder=f"{scratch}/run")
+    facts = spark.read.parquet(f"{scratch}/run/facts")
+    assert facts.count() == ROWS
+    assert len(facts.inputFiles()) == 2 * ROWS // 40
+
+
 def test_good_rows_and_rejects_are_written_side_by_side(spark, root, scratch, monkeypatch):
     key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     before = spark.conf.get(key)
