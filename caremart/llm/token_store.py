@@ -59,21 +59,20 @@ def compress(ids: np.ndarray, last: np.ndarray, vocabulary: int) -> tuple[Gramma
         often = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(often):
             break
-        marks = np.zeros(1 << 20, dtype=bool)
-        marks[_slot(ordered[begins[often]])] = True
-        open_[:] = False
-        open_[places[marks[_slot(pairs)]]] = True
+        # A small table tells each pair's rule by its slot: 0 stands for a rare pair, 1 for a frequent one without a rule.
+        table = np.zeros(1 << 20, dtype=np.int32)
+        table[_slot(ordered[begins[often]])] = 1
         chosen = ordered[begins[often[np.argsort(-counts[often], kind="stable")[:RULES_A_ROUND]]]]
+        chosen = chosen[np.sort(np.unique(_slot(chosen), return_index=True)[1])]  # one a slot; others wait for a later round
+        table[_slot(chosen)] = 2 + np.arange(len(chosen))
         new = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        # A small table by the left and right symbols that rules have tells each pair's rule; 0 stands for none.
-        sides = np.zeros((2, vocabulary + len(rules)), dtype=np.int32)
-        for side, used in zip(sides, (np.unique(new[:, 0]), np.unique(new[:, 1]))):
-            side[used] = 1 + np.arange(len(used))
-        table = np.zeros(sides.max(axis=1) + 1, dtype=np.int32)
-        table[sides[0][new[:, 0]], sides[1][new[:, 1]]] = 1 + np.arange(len(new))
-        rule = table[sides[0][symbols[places]], sides[1][symbols[places + 1]]]
+        rule = table[_slot(pairs)]
         found = np.flatnonzero(rule)
-        at, rule = places[found], rule[found] - 1
+        places, pairs, rule = places[found], pairs[found], rule[found] - 2
+        open_[:] = False
+        open_[places] = True
+        found = np.flatnonzero((rule >= 0) & (chosen[rule] == pairs))
+        at, rule = places[found], rule[found]
         order = np.arange(len(at))
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, order, 0))
         apart = (order - run_start) % 2 == 0
@@ -102,6 +101,15 @@ def expand(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def expand_shard(grammar: Grammar, symbols: np.ndarray) -> pa.Buffer:
+    """All ids that a shard's ``symbols`` stand for, little-endian: each rule is expanded once, then copied."""
+    rules = grammar.first_rule + np.arange(len(grammar.rules), dtype=np.uint32)
+    ids = np.concatenate([np.arange(grammar.first_rule, dtype=np.uint32), expand(grammar, rules)]).astype("<u4")
+    ends = np.cumsum(np.concatenate([[0], np.ones(grammar.first_rule, np.int64), grammar.lengths]), dtype=np.int64)
+    spelled = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+    return spelled.take(pa.array(symbols)).buffers()[2]
+
+
 def read_span(grammar: Grammar, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` alone: expansion lengths show which symbols hold them, and only these are expanded."""
     lengths = np.ones(len(symbols), dtype=np.int64)
@@ -179,11 +187,12 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 sizes[ruled] = grammar.lengths[symbols[ruled] - grammar.first_rule]
                 stops = np.cumsum(sizes)[np.cumsum(row["doc_symbols"]) - 1]
                 starts = np.concatenate([[0], stops[:-1]])
-                ids = expand(grammar, symbols).astype("<u4").tobytes()
+                ids = expand_shard(grammar, symbols)
+                offsets = pa.py_buffer((4 * np.append(starts, stops[-1])).astype(np.int64))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row["doc_ids"], pa.int64()), pa.array([row["part"]] * len(stops), pa.int32()),
                     pa.array(row["tokens_before"] + starts, pa.int64()), pa.array(stops - starts, pa.int64()),
-                    pa.array([ids[4 * a:4 * b] for a, b in zip(starts.tolist(), stops.tolist())], pa.binary()),
+                    pa.Array.from_buffers(pa.large_binary(), len(stops), [None, offsets, ids]).cast(pa.binary()),
                 ], names=[field.split()[0] for field in DOCUMENTS.split(", ")])
 
     shards = spark.read.schema(SHARDS).parquet(path)

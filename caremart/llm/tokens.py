@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 1_000_000
 #: Signs that often follow a word; a run of them is a piece of its own in either split pattern.
 TAIL = ".,;:!?"
+#: White space to Python, but not to the split patterns.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 #: The split pattern of byte-level vocabularies whose pieces keep the space before a word.
 SPACED_PIECES = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -49,7 +51,8 @@ class PieceEncoder:
     A vocabulary never merges across the pieces of its split pattern, and a space behind a word starts a piece. A
     text's ids are thus those of its space-separated words in order, and a word's those of its pieces. The library's
     model encodes each distinct piece once; the rest is look-up, several times faster on long corpora. Normalizing
-    vocabularies see composed characters, as one may span two pieces. The library itself encodes texts that hold the
+    vocabularies see composed characters, as one may span two pieces, and words in lower case, divided by any white
+    space, so that a word at the start or end of a line is no other word. The library itself encodes texts that hold the
     string of an added token, which has its own id there. ``None`` counts as empty.
     """
 
@@ -106,6 +109,11 @@ class PieceEncoder:
             self._pieces.clear()
         if self._lowers:
             text = unicodedata.normalize("NFC", text)
+            if any(sign in text for sign in SEPARATORS):
+                return self._encode_pieces(text)
+            if not any(letter in text for letter in "Σİ"):  # the others' lower case depends on themselves alone
+                text = text.lower()
+            return b"".join(map(self._words.__getitem__, text.split()))
         first, *words = text.split(" ")
         if first.strip() == first:
             try:

@@ -25,6 +25,14 @@ def test_pieces_encode_as_whole_texts(name, pieces):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_each_word_is_encoded_once_whatever_its_case_and_line():
+    encoder, asked = PieceEncoder(f"{FOLDER}/word_bpe_49k.json", LOWERED_PIECES), []
+    tokenize = encoder._tokenize
+    encoder._tokenize = lambda word: asked.append(word) or tokenize(word)
+    assert encoder.encode("Word\nother WORD\tword\n\nOther") == encoder.encode("word other word word other")
+    assert sorted(asked) == ["other", "word"]
+
+
 def test_cuts_are_the_cheapest():
     random = np.random.default_rng(3)
     for _ in range(50):
