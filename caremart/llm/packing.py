@@ -20,6 +20,8 @@ DOCUMENT_CUT, SENTENCE_CUT, INNER_CUT = 0, 2, 24
 STRIDE = 16
 #: Tokens that are planned together; what is left over joins the next plan.
 HORIZON = 1 << 19
+#: Distinct words that a worker remembers: up to 80 megabytes, as it may serve a session that has much else in memory.
+REMEMBERED_WORDS = 400_000
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
@@ -137,7 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer, SPACED_PIECES)
+        encoder = shared_encoder(tokenizer, SPACED_PIECES, REMEMBERED_WORDS)
         ends, opens = sentence_tokens(encoder.vocabulary)
         packer = _Packer(size, ends, opens, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], dtype="<u4").tobytes()

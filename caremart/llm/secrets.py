@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +101,8 @@ def candidates(docs: DataFrame, rules: list[Rule]) -> DataFrame | None:
                for k, needed in enumerate(trigram_query(rule.pattern)) for t in sorted(needed)]
     if not queries:
         return None
-    terms = docs.sparkSession.createDataFrame(queries, "kind string, branch int, trigram string, needed int")
+    names = ("kind", "branch", "trigram", "needed")
+    terms = docs.sparkSession.createDataFrame(pa.table(dict(zip(names, zip(*queries)))))  # a list would start Python workers
     postings = trigram_postings(docs, sorted({t for _, _, t, _ in queries}))
     return (postings.join(F.broadcast(terms), "trigram").groupBy("doc_id", "kind", "branch", "needed")
             .agg(F.count_distinct("trigram").alias("met")).where("met = needed")

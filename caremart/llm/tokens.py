@@ -23,21 +23,24 @@ SPACED_PIECES = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 LOWERED_PIECES = r"\p{L}+|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|\p{N}|[^\s\p{L}\p{N}]+"
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> list[str]:
     """Byte-level vocabularies spell a printable byte as itself and the others as letters from U+0100 on, in order."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [byte for byte in range(256) if byte not in printable]
-    return {byte: 0x100 + place for place, byte in enumerate(others)}
+    others = iter(range(0x100, 0x200))
+    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
 
 class _Remembered(dict):
-    """Ids by word or piece, encoded when first asked for."""
+    """Ids of ``most`` words or pieces at most, encoded when first asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        self._encode, self._most = encode, most
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._encode(word)
+        ids = self._encode(word)
+        if len(self) >= self._most:
+            self.clear()
+        self[word] = ids
         return ids
 
 
@@ -53,10 +56,11 @@ class PieceEncoder:
     model encodes each distinct piece once; the rest is look-up, several times faster on long corpora. Normalizing
     vocabularies see composed characters, as one may span two pieces, and words in lower case, divided by any white
     space, so that a word at the start or end of a line is no other word. The library itself encodes texts that hold the
-    string of an added token, which has its own id there. ``None`` counts as empty.
+    string of an added token, which has its own id there. ``None`` counts as empty. ``remembered`` bounds the words
+    whose ids are kept, within a text too.
     """
 
-    def __init__(self, path: str, pieces: str):
+    def __init__(self, path: str, pieces: str, remembered: int = REMEMBERED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenize = self._tokenizer.model.tokenize
@@ -67,7 +71,8 @@ class PieceEncoder:
         self._letters = _byte_letters()
         self._space = self._letters[ord(" ")]
         self._ids = [i.to_bytes(4, "little") for i in range(max(self.vocabulary.values()) + 1)]
-        self._pieces, self._words = _Remembered(self._encode_piece), _Remembered(self._encode_word)
+        self._pieces = _Remembered(self._encode_piece, max(1, remembered // 4))  # words share them
+        self._words = _Remembered(self._encode_word, remembered)
 
     @property
     def vocabulary(self) -> dict[str, int]:
@@ -76,11 +81,11 @@ class PieceEncoder:
     def _encode_piece(self, piece: str) -> bytes:
         word = piece.lower() if self._lowers else piece
         if word.isascii() and word.isprintable():
-            spelled = word.replace(" ", chr(self._space))
+            spelled = word.replace(" ", self._space)
         elif self._lowers and (len(word) != len(piece) or "ς" in word):  # letters whose lower case depends on context
             return self._encode_whole(piece)
         else:
-            spelled = word.encode().decode("latin-1").translate(self._letters)
+            spelled = "".join(map(self._letters.__getitem__, word.encode()))
         return b"".join([self._ids[token.id] for token in self._tokenize(spelled)])
 
     def _encode_whole(self, text: str) -> bytes:
@@ -104,9 +109,6 @@ class PieceEncoder:
         text = text or ""
         if any(token in text for token in self._added):
             return self._encode_whole(text)
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-            self._pieces.clear()
         if self._lowers:
             text = unicodedata.normalize("NFC", text)
             if any(sign in text for sign in SEPARATORS):
@@ -124,6 +126,6 @@ class PieceEncoder:
 
 
 @lru_cache(2)
-def shared_encoder(path: str, pieces: str) -> PieceEncoder:
+def shared_encoder(path: str, pieces: str, remembered: int = REMEMBERED_WORDS) -> PieceEncoder:
     """One encoder for all tasks of a worker process, which thus knows the words that earlier tasks have met."""
-    return PieceEncoder(path, pieces)
+    return PieceEncoder(path, pieces, remembered)

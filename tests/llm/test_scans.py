@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from caremart.llm.chat import ROLE, format_conversations, read_turns
 from caremart.llm.decontamination import find_contamination, remove_contaminated
 from caremart.llm.privacy import find_personal_data, sanitise
-from caremart.llm.secrets import RULES, find_secrets, redact_secrets, trigram_query
+from caremart.llm.secrets import RULES, candidates, find_secrets, redact_secrets, trigram_query
 from caremart.llm.spans import span_list
 
 DOCS = "doc_id bigint, text string, kinds string, terms string, word string"  # the last three clash with inner names
@@ -40,6 +40,12 @@ def test_secrets(spark):
     assert redact_secrets(docs).columns == docs.columns and find_secrets(docs.limit(0)).count() == 0
 
 
+def test_the_search_for_secrets_starts_no_python_workers(spark):
+    found = candidates(spark.range(1).selectExpr("id AS doc_id", "'token' AS text"), RULES)
+    plan = found._jdf.queryExecution().toString()
+    assert "LocalTableScan" in plan and "RDD" not in plan
+
+
 def test_personal_data(spark):
     text = ("é a@b.c_d@e.f.g a@b@c.dd 1.2.3.4.5.6.7.8 256.1.1.1, 4111 1111 1111 1111, 4111-1111-1111-1112, "
             "+1 (743) 555-3824 +1 2 3 )")

@@ -33,6 +33,14 @@ def test_each_word_is_encoded_once_whatever_its_case_and_line():
     assert sorted(asked) == ["other", "word"]
 
 
+@pytest.mark.parametrize("name, pieces", [("byte_bpe_50k.json", SPACED_PIECES), ("word_bpe_49k.json", LOWERED_PIECES)])
+def test_a_long_text_of_many_words_fills_no_more_memory_than_allowed(name, pieces):
+    encoder, library = PieceEncoder(f"{FOLDER}/{name}", pieces, 40), Tokenizer.from_file(f"{FOLDER}/{name}")
+    text = " ".join(f"é{chr(97 + k % 26)}{chr(97 + k // 26)}, x{k}." for k in range(600))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encoder._words) <= 40 and len(encoder._pieces) <= 10
+
+
 def test_cuts_are_the_cheapest():
     random = np.random.default_rng(3)
     for _ in range(50):
